@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import first_match, zero_if_null
@@ -161,10 +161,27 @@ CONTACT_PRIORITY_COLUMNS = [
 ]
 
 
+# After the scores and the account id, these columns make the queue order total,
+# so an account whose application was sent twice ranks the same way every run.
+QUEUE_TIE_BREAKERS = [
+    "proxy_recovery_label", "recovery_propensity_baseline", "risk_band", "queue_band",
+    "channel_recommendation", "aging_bucket", "severity_band", "installment_late_count",
+    "installment_outstanding_balance_proxy", "monthly_recent_3_stress_rate",
+    "monthly_recent_6_stress_rate", "monthly_recent_12_stress_rate", "monthly_stress_trend",
+    "bureau_overdue_ratio", "previous_approval_ratio", "customer_age_band",
+    "customer_income_band", "loan_contract_type", "loan_amount", "loan_annuity_amount",
+]
+
+
 def rank_queue(df: DataFrame, keys: list[Column], rank_col: str = "priority_rank",
-               total_col: str = "_queue_rows") -> DataFrame:
-    """Global 1..n rank by ``keys`` (descending scores), ties broken by account id."""
-    order = [*keys, F.col("sk_id_curr").asc_nulls_first()]
+               total_col: str = "_queue_rows",
+               tie_breakers: list[str] | None = None) -> DataFrame:
+    """Global 1..n rank by ``keys`` (descending scores), ties broken by account id.
+
+    ``tie_breakers`` are further ascending columns that make the order total.
+    """
+    extra = [F.col(c).asc_nulls_first() for c in (tie_breakers or []) if c in df.columns]
+    order = [*keys, F.col("sk_id_curr").asc_nulls_first(), *extra]
     return with_row_index(df, order, rank_col, total_col=total_col)
 
 
@@ -178,10 +195,46 @@ def mart_contact_priority(features: DataFrame, policy: Policy = DEFAULT_POLICY)
     )
     ranked = rank_queue(scored, [F.col("priority_score_baseline").desc_nulls_last(),
                                  F.col("expected_recovery_value_proxy").desc_nulls_last(),
-                                 F.col("installment_max_delay_days").desc_nulls_last()])
+                                 F.col("installment_max_delay_days").desc_nulls_last()],
+                        tie_breakers=QUEUE_TIE_BREAKERS)
     action = first_match([(F.col("risk_band") == band, act) for band, act in NEXT_BEST_ACTION],
                          DEFAULT_ACTION)
     ranked = ranked.withColumn("priority_decile",
                                ntile_decile(F.col("priority_rank"), F.col("_queue_rows")))
     ranked = ranked.withColumn("next_best_action", action)
     return ranked.select(*CONTACT_PRIORITY_COLUMNS)
+
+
+def contact_first_slice(installment_behavior: DataFrame, recovery_labels: DataFrame,
+                        loan: DataFrame, k: int = 20, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The ``k`` highest-priority late accounts from payments and applications alone.
+
+    Bureau and monthly features are absent, so their ratios count as 0 in the
+    rules. ``orderBy(...).limit(k)`` plans as a per-partition top-k followed by
+    a merge of at most k rows per partition, so no full sort is needed.
+    """
+    labelled = installment_behavior.join(
+        recovery_labels.select("sk_id_curr", "proxy_recovery_label"), "sk_id_curr", "inner")
+    feats = labelled.join(loan.select("sk_id_curr", "loan_amount"), "sk_id_curr", "inner").filter(
+        F.col("proxy_recovery_label").isNotNull())
+    feats = feats.withColumn("bureau_overdue_ratio", F.lit(None).cast("double")).withColumn(
+        "monthly_recent_3_stress_rate", F.lit(None).cast("double"))
+    feats = feats.select(
+        "sk_id_curr", "installment_max_delay_days", "installment_late_count",
+        "installment_late_ratio", "installment_outstanding_balance_proxy", "loan_amount",
+        "bureau_overdue_ratio", "monthly_recent_3_stress_rate",
+        baseline_propensity_column(policy).alias("recovery_propensity_baseline"),
+        outstanding_balance_column().alias("outstanding_balance_proxy"))
+    ev = expected_value_column()
+    valued = feats.select("*", ev.alias("expected_recovery_value_proxy"),
+                          priority_score_column(ev, policy).alias("priority_score_baseline"))
+    order = [F.col("priority_score_baseline").desc_nulls_last(),
+             F.col("expected_recovery_value_proxy").desc_nulls_last(),
+             F.col("installment_max_delay_days").desc_nulls_last(),
+             F.col("sk_id_curr").asc_nulls_first()]
+    head = valued.orderBy(*order).limit(k)
+    # At most k rows: numbering them in one task is bounded by k.
+    ranked = head.withColumn("priority_rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    return ranked.select("priority_rank", "sk_id_curr", "recovery_propensity_baseline",
+                         "expected_recovery_value_proxy", "priority_score_baseline",
+                         "installment_max_delay_days").orderBy("priority_rank")

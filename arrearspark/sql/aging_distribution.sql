@@ -1,0 +1,9 @@
+-- Featured accounts per aging bucket, with balances, mean propensity and share.
+SELECT
+  aging_bucket_rank, aging_bucket_label,
+  CAST(count(*) AS BIGINT) AS account_count,
+  sum(outstanding_balance_proxy) AS outstanding_balance,
+  avg(recovery_propensity_baseline) AS avg_recovery_propensity,
+  count(*) / sum(count(*)) OVER () AS share
+FROM mart_delinquency_aging
+GROUP BY aging_bucket_rank, aging_bucket_label

@@ -1,0 +1,3 @@
+-- Rule-based recovery propensity and valuation balance per featured account.
+SELECT sk_id_curr, recovery_propensity_baseline, outstanding_balance_proxy
+FROM mart_model_features

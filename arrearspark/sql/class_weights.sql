@@ -1,0 +1,5 @@
+-- Balanced class weights over the labelled feature rows: n / (2 * n_class).
+SELECT CAST(proxy_recovery_label AS INTEGER) AS label, CAST(count(*) AS BIGINT) AS rows,
+       (SELECT count(*) FROM mart_model_features) / (2.0 * count(*)) AS weight
+FROM mart_model_features
+GROUP BY proxy_recovery_label

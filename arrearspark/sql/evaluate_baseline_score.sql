@@ -1,0 +1,29 @@
+-- Five metrics of the rule-based propensity as a score against the proxy label.
+WITH d AS (
+  SELECT sk_id_curr, CAST(proxy_recovery_label AS DOUBLE) AS y,
+         recovery_propensity_baseline AS s
+  FROM mart_model_features
+), tot AS (
+  SELECT count(*) AS n, sum(y) AS p, count(*) - sum(y) AS q FROM d
+), by_score AS (
+  SELECT s, sum(y) AS pos, count(*) - sum(y) AS neg FROM d GROUP BY s
+), cum AS (
+  SELECT s, pos, neg,
+         sum(pos) OVER (ORDER BY s DESC) AS cpos,
+         sum(neg) OVER (ORDER BY s DESC) AS cneg,
+         coalesce(sum(neg) OVER (ORDER BY s ASC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+  FROM by_score
+), ranked AS (
+  SELECT y, row_number() OVER (ORDER BY s DESC, sk_id_curr ASC) AS rk FROM d
+), top AS (
+  SELECT sum(y) AS top_pos, count(*) AS k
+  FROM ranked, tot WHERE rk <= greatest(1, CAST(floor(0.1 * tot.n) AS BIGINT))
+)
+SELECT
+  CASE WHEN tot.p > 0 AND tot.q > 0
+       THEN (SELECT sum(pos * (neg_below + 0.5 * neg)) FROM cum) / (tot.p * tot.q) END AS roc_auc,
+  CASE WHEN tot.p > 0 THEN (SELECT sum(pos / tot.p * cpos / (cpos + cneg)) FROM cum) END AS pr_auc,
+  (SELECT avg((s - y) * (s - y)) FROM d) AS brier_score,
+  top.top_pos / greatest(1, tot.p) AS recall_at_10pct,
+  CASE WHEN tot.p = 0 THEN 0.0 ELSE (top.top_pos / top.k) / (tot.p / tot.n) END AS lift_at_10pct
+FROM tot, top

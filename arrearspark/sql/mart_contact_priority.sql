@@ -1,0 +1,32 @@
+-- Ranked work queue: global priority rank, NTILE(10) decile, values, bands and next action.
+WITH scored AS (
+  SELECT *,
+    outstanding_balance_proxy * recovery_propensity_baseline AS expected_recovery_value_proxy,
+    outstanding_balance_proxy * recovery_propensity_baseline
+      * (1.0 + coalesce(installment_max_delay_days, 0) / 90.0)
+      * (1.0 + coalesce(monthly_recent_3_stress_rate, 0)) AS priority_score_baseline
+  FROM mart_model_features
+), ranked AS (
+  SELECT *,
+    row_number() OVER (ORDER BY priority_score_baseline DESC, expected_recovery_value_proxy DESC,
+                       installment_max_delay_days DESC, sk_id_curr ASC,
+      proxy_recovery_label ASC NULLS FIRST, recovery_propensity_baseline ASC NULLS FIRST, risk_band ASC NULLS FIRST, queue_band ASC NULLS FIRST, channel_recommendation ASC NULLS FIRST, aging_bucket ASC NULLS FIRST, severity_band ASC NULLS FIRST, installment_late_count ASC NULLS FIRST, installment_outstanding_balance_proxy ASC NULLS FIRST, monthly_recent_3_stress_rate ASC NULLS FIRST, monthly_recent_6_stress_rate ASC NULLS FIRST, monthly_recent_12_stress_rate ASC NULLS FIRST, monthly_stress_trend ASC NULLS FIRST, bureau_overdue_ratio ASC NULLS FIRST, previous_approval_ratio ASC NULLS FIRST, customer_age_band ASC NULLS FIRST, customer_income_band ASC NULLS FIRST, loan_contract_type ASC NULLS FIRST, loan_amount ASC NULLS FIRST, loan_annuity_amount ASC NULLS FIRST) AS rk,
+    ntile(10) OVER (ORDER BY priority_score_baseline DESC, expected_recovery_value_proxy DESC,
+                    installment_max_delay_days DESC, sk_id_curr ASC,
+      proxy_recovery_label ASC NULLS FIRST, recovery_propensity_baseline ASC NULLS FIRST, risk_band ASC NULLS FIRST, queue_band ASC NULLS FIRST, channel_recommendation ASC NULLS FIRST, aging_bucket ASC NULLS FIRST, severity_band ASC NULLS FIRST, installment_late_count ASC NULLS FIRST, installment_outstanding_balance_proxy ASC NULLS FIRST, monthly_recent_3_stress_rate ASC NULLS FIRST, monthly_recent_6_stress_rate ASC NULLS FIRST, monthly_recent_12_stress_rate ASC NULLS FIRST, monthly_stress_trend ASC NULLS FIRST, bureau_overdue_ratio ASC NULLS FIRST, previous_approval_ratio ASC NULLS FIRST, customer_age_band ASC NULLS FIRST, customer_income_band ASC NULLS FIRST, loan_contract_type ASC NULLS FIRST, loan_amount ASC NULLS FIRST, loan_annuity_amount ASC NULLS FIRST) AS decile
+  FROM scored
+)
+SELECT
+  sk_id_curr, CAST(rk AS BIGINT) AS priority_rank, CAST(decile AS INTEGER) AS priority_decile,
+  proxy_recovery_label, recovery_propensity_baseline, expected_recovery_value_proxy,
+  priority_score_baseline, risk_band, queue_band, channel_recommendation, aging_bucket,
+  severity_band, installment_max_delay_days, installment_late_count,
+  installment_outstanding_balance_proxy, monthly_recent_3_stress_rate,
+  monthly_recent_6_stress_rate, monthly_recent_12_stress_rate, monthly_stress_trend,
+  bureau_overdue_ratio, previous_approval_ratio, customer_age_band, customer_income_band,
+  loan_contract_type, loan_amount, loan_annuity_amount,
+  CASE WHEN risk_band = 'critical risk' THEN 'legal_escalation'
+       WHEN risk_band = 'high risk' THEN 'field_visit'
+       WHEN risk_band = 'watchlist' THEN 'sms_follow_up'
+       ELSE 'call_follow_up' END AS next_best_action
+FROM ranked

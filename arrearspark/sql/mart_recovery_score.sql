@@ -1,0 +1,10 @@
+-- Expected recovery value and baseline priority score per featured account.
+SELECT
+  sk_id_curr,
+  recovery_propensity_baseline AS recovery_propensity,
+  outstanding_balance_proxy * recovery_propensity_baseline AS expected_recovery_value_proxy,
+  outstanding_balance_proxy * recovery_propensity_baseline
+    * (1.0 + coalesce(installment_max_delay_days, 0) / 90.0)
+    * (1.0 + coalesce(monthly_recent_3_stress_rate, 0)) AS priority_score_baseline,
+  risk_band, aging_bucket, queue_band, channel_recommendation
+FROM mart_model_features

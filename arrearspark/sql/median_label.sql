@@ -1,0 +1,5 @@
+-- Fallback label: 1 where the recovery propensity is at or above its exact median.
+SELECT sk_id_curr, recovery_propensity,
+       CAST(CASE WHEN recovery_propensity >= (SELECT median(recovery_propensity) FROM mart_recovery_score)
+            THEN 1 ELSE 0 END AS INTEGER) AS label
+FROM mart_recovery_score

@@ -1,0 +1,3 @@
+-- Aging, risk, channel, queue and severity segments per featured account.
+SELECT sk_id_curr, aging_bucket, risk_band, channel_recommendation, queue_band, severity_band
+FROM mart_model_features

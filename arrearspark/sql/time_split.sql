@@ -1,0 +1,18 @@
+-- Time-ordered 80/20 split by latest month index, used only when both sides keep two classes.
+WITH frame AS (
+  SELECT sk_id_curr, CAST(coalesce(monthly_latest_snapshot_month_index, 0) AS BIGINT) AS month_index,
+         CAST(proxy_recovery_label AS INTEGER) AS label
+  FROM mart_model_features
+), ordered AS (
+  SELECT *, row_number() OVER (ORDER BY month_index, sk_id_curr) AS rk, count(*) OVER () AS n
+  FROM frame
+), sided AS (
+  SELECT *, CASE WHEN rk <= greatest(1, CAST(floor(0.8 * n) AS BIGINT)) THEN 'train' ELSE 'test' END AS side
+  FROM ordered
+), usable AS (
+  SELECT count(DISTINCT label) FILTER (WHERE side = 'train') = 2
+     AND count(DISTINCT label) FILTER (WHERE side = 'test') = 2 AS ok
+  FROM sided
+)
+SELECT sk_id_curr, month_index, label, CASE WHEN (SELECT ok FROM usable) THEN side END AS side
+FROM sided

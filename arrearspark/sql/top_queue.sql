@@ -1,0 +1,2 @@
+-- Head of the baseline work queue: the 20 accounts to contact first.
+SELECT * FROM mart_contact_priority WHERE priority_rank <= 20 ORDER BY priority_rank

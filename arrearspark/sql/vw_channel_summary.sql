@@ -1,0 +1,9 @@
+-- Queue load per recommended channel and queue band.
+SELECT
+  channel_recommendation, queue_band,
+  CAST(count(*) AS BIGINT) AS account_count,
+  sum(expected_recovery_value_proxy) AS expected_recovery_value,
+  avg(recovery_propensity_baseline) AS avg_recovery_propensity,
+  avg(priority_score_baseline) AS avg_priority_score
+FROM mart_contact_priority
+GROUP BY channel_recommendation, queue_band

@@ -1,0 +1,11 @@
+-- Queue KPIs by risk band, aging bucket, queue band and channel.
+SELECT
+  risk_band, aging_bucket, queue_band, channel_recommendation,
+  CAST(count(*) AS BIGINT) AS account_count,
+  sum(expected_recovery_value_proxy) AS expected_recovery_value,
+  avg(recovery_propensity_baseline) AS avg_recovery_propensity,
+  avg(priority_score_baseline) AS avg_priority_score,
+  CAST(count(*) FILTER (WHERE proxy_recovery_label = 1) AS BIGINT) AS recoverable_account_count,
+  coalesce(sum(expected_recovery_value_proxy) FILTER (WHERE proxy_recovery_label = 1), 0.0) AS recoverable_value
+FROM mart_contact_priority
+GROUP BY risk_band, aging_bucket, queue_band, channel_recommendation

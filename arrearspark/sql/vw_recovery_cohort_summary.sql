@@ -1,0 +1,10 @@
+-- Queue outcomes by age band, income band, contract type, risk band and aging bucket.
+SELECT
+  customer_age_band, customer_income_band, loan_contract_type, risk_band, aging_bucket,
+  CAST(count(*) AS BIGINT) AS account_count,
+  avg(recovery_propensity_baseline) AS avg_recovery_propensity,
+  avg(priority_score_baseline) AS avg_priority_score,
+  sum(expected_recovery_value_proxy) AS expected_recovery_value,
+  CAST(count(*) FILTER (WHERE proxy_recovery_label = 1) AS BIGINT) AS recovered_accounts
+FROM mart_contact_priority
+GROUP BY customer_age_band, customer_income_band, loan_contract_type, risk_band, aging_bucket
