@@ -299,11 +299,10 @@ def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def scored_accounts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the features with the champion and replace the stored scored-accounts table."""
     from .ml.scoring import score_accounts as score
-    from .session import workspace_for
     scored = score(_bundle(spark, data_dir), _graph(spark, data_dir).mart_model_features)
-    path = workspace_for(spark, data_dir, "scored") + "/mart_scored_accounts"
-    scored.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    wh = _warehouse(spark, data_dir)
+    wh.write_relation(scored, "mart_scored_accounts")
+    return wh.read_relation("mart_scored_accounts")
 
 
 def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -336,3 +335,123 @@ def model_reload_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     frame = _training(spark, data_dir)
     path = workspace_for(spark, data_dir, "models") + "/reload_check"
     return reload_and_rescore(frame, _graph(spark, data_dir).mart_model_features, path)
+
+
+# Loading, building, gating, exporting and the full refresh
+def _warehouse(spark: SparkSession, data_dir: str):
+    from .session import workspace_for
+    from .sources.warehouse import Warehouse
+    return Warehouse(spark, workspace_for(spark, data_dir, "warehouse"))
+
+
+def load_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the nine raw sources into replaced staging tables; rows loaded per table."""
+    from .sources.loader import load_staging_tables as load
+    from .sources.loader import sources_in
+    return load(spark, sources_in(data_dir), _warehouse(spark, data_dir))
+
+
+def normalize_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging table name of every raw file name in the data dictionary."""
+    from .sources.staging import normalize_table_names as names
+    from .sources.staging import read_parquet_table
+    return names(read_parquet_table(spark, data_dir, "column_descriptions"))
+
+
+def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load staging, rebuild every table and view, and report each relation's rows."""
+    from .plans.build import build_warehouse as build
+    load_staging_tables(spark, data_dir)
+    return build(spark, _warehouse(spark, data_dir))
+
+
+def _built_and_scored(spark: SparkSession, data_dir: str):
+    """The warehouse with a current build, a champion model and the scored table."""
+    from .ml.scoring import score_accounts as score
+    from .plans.build import BuiltRelations
+    from .plans.build import build_warehouse as build
+    wh = _warehouse(spark, data_dir)
+    if wh.current_build() is None:
+        load_staging_tables(spark, data_dir)
+        build(spark, wh)
+    features = BuiltRelations(spark, wh).get("mart_model_features")
+    scored = score(_bundle(spark, data_dir), features)
+    wh.write_relation(scored, "mart_scored_accounts")
+    return wh
+
+
+def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the finished build: relations, quality checks, outputs, scores and model."""
+    from .plans.build import validate_warehouse as validate
+    wh = _built_and_scored(spark, data_dir)
+    return validate(spark, wh, model_location(spark, data_dir), require_scored=True)
+
+
+def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the dashboard relations as header CSV files; one row per file written."""
+    from .plans.build import export_dashboard as export
+    from .session import workspace_for
+    wh = _built_and_scored(spark, data_dir)
+    return export(spark, wh, workspace_for(spark, data_dir, "exports"))
+
+
+def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load, build, train, score, validate and export as one resumable run."""
+    from . import __version__
+    from .plans.refresh import run_full_refresh as refresh
+    from .session import workspace_for
+    from .sources.loader import sources_in
+    return refresh(spark, sources_in(data_dir), workspace_for(spark, data_dir, "refresh"),
+                   run_id=f"v{__version__}")
+
+
+def write_read_relation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace-write the payments table as a named relation and read it back."""
+    from .sources.staging import read_parquet_table
+    wh = _warehouse(spark, data_dir)
+    wh.write_relation(read_parquet_table(spark, data_dir, "installments_payments"),
+                      "installments_payments")
+    return wh.read_relation("installments_payments")
+
+
+def csv_roundtrip_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Applications written as header CSV and read back with the declared schema."""
+    from .schemas import STAGING_SCHEMAS
+    from .session import workspace_for
+    from .sources.csv_io import csv_roundtrip
+    from .sources.staging import read_parquet_table
+    apps = read_parquet_table(spark, data_dir, "application_train")
+    return csv_roundtrip(apps, workspace_for(spark, data_dir, "csv") + "/application_train",
+                         STAGING_SCHEMAS["application_train"])
+
+
+def run_custom_sql_files(spark: SparkSession, data_dir: str,
+                         files: list[str] | None = None) -> DataFrame:
+    """Run SQL files over the staging and warehouse relations; the last statement's result."""
+    from .plans.custom_sql import example_files, register_relations, run_sql_files
+    from .plans.relations import WAREHOUSE_TABLES, WAREHOUSE_VIEWS
+    from .schemas import KNOWN_SOURCES
+    g = _graph(spark, data_dir)
+    register_relations({t: g.staging[t] for t in KNOWN_SOURCES})
+    register_relations({r: g.relation(r) for r in WAREHOUSE_TABLES + WAREHOUSE_VIEWS})
+    last, report = run_sql_files(spark, files or example_files())
+    return last if last is not None else report
+
+
+# Sketch-based summaries
+def approx_distinct_accounts_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct accounts per lateness bucket."""
+    from .operators.approximate import approx_distinct_accounts_by_bucket as run
+    return run(_graph(spark, data_dir).fact_collection_event)
+
+
+def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate delay quantiles per lateness bucket."""
+    from .operators.approximate import approx_delay_quantiles as run
+    return run(_graph(spark, data_dir).fact_collection_event)
+
+
+def approx_top_late_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 accounts with the most late payment rows."""
+    from .operators.approximate import approx_top_late_accounts as run
+    return run(_graph(spark, data_dir).fact_collection_event)

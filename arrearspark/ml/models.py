@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..session import path_exists
 from .frame import TrainingFrame
 from .metrics import METRIC_COLUMNS, evaluate_scores
 
@@ -199,12 +200,9 @@ def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
 
 
 def bundle_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.text(f"{path}/metadata").first()
-        PipelineModel.load(f"{path}/model")
-        return True
-    except Exception:
-        return False
+    """Whether a finished bundle (model and metadata) is saved at ``path``."""
+    return (path_exists(spark, f"{path}/metadata/_SUCCESS")
+            and path_exists(spark, f"{path}/model/metadata"))
 
 
 def logistic_coefficients(spark: SparkSession, model: PipelineModel, features: list[str]

@@ -68,9 +68,10 @@ def key_name(columns: list[str]) -> str:
 class KeyProfiles:
     """Per-table ``groupBy(expected key).count()``, built once and shared by the checks."""
 
-    def __init__(self, staging: Mapping[str, DataFrame]):
+    def __init__(self, staging: Mapping[str, DataFrame],
+                 precomputed: Mapping[str, DataFrame] | None = None):
         self.staging = staging
-        self._profiles: dict[str, DataFrame] = {}
+        self._profiles: dict[str, DataFrame] = dict(precomputed or {})
 
     def profile(self, table: str) -> DataFrame:
         if table not in self._profiles:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from ..schemas import STAGING_SCHEMAS
 
+BYTE_ORDER_MARK = "\ufeff"
 # Tokens read as NULL in raw CSV text, besides the empty field.
 CSV_NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "None", "nan", "NaN", "<NA>", "#N/A", "n/a"]
 
@@ -74,7 +75,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None,
         value = F.col(f"`{c}`")
         if tokens:
             value = F.when(value.isin(tokens), F.lit(None)).otherwise(value)
-        return value.alias(c.strip().lower())
+        return value.alias(c.lstrip(BYTE_ORDER_MARK).strip().lower())
 
     cleaned = raw.select(*[clean(c) for c in raw.columns])
     if schema is None:
@@ -99,3 +100,10 @@ class StagingTables:
         if name not in self._cache:
             self._cache[name] = read_parquet_table(self.spark, self.data_dir, name)
         return self._cache[name]
+
+
+def normalize_table_names(column_descriptions: DataFrame) -> DataFrame:
+    """One row per distinct non-NULL raw file name with its staging table name."""
+    raw = column_descriptions.select(F.col("table_name").alias("raw_name")).filter(
+        F.col("raw_name").isNotNull()).distinct()
+    return raw.select("raw_name", normalize_table_name_column(F.col("raw_name")).alias("table_name"))
