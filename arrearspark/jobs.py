@@ -239,9 +239,9 @@ def _train_side(spark: SparkSession, data_dir: str):
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the weighted L2 logistic regression fitted on the train side."""
-    from .ml.models import logistic_coefficients, logistic_pipeline
+    from .ml.models import logistic_coefficients, logistic_pipeline, sized_for_training
     frame, train = _train_side(spark, data_dir)
-    train = train.persist()
+    train = sized_for_training(train)
     try:
         model = logistic_pipeline(frame.features, train.count()).fit(train)
         return logistic_coefficients(spark, model, frame.features)
@@ -251,9 +251,9 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importances of the balanced boosted trees fitted on the train side."""
-    from .ml.models import boosted_pipeline, tree_importances
+    from .ml.models import boosted_pipeline, sized_for_training, tree_importances
     frame, train = _train_side(spark, data_dir)
-    train = train.persist()
+    train = sized_for_training(train)
     try:
         model = boosted_pipeline(frame.features).fit(train)
         return tree_importances(spark, model, frame.features)

@@ -44,6 +44,21 @@ def with_class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     return df.join(F.broadcast(weights), df[label] == weights["_w_label"], "inner").drop("_w_label")
 
 
+# Rows per partition of a persisted training set; iterative learners run one
+# job per iteration, so small inputs should not be spread over many tasks.
+TRAINING_ROWS_PER_PARTITION = 200_000
+
+
+def sized_for_training(df: DataFrame, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION
+                       ) -> DataFrame:
+    """Persist ``df`` in about one partition per ``rows_per_partition`` rows."""
+    rows = df.count()
+    parts = max(1, -(-rows // rows_per_partition))
+    current = df.rdd.getNumPartitions()
+    shaped = df.coalesce(parts) if parts < current else df.repartition(parts)
+    return shaped.persist()
+
+
 def _imputed(features: list[str]) -> list[str]:
     return [f"{c}__imputed" for c in features]
 
@@ -131,7 +146,7 @@ def fit_candidates(frame: TrainingFrame, sided: DataFrame, with_boosted: bool =
     label_kinds = sided.select(F.count_distinct("label")).first()[0]
     if label_kinds < 2:
         raise ValueError("the label has a single class; a classifier cannot be trained")
-    train = with_class_weights(sided.filter(F.col("side") == "train")).persist()
+    train = sized_for_training(with_class_weights(sided.filter(F.col("side") == "train")))
     test = sided.filter(F.col("side") == "test").persist()
     try:
         n_train, n_test = train.count(), test.count()
