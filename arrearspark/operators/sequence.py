@@ -48,6 +48,8 @@ def sequence_within_group(df: DataFrame, group: str, order: Sequence[Column], va
         target_chunks = 4 * shuffle_partitions(spark)
         chunk_rows = max(MIN_CHUNK_ROWS, math.ceil(total / max(1, target_chunks)))
     halo = max(windows) - 1
+    # A chunk must hold at least the halo, so one previous chunk supplies it.
+    chunk_rows = max(chunk_rows, halo, 1)
     g = F.col("_seq_g")
     indexed = indexed.withColumn("_seq_chunk", F.floor((g - 1) / chunk_rows).cast("long"))
 

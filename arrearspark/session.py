@@ -56,10 +56,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def workspace_root(spark: SparkSession) -> str:
     """Root folder for warehouse builds, models and exports of this library.
 
-    ``arrearspark.workspace`` wins when set; otherwise a folder beside the
+    ``spark.arrearspark.workspace`` wins when set; otherwise a folder beside the
     checkpoint folder.
     """
-    configured = spark.conf.get("arrearspark.workspace", None)
+    configured = spark.conf.get("spark.arrearspark.workspace", None)
     if configured:
         return configured.rstrip("/")
     ckpt = checkpoint_dir(spark).rstrip("/")

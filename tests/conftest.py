@@ -34,7 +34,7 @@ def spark():
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-               .config("arrearspark.workspace", f"{scratch}/workspace")
+               .config("spark.arrearspark.workspace", f"{scratch}/workspace")
                .config("spark.driver.memory", "8g")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
