@@ -171,6 +171,21 @@ EXPORT_RELATIONS = [
 ]
 
 
+# Row order of each exported file: ranks first, else the relation's key.
+EXPORT_ORDER = {
+    "mart_scored_accounts": ["priority_rank"],
+    "mart_contact_priority": ["priority_rank"],
+    "mart_delinquency_aging": ["aging_bucket_rank", "sk_id_curr"],
+    "vw_kpi_summary": ["risk_band", "aging_bucket", "queue_band", "channel_recommendation"],
+    "vw_recovery_cohort_summary": ["customer_age_band", "customer_income_band",
+                                   "loan_contract_type", "risk_band", "aging_bucket"],
+    "vw_channel_summary": ["channel_recommendation", "queue_band"],
+    "vw_data_quality_summary": ["check_group", "table_name", "key_name"],
+    "dim_risk_band": ["risk_band_rank"],
+    "dim_channel": ["channel_rank"],
+}
+
+
 def export_dashboard(spark: SparkSession, warehouse: Warehouse, out_dir: str,
                      relations: list[str] | None = None) -> DataFrame:
     """One header CSV (UTF-8 with byte-order mark) per existing relation; missing ones skipped.
@@ -185,8 +200,8 @@ def export_dashboard(spark: SparkSession, warehouse: Warehouse, out_dir: str,
         if not built.exists(name):
             continue
         df = built.get(name)
-        if name in ("mart_contact_priority", "mart_scored_accounts"):
-            df = df.orderBy("priority_rank")
+        if name in EXPORT_ORDER:
+            df = df.orderBy(*EXPORT_ORDER[name])
         rows = df.count()
         write_csv(df, f"{out_dir.rstrip('/')}/{name}", byte_order_mark=True,
                   single_file=rows <= SINGLE_FILE_MAX_ROWS)

@@ -17,6 +17,9 @@ from pyspark.sql import types as T
 from ..schemas import STAGING_SCHEMAS
 
 BYTE_ORDER_MARK = "\ufeff"
+# Read marker for a quoted empty field, so it stays the empty string while an
+# unquoted empty field reads as NULL.
+QUOTED_EMPTY = "\u0000quoted-empty\u0000"
 # Tokens read as NULL in raw CSV text, besides the empty field.
 CSV_NULL_TOKENS = ["", "NA", "N/A", "NULL", "null", "None", "nan", "NaN", "<NA>", "#N/A", "n/a"]
 
@@ -67,12 +70,14 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None,
     """
     raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .option("emptyValue", "").option("inferSchema", False)
+           .option("nullValue", "").option("emptyValue", QUOTED_EMPTY)
+           .option("inferSchema", False)
            .csv(path))
     tokens = list(null_tokens)
 
     def clean(c: str) -> Column:
         value = F.col(f"`{c}`")
+        value = F.when(value == QUOTED_EMPTY, F.lit("")).otherwise(value)
         if tokens:
             value = F.when(value.isin(tokens), F.lit(None)).otherwise(value)
         return value.alias(c.lstrip(BYTE_ORDER_MARK).strip().lower())
