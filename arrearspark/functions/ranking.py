@@ -1,63 +1,80 @@
 """Exact global ranking without a single-partition window.
 
 A whole-table ``row_number() OVER (ORDER BY ...)`` runs in one task. Instead
-the rows are range-partitioned on the full sort key, sorted inside each
-partition and checkpointed, so the sampled range bounds cannot change between
-the passes that follow. Each row's position inside its partition plus the row
-count of all earlier partitions is its global index. The only data that is
-broadcast is one row per partition.
+the rows are range-partitioned on the full sort key and sorted inside each
+partition; each row's partition id and position in its partition are stored
+with it in a table under the session's checkpoint folder. Range bounds come
+from sampling and could differ if the sort were recomputed, so storing the
+pair fixes the order once, and later passes read files instead of
+recomputing the input. Row counts per partition, one row per partition,
+give each partition's offset; a row's global index is its partition's offset
+plus its position. Only that per-partition table reaches the driver.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..session import checkpoint_dir, shuffle_partitions
 
-_PID, _POS, _N, _OFFSET = "_rank_pid", "_rank_pos", "_rank_rows", "_rank_offset"
+_PID, _POS, _OFFSET = "_rank_pid", "_rank_pos", "_rank_offset"
 
 
-def sort_and_freeze(df: DataFrame, order: Sequence[Column],
-                    num_partitions: int | None = None) -> DataFrame:
-    """Range-partition and sort on ``order``; checkpoint to pin the bounds."""
+@dataclass(frozen=True)
+class Indexed:
+    """Rows with a 1-based global index column, and the number of rows."""
+
+    df: DataFrame
+    total: int
+
+
+def _scratch_table(df: DataFrame) -> str:
+    root = checkpoint_dir(df.sparkSession).rstrip("/")
+    return f"{root}/ranked-{uuid.uuid4().hex}"
+
+
+def index_rows(df: DataFrame, order: Sequence[Column], index_col: str = "row_index",
+               num_partitions: int | None = None) -> Indexed:
+    """Add a 1-based index following ``order`` (a total order is the caller's job)."""
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = num_partitions or shuffle_partitions(spark)
-    ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    return ranged.checkpoint(eager=True)
+    pid = F.spark_partition_id()
+    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .select("*", pid.alias(_PID),
+                      (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
+                      .alias(_POS)))
+    path = _scratch_table(df)
+    ranged.write.mode("overwrite").parquet(path)
+    stored = spark.read.parquet(path)
+    counts = sorted((r[_PID], r["n"]) for r in
+                    stored.groupBy(_PID).agg(F.count(F.lit(1)).alias("n")).collect())
+    offsets, acc = [], 0
+    for p, c in counts:
+        offsets.append((p, acc))
+        acc += c
+    schema = T.StructType([T.StructField(_PID, T.IntegerType()),
+                           T.StructField(_OFFSET, T.LongType())])
+    table = spark.createDataFrame(offsets, schema)
+    out = stored.join(F.broadcast(table), _PID, "inner").withColumn(
+        index_col, (F.col(_OFFSET) + F.col(_POS) + 1).cast("long"))
+    return Indexed(out.drop(_PID, _POS, _OFFSET), acc)
 
 
 def with_row_index(df: DataFrame, order: Sequence[Column], index_col: str = "row_index",
-                   total_col: str | None = None, num_partitions: int | None = None,
-                   frozen: bool = False) -> DataFrame:
-    """Add a 1-based index following ``order`` (a total order is the caller's job).
-
-    ``total_col`` adds the table's row count to every row, which the decile
-    formulas need. ``frozen`` says ``df`` already came from
-    :func:`sort_and_freeze` with the same order.
-    """
-    ranged = df if frozen else sort_and_freeze(df, order, num_partitions)
-    pid = F.spark_partition_id()
-    tagged = (ranged
-              .withColumn(_PID, pid)
-              .withColumn(_POS, F.monotonically_increasing_id()
-                          - F.shiftleft(pid.cast("long"), 33)))
-    counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias(_N))
-    # One row per partition: a bounded table, ordered in a single small task.
-    before = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        _PID,
-        F.coalesce(F.sum(_N).over(before), F.lit(0)).alias(_OFFSET),
-        F.sum(_N).over(Window.partitionBy()).alias("_rank_total"),
-    )
-    out = tagged.join(F.broadcast(offsets), _PID, "inner")
-    out = out.withColumn(index_col, (F.col(_OFFSET) + F.col(_POS) + 1).cast("long"))
+                   total_col: str | None = None, num_partitions: int | None = None
+                   ) -> DataFrame:
+    """``df`` with a 1-based index following ``order``; ``total_col`` adds the row count."""
+    indexed = index_rows(df, order, index_col, num_partitions)
+    out = indexed.df
     if total_col:
-        out = out.withColumn(total_col, F.col("_rank_total").cast("long"))
-    return out.drop(_PID, _POS, _OFFSET, "_rank_total")
+        out = out.withColumn(total_col, F.lit(indexed.total).cast("long"))
+    return out
 
 
 def ntile_decile(rank: Column, total: Column, tiles: int = 10) -> Column:

@@ -16,16 +16,18 @@ def _share(part: Column, whole: Column) -> Column:
 def mart_installment_behavior(fact_installment_df: DataFrame) -> DataFrame:
     """Per account: lateness counts and shares, delays, payment totals, latest-row values.
 
-    One grouped aggregation; the latest row's values come from ``max_by`` on
-    the sequence, so the partial aggregation runs before the shuffle and a hot
-    account does not load one task.
+    One grouped hash aggregation, so the partial aggregation runs before the
+    shuffle and a hot account does not load one task.
     """
     f = fact_installment_df
-    seq = F.col("installment_seq")
-    # max_by skips NULL values in some engines; pack the latest row into a struct
-    # so a NULL payment ratio on that row stays NULL.
-    latest = F.max_by(F.struct("payment_ratio", "late_days", "rolling_3_delay",
-                               "rolling_6_delay", "rolling_12_delay"), seq)
+    # Exactly one row per account has reverse sequence 1: its latest row. Taking
+    # max(when(latest, x)) reads that row's value, NULL included, with plain
+    # numeric buffers that the hash aggregate supports.
+    latest = F.col("reverse_installment_seq") == 1
+
+    def at_latest(c: str) -> F.Column:
+        return F.max(F.when(latest, F.col(c)))
+
     agg = f.groupBy("sk_id_curr").agg(
         F.count(F.lit(1)).alias("installment_count"),
         F.count_if(F.col("late_days") > 0).alias("installment_late_count"),
@@ -39,7 +41,9 @@ def mart_installment_behavior(fact_installment_df: DataFrame) -> DataFrame:
         F.sum("payment_gap").alias("installment_payment_gap_total"),
         F.sum(F.when(F.col("payment_gap") > 0, F.col("payment_gap")).otherwise(0.0)
               ).alias("installment_outstanding_balance_proxy"),
-        latest.alias("_latest"),
+        *[at_latest(c).alias(f"_latest_{c}") for c in (
+            "payment_ratio", "late_days", "rolling_3_delay", "rolling_6_delay",
+            "rolling_12_delay")],
     )
     n = F.col("installment_count")
     return agg.select(
@@ -51,14 +55,14 @@ def mart_installment_behavior(fact_installment_df: DataFrame) -> DataFrame:
         "installment_avg_payment_ratio", "installment_sum_payment_ratio",
         "installment_total_instalment_amount", "installment_total_payment_amount",
         "installment_payment_gap_total", "installment_outstanding_balance_proxy",
-        F.col("_latest.payment_ratio").alias("installment_latest_payment_ratio"),
-        F.col("_latest.late_days").alias("installment_latest_late_days"),
-        F.col("_latest.rolling_3_delay").alias("installment_recent_3_delay_avg"),
-        F.col("_latest.rolling_6_delay").alias("installment_recent_6_delay_avg"),
-        F.col("_latest.rolling_12_delay").alias("installment_recent_12_delay_avg"),
-        (F.col("_latest.rolling_3_delay") - F.col("_latest.rolling_12_delay")
+        F.col("_latest_payment_ratio").alias("installment_latest_payment_ratio"),
+        F.col("_latest_late_days").alias("installment_latest_late_days"),
+        F.col("_latest_rolling_3_delay").alias("installment_recent_3_delay_avg"),
+        F.col("_latest_rolling_6_delay").alias("installment_recent_6_delay_avg"),
+        F.col("_latest_rolling_12_delay").alias("installment_recent_12_delay_avg"),
+        (F.col("_latest_rolling_3_delay") - F.col("_latest_rolling_12_delay")
          ).alias("installment_delay_trend"),
-        (F.col("_latest.payment_ratio") - F.col("installment_avg_payment_ratio")
+        (F.col("_latest_payment_ratio") - F.col("installment_avg_payment_ratio")
          ).alias("installment_payment_ratio_trend"),
     )
 
@@ -156,15 +160,17 @@ def monthly_stress_rates(monthly_snapshot: DataFrame, newest_first: bool = False
         "sk_id_curr", "snapshot_month_index",
         *[F.avg(stressed).over(w.rowsBetween(-(n - 1), 0)).alias(f"_rate_{n}") for n in (3, 6, 12)],
     )
-    pick = F.struct(*[F.col(f"_rate_{n}") for n in (3, 6, 12)])
-    end = F.min_by(pick, idx) if newest_first else F.max_by(pick, idx)
-    rates = rated.groupBy("sk_id_curr").agg(end.alias("_r"))
+    # One row per month index, so the value at the end index is unique; scalar
+    # min_by/max_by keep the aggregation hash-based.
+    pick = F.min_by if newest_first else F.max_by
+    rates = rated.groupBy("sk_id_curr").agg(
+        *[pick(f"_rate_{n}", idx).alias(f"_r{n}") for n in (3, 6, 12)])
     return rates.select(
         "sk_id_curr",
-        F.col("_r._rate_3").alias("monthly_recent_3_stress_rate"),
-        F.col("_r._rate_6").alias("monthly_recent_6_stress_rate"),
-        F.col("_r._rate_12").alias("monthly_recent_12_stress_rate"),
-        (F.col("_r._rate_3") - F.col("_r._rate_12")).alias("monthly_stress_trend"),
+        F.col("_r3").alias("monthly_recent_3_stress_rate"),
+        F.col("_r6").alias("monthly_recent_6_stress_rate"),
+        F.col("_r12").alias("monthly_recent_12_stress_rate"),
+        (F.col("_r3") - F.col("_r12")).alias("monthly_stress_trend"),
     )
 
 

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.ranking import sort_and_freeze, with_row_index
+from ..functions.ranking import index_rows
 from ..session import shuffle_partitions
 
 MIN_CHUNK_ROWS = 50_000
@@ -40,11 +40,10 @@ def sequence_within_group(df: DataFrame, group: str, order: Sequence[Column], va
     mean_cols = list(mean_cols or [f"rolling_{w}" for w in windows])
     spark = df.sparkSession
     full_order = [F.col(group).asc_nulls_first(), *order]
-    frozen = sort_and_freeze(df, full_order)
-    indexed = with_row_index(frozen, full_order, "_seq_g", frozen=True)
+    ranked = index_rows(df, full_order, "_seq_g")
+    indexed, total = ranked.df, ranked.total
 
     if chunk_rows is None:
-        total = frozen.count()
         target_chunks = 4 * shuffle_partitions(spark)
         chunk_rows = max(MIN_CHUNK_ROWS, math.ceil(total / max(1, target_chunks)))
     halo = max(windows) - 1
