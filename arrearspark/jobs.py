@@ -10,9 +10,26 @@ derived from ``data_dir`` so a rerun replaces the earlier output.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
-from .operators import reports, rules
-from .plans.relations import RelationGraph
+from pyspark.sql import functions as F
+
+from . import __version__
+from .ml import frame as ml_frame
+from .ml import labels as ml_labels
+from .ml import metrics as ml_metrics
+from .ml import models as ml_models
+from .ml import preprocess as ml_preprocess
+from .ml import scoring as ml_scoring
+from .ml import splits as ml_splits
+from .ml import training as ml_training
+from .operators import approximate, reports, rules
+from .plans import build as plan_build
+from .plans import custom_sql
+from .plans import refresh as plan_refresh
+from .plans.relations import WAREHOUSE_TABLES, WAREHOUSE_VIEWS, RelationGraph
+from .schemas import KNOWN_SOURCES, STAGING_SCHEMAS
+from .session import workspace_for
+from .sources import csv_io, loader, staging
+from .sources.warehouse import Warehouse
 
 
 def _graph(spark: SparkSession, data_dir: str) -> RelationGraph:
@@ -186,120 +203,105 @@ def vw_data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # Learning: training frame, splits, weights, scaling, models, metrics, scoring
-def _training(spark: SparkSession, data_dir: str):
-    from .ml.frame import training_frame
-    return training_frame(_graph(spark, data_dir).mart_model_features)
+def _training(spark: SparkSession, data_dir: str) -> ml_frame.TrainingFrame:
+    return ml_frame.training_frame(_graph(spark, data_dir).mart_model_features)
 
 
 def model_location(spark: SparkSession, data_dir: str) -> str:
-    from .session import workspace_for
+    """Where the champion bundle for ``data_dir`` is saved."""
     return workspace_for(spark, data_dir, "models") + "/champion"
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Balanced class weights over all training rows."""
-    from .ml.models import class_weights as weights
-    return weights(_training(spark, data_dir).df)
+    return ml_models.class_weights(_training(spark, data_dir).df)
 
 
 def impute_and_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median, mean and population deviation of every feature over all training rows."""
-    from .ml.preprocess import feature_statistics
     frame = _training(spark, data_dir)
-    return feature_statistics(frame.df, frame.features)
+    return ml_preprocess.feature_statistics(frame.df, frame.features)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seeded 80/20 split stratified by label."""
-    from .ml.splits import stratified_split as split
     frame = _training(spark, data_dir)
-    return split(frame.df).select(frame.id_column, "label", "side")
+    return ml_splits.stratified_split(frame.df).select(frame.id_column, "label", "side")
 
 
 def time_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/20 split in time order of each account's latest month index."""
-    from pyspark.sql import functions as F
-
-    from .ml.splits import time_split as split
     frame = _training(spark, data_dir)
     timed = frame.df.withColumn(
         "month_index", F.col("monthly_latest_snapshot_month_index").cast("long"))
-    return split(timed, "month_index").select(frame.id_column, "month_index", "label", "side")
+    return ml_splits.time_split(timed, "month_index").select(
+        frame.id_column, "month_index", "label", "side")
 
 
 def _train_side(spark: SparkSession, data_dir: str):
-    from pyspark.sql import functions as F
-
-    from .ml.models import with_class_weights
-    from .ml.splits import stratified_split as split
     frame = _training(spark, data_dir)
-    train = with_class_weights(split(frame.df).filter(F.col("side") == "train"))
-    return frame, train
+    sided = ml_splits.stratified_split(frame.df)
+    train = ml_models.with_class_weights(sided.filter(F.col("side") == "train"))
+    return frame, ml_models.sized_for_training(train)
 
 
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients of the weighted L2 logistic regression fitted on the train side."""
-    from .ml.models import logistic_coefficients, logistic_pipeline, sized_for_training
     frame, train = _train_side(spark, data_dir)
-    train = sized_for_training(train)
     try:
-        model = logistic_pipeline(frame.features, train.count()).fit(train)
-        return logistic_coefficients(spark, model, frame.features)
+        model = ml_models.logistic_pipeline(frame.features, train.count()).fit(train)
+        return ml_models.logistic_coefficients(spark, model, frame.features)
     finally:
         train.unpersist()
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature importances of the balanced boosted trees fitted on the train side."""
-    from .ml.models import boosted_pipeline, sized_for_training, tree_importances
     frame, train = _train_side(spark, data_dir)
-    train = sized_for_training(train)
     try:
-        model = boosted_pipeline(frame.features).fit(train)
-        return tree_importances(spark, model, frame.features)
+        model = ml_models.boosted_pipeline(frame.features).fit(train)
+        return ml_models.tree_importances(spark, model, frame.features)
     finally:
         train.unpersist()
 
 
 def evaluate_baseline_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five metrics of the rule-based propensity against the proxy label."""
-    from .ml.metrics import evaluate_scores
     feats = _graph(spark, data_dir).mart_model_features
-    return evaluate_scores(feats, "proxy_recovery_label", "recovery_propensity_baseline")
+    return ml_metrics.evaluate_scores(feats, "proxy_recovery_label",
+                                      "recovery_propensity_baseline")
 
 
 def median_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fallback label: propensity at or above its exact median."""
-    from .ml.labels import median_label as label
-    return label(_graph(spark, data_dir).mart_recovery_score, "recovery_propensity")
+    return ml_labels.median_label(_graph(spark, data_dir).mart_recovery_score,
+                                  "recovery_propensity")
 
 
 def train_recovery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train both candidates, evaluate on held-out rows, save the champion bundle."""
-    from .ml.training import train_and_save
-    frame = _training(spark, data_dir)
-    return train_and_save(frame, model_location(spark, data_dir))
+    return ml_training.train_and_save(_training(spark, data_dir),
+                                      model_location(spark, data_dir))
 
 
-def _bundle(spark: SparkSession, data_dir: str):
-    from .ml.models import bundle_exists, load_bundle
-    from .ml.training import train_and_save
+def _bundle(spark: SparkSession, data_dir: str) -> ml_models.ModelBundle:
+    """The saved champion for ``data_dir``, trained first when none is saved."""
     path = model_location(spark, data_dir)
-    if not bundle_exists(spark, path):
-        train_and_save(_training(spark, data_dir), path)
-    return load_bundle(spark, path)
+    if not ml_models.bundle_exists(spark, path):
+        ml_training.train_and_save(_training(spark, data_dir), path)
+    return ml_models.load_bundle(spark, path)
 
 
 def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved champion's probability of recovery per featured account."""
-    from .ml.scoring import predict_scores as predict
-    return predict(_bundle(spark, data_dir), _graph(spark, data_dir).mart_model_features)
+    return ml_scoring.predict_scores(_bundle(spark, data_dir),
+                                     _graph(spark, data_dir).mart_model_features)
 
 
 def scored_accounts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the features with the champion and replace the stored scored-accounts table."""
-    from .ml.scoring import score_accounts as score
-    scored = score(_bundle(spark, data_dir), _graph(spark, data_dir).mart_model_features)
+    scored = ml_scoring.score_accounts(_bundle(spark, data_dir),
+                                       _graph(spark, data_dir).mart_model_features)
     wh = _warehouse(spark, data_dir)
     wh.write_relation(scored, "mart_scored_accounts")
     return wh.read_relation("mart_scored_accounts")
@@ -307,14 +309,13 @@ def scored_accounts_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model-based work queue: score, value, priority, rank and decile per account."""
-    from .ml.scoring import SCORED_COLUMNS
-    return scored_accounts_table(spark, data_dir).select(*SCORED_COLUMNS)
+    return scored_accounts_table(spark, data_dir).select(*ml_scoring.SCORED_COLUMNS)
 
 
 def top_decile_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """First decile of the model-based queue."""
-    from .ml.scoring import SCORED_COLUMNS
-    return reports.top_decile_queue(scored_accounts_table(spark, data_dir).select(*SCORED_COLUMNS))
+    scored = scored_accounts_table(spark, data_dir).select(*ml_scoring.SCORED_COLUMNS)
+    return reports.top_decile_queue(scored)
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -330,128 +331,103 @@ def compare_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_reload_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from the trained champion next to scores from its saved-and-reloaded copy."""
-    from .ml.training import reload_and_rescore
-    from .session import workspace_for
-    frame = _training(spark, data_dir)
     path = workspace_for(spark, data_dir, "models") + "/reload_check"
-    return reload_and_rescore(frame, _graph(spark, data_dir).mart_model_features, path)
+    return ml_training.reload_and_rescore(_training(spark, data_dir),
+                                          _graph(spark, data_dir).mart_model_features, path)
 
 
 # Loading, building, gating, exporting and the full refresh
-def _warehouse(spark: SparkSession, data_dir: str):
-    from .session import workspace_for
-    from .sources.warehouse import Warehouse
+def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return Warehouse(spark, workspace_for(spark, data_dir, "warehouse"))
 
 
 def load_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nine raw sources into replaced staging tables; rows loaded per table."""
-    from .sources.loader import load_staging_tables as load
-    from .sources.loader import sources_in
-    return load(spark, sources_in(data_dir), _warehouse(spark, data_dir))
+    return loader.load_staging_tables(spark, loader.sources_in(data_dir),
+                                      _warehouse(spark, data_dir))
 
 
 def normalize_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging table name of every raw file name in the data dictionary."""
-    from .sources.staging import normalize_table_names as names
-    from .sources.staging import read_parquet_table
-    return names(read_parquet_table(spark, data_dir, "column_descriptions"))
+    return staging.normalize_table_names(
+        staging.read_parquet_table(spark, data_dir, "column_descriptions"))
 
 
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load staging, rebuild every table and view, and report each relation's rows."""
-    from .plans.build import build_warehouse as build
     load_staging_tables(spark, data_dir)
-    return build(spark, _warehouse(spark, data_dir))
+    return plan_build.build_warehouse(spark, _warehouse(spark, data_dir))
 
 
-def _built_and_scored(spark: SparkSession, data_dir: str):
+def _built_and_scored(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse with a current build, a champion model and the scored table."""
-    from .ml.scoring import score_accounts as score
-    from .plans.build import BuiltRelations
-    from .plans.build import build_warehouse as build
     wh = _warehouse(spark, data_dir)
     if wh.current_build() is None:
         load_staging_tables(spark, data_dir)
-        build(spark, wh)
-    features = BuiltRelations(spark, wh).get("mart_model_features")
-    scored = score(_bundle(spark, data_dir), features)
-    wh.write_relation(scored, "mart_scored_accounts")
+        plan_build.build_warehouse(spark, wh)
+    features = plan_build.BuiltRelations(spark, wh).get("mart_model_features")
+    wh.write_relation(ml_scoring.score_accounts(_bundle(spark, data_dir), features),
+                      "mart_scored_accounts")
     return wh
 
 
 def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the finished build: relations, quality checks, outputs, scores and model."""
-    from .plans.build import validate_warehouse as validate
     wh = _built_and_scored(spark, data_dir)
-    return validate(spark, wh, model_location(spark, data_dir), require_scored=True)
+    return plan_build.validate_warehouse(spark, wh, model_location(spark, data_dir),
+                                         require_scored=True)
 
 
 def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the dashboard relations as header CSV files; one row per file written."""
-    from .plans.build import export_dashboard as export
-    from .session import workspace_for
     wh = _built_and_scored(spark, data_dir)
-    return export(spark, wh, workspace_for(spark, data_dir, "exports"))
+    return plan_build.export_dashboard(spark, wh, workspace_for(spark, data_dir, "exports"))
 
 
 def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load, build, train, score, validate and export as one resumable run."""
-    from . import __version__
-    from .plans.refresh import run_full_refresh as refresh
-    from .session import workspace_for
-    from .sources.loader import sources_in
-    return refresh(spark, sources_in(data_dir), workspace_for(spark, data_dir, "refresh"),
-                   run_id=f"v{__version__}")
+    return plan_refresh.run_full_refresh(
+        spark, loader.sources_in(data_dir), workspace_for(spark, data_dir, "refresh"),
+        run_id=f"v{__version__}")
 
 
 def write_read_relation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace-write the payments table as a named relation and read it back."""
-    from .sources.staging import read_parquet_table
     wh = _warehouse(spark, data_dir)
-    wh.write_relation(read_parquet_table(spark, data_dir, "installments_payments"),
+    wh.write_relation(staging.read_parquet_table(spark, data_dir, "installments_payments"),
                       "installments_payments")
     return wh.read_relation("installments_payments")
 
 
 def csv_roundtrip_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Applications written as header CSV and read back with the declared schema."""
-    from .schemas import STAGING_SCHEMAS
-    from .session import workspace_for
-    from .sources.csv_io import csv_roundtrip
-    from .sources.staging import read_parquet_table
-    apps = read_parquet_table(spark, data_dir, "application_train")
-    return csv_roundtrip(apps, workspace_for(spark, data_dir, "csv") + "/application_train",
-                         STAGING_SCHEMAS["application_train"])
+    apps = staging.read_parquet_table(spark, data_dir, "application_train")
+    return csv_io.csv_roundtrip(apps, workspace_for(spark, data_dir, "csv") + "/application_train",
+                                STAGING_SCHEMAS["application_train"])
 
 
 def run_custom_sql_files(spark: SparkSession, data_dir: str,
                          files: list[str] | None = None) -> DataFrame:
     """Run SQL files over the staging and warehouse relations; the last statement's result."""
-    from .plans.custom_sql import example_files, register_relations, run_sql_files
-    from .plans.relations import WAREHOUSE_TABLES, WAREHOUSE_VIEWS
-    from .schemas import KNOWN_SOURCES
     g = _graph(spark, data_dir)
-    register_relations({t: g.staging[t] for t in KNOWN_SOURCES})
-    register_relations({r: g.relation(r) for r in WAREHOUSE_TABLES + WAREHOUSE_VIEWS})
-    last, report = run_sql_files(spark, files or example_files())
+    custom_sql.register_relations({t: g.staging[t] for t in KNOWN_SOURCES})
+    custom_sql.register_relations({r: g.relation(r) for r in WAREHOUSE_TABLES + WAREHOUSE_VIEWS})
+    last, report = custom_sql.run_sql_files(spark, files or custom_sql.example_files())
     return last if last is not None else report
 
 
 # Sketch-based summaries
 def approx_distinct_accounts_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct accounts per lateness bucket."""
-    from .operators.approximate import approx_distinct_accounts_by_bucket as run
-    return run(_graph(spark, data_dir).fact_collection_event)
+    return approximate.approx_distinct_accounts_by_bucket(
+        _graph(spark, data_dir).fact_collection_event)
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate delay quantiles per lateness bucket."""
-    from .operators.approximate import approx_delay_quantiles as run
-    return run(_graph(spark, data_dir).fact_collection_event)
+    return approximate.approx_delay_quantiles(_graph(spark, data_dir).fact_collection_event)
 
 
 def approx_top_late_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 accounts with the most late payment rows."""
-    from .operators.approximate import approx_top_late_accounts as run
-    return run(_graph(spark, data_dir).fact_collection_event)
+    return approximate.approx_top_late_accounts(_graph(spark, data_dir).fact_collection_event)

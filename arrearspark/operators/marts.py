@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import first_match, flag
-from .rules import DEFAULT_POLICY, Policy, baseline_propensity_column, outstanding_balance_column, segment_columns
+from .rules import (
+    DEFAULT_POLICY, Policy, baseline_propensity_column, outstanding_balance_column,
+    segment_columns)
 
 
 def _share(part: Column, whole: Column) -> Column:
