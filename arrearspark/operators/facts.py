@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import first_match, flag, ratio
-from .sequence import sequence_within_group
+from .sequence import MAX_GROUP_ROWS, sequence_within_group
 
 INSTALLMENT_COLUMNS = [
     "sk_id_curr", "sk_id_prev", "num_instalment_version", "num_instalment_number",
@@ -33,12 +33,14 @@ def _installment_order(chronological: bool) -> list[Column]:
     return [k.asc_nulls_first() for k in keys]
 
 
-def fact_installment(installments_payments: DataFrame, chronological: bool = False) -> DataFrame:
+def fact_installment(installments_payments: DataFrame, chronological: bool = False,
+                     max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
     """One row per payment row: sequence in its account, lateness, ratio, gap, rolling delays.
 
     By default an account's rows are sequenced by instalment number, then due
     day and paid day, across all of its loans. ``chronological=True`` orders
-    by due day first instead.
+    by due day first instead. Accounts larger than ``max_group_rows`` switch
+    the sequencing to the chunked, skew-safe path (``0`` forces it).
     """
     p = installments_payments.select(*INSTALLMENT_COLUMNS)
     late = _paid_day() - F.col("days_instalment")
@@ -52,7 +54,8 @@ def fact_installment(installments_payments: DataFrame, chronological: bool = Fal
     seq = sequence_within_group(
         p, "sk_id_curr", _installment_order(chronological), "late_days",
         windows=(3, 6, 12), seq_col="installment_seq", reverse_col="reverse_installment_seq",
-        mean_cols=["rolling_3_delay", "rolling_6_delay", "rolling_12_delay"])
+        mean_cols=["rolling_3_delay", "rolling_6_delay", "rolling_12_delay"],
+        max_group_rows=max_group_rows)
     return seq.select(*INSTALLMENT_COLUMNS, "installment_seq", "late_days", "payment_ratio",
                       "payment_gap", "rolling_3_delay", "rolling_6_delay", "rolling_12_delay",
                       "reverse_installment_seq")

@@ -185,23 +185,32 @@ def rank_queue(df: DataFrame, keys: list[Column], rank_col: str = "priority_rank
     return with_row_index(df, order, rank_col, total_col=total_col)
 
 
-def mart_contact_priority(features: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The ranked work queue: global priority rank, NTILE decile, values, bands, next action."""
+def contact_values(features: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Features plus expected value, baseline priority and next best action, unranked.
+
+    The queue summaries read this directly: they need no rank, so they skip
+    the global sort.
+    """
     ev = expected_value_column()
-    scored = features.select(
-        *[c for c in features.columns],
+    action = first_match([(F.col("risk_band") == band, act) for band, act in NEXT_BEST_ACTION],
+                         DEFAULT_ACTION)
+    return features.select(
+        *features.columns,
         ev.alias("expected_recovery_value_proxy"),
         priority_score_column(ev, policy).alias("priority_score_baseline"),
+        action.alias("next_best_action"),
     )
+
+
+def mart_contact_priority(features: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The ranked work queue: global priority rank, NTILE decile, values, bands, next action."""
+    scored = contact_values(features, policy)
     ranked = rank_queue(scored, [F.col("priority_score_baseline").desc_nulls_last(),
                                  F.col("expected_recovery_value_proxy").desc_nulls_last(),
                                  F.col("installment_max_delay_days").desc_nulls_last()],
                         tie_breakers=QUEUE_TIE_BREAKERS)
-    action = first_match([(F.col("risk_band") == band, act) for band, act in NEXT_BEST_ACTION],
-                         DEFAULT_ACTION)
     ranked = ranked.withColumn("priority_decile",
                                ntile_decile(F.col("priority_rank"), F.col("_queue_rows")))
-    ranked = ranked.withColumn("next_best_action", action)
     return ranked.select(*CONTACT_PRIORITY_COLUMNS)
 
 

@@ -9,6 +9,7 @@ last table is written.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -36,25 +37,50 @@ class StagingFromWarehouse:
         return self._cache[name]
 
 
+# The tables grouped by dependency: each level reads only staging and earlier levels.
+BUILD_LEVELS = [
+    ["dim_customer", "dim_loan", "dim_risk_band", "dim_channel", "fact_installment",
+     "fact_previous_loan", "fact_bureau_snapshot", "fact_account_monthly_snapshot"],
+    ["fact_collection_event", "dim_time", "mart_installment_behavior", "mart_bureau_history",
+     "mart_previous_application_summary", "mart_monthly_behavior"],
+    ["mart_recovery_labels"],
+    ["mart_model_features"],
+    ["mart_delinquency_aging", "mart_recovery_score", "mart_contact_priority"],
+]
+# Tables of one level written at the same time.
+CONCURRENT_WRITES = 4
+
+
 def build_warehouse(spark: SparkSession, warehouse: Warehouse,
                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Rebuild the 19 tables and 8 views from staging; one row per relation with its count."""
+    """Rebuild the 19 tables and 8 views from staging; one row per relation with its count.
+
+    Levels run in dependency order; the tables of one level are independent
+    and are written concurrently. Every table is read back from its files
+    before the next level is planned.
+    """
     graph = RelationGraph(spark, StagingFromWarehouse(warehouse), policy)
     build_id = warehouse.new_build_id()
-    entries = []
-    for name in WAREHOUSE_TABLES:
+    counts: dict[str, int] = {}
+
+    def write(name: str) -> tuple[str, DataFrame]:
         path = warehouse.build_path(build_id, name)
         df = graph.relation(name)
         if name == "mart_contact_priority":
             df = df.sortWithinPartitions("priority_rank")
         df.write.mode("overwrite").parquet(path)
         stored = spark.read.parquet(path)
-        graph.__dict__[name] = stored
-        entries.append({"relation_name": name, "kind": "table", "row_count": stored.count()})
-    for name in WAREHOUSE_VIEWS:
-        view = graph.relation(name)
-        view.createOrReplaceTempView(name)
-        entries.append({"relation_name": name, "kind": "view", "row_count": view.count()})
+        counts[name] = stored.count()
+        return name, stored
+
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        for level in BUILD_LEVELS:
+            for name, stored in pool.map(write, level):
+                graph.__dict__[name] = stored
+        views = list(pool.map(lambda v: (v, graph.relation(v).count()), WAREHOUSE_VIEWS))
+    entries = [{"relation_name": t, "kind": "table", "row_count": counts[t]}
+               for t in WAREHOUSE_TABLES]
+    entries += [{"relation_name": v, "kind": "view", "row_count": n} for v, n in views]
     warehouse.publish(build_id, entries)
     register_views(spark, warehouse)
     return spark.createDataFrame([(e["relation_name"], e["kind"], e["row_count"]) for e in entries],

@@ -7,7 +7,7 @@ relations plans each of them once. Nothing runs until an action.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -140,18 +140,25 @@ class RelationGraph:
     def mart_contact_priority(self) -> DataFrame:
         return rules.mart_contact_priority(self.mart_model_features, self.policy)
 
+    @cached_property
+    def contact_values(self) -> DataFrame:
+        """The queue's rows and values before ranking; the summaries need no rank."""
+        if "mart_contact_priority" in self.__dict__:
+            return self.mart_contact_priority
+        return rules.contact_values(self.mart_model_features, self.policy)
+
     # Views
     @cached_property
     def vw_kpi_summary(self) -> DataFrame:
-        return reports.vw_kpi_summary(self.mart_contact_priority)
+        return reports.vw_kpi_summary(self.contact_values)
 
     @cached_property
     def vw_recovery_cohort_summary(self) -> DataFrame:
-        return reports.vw_recovery_cohort_summary(self.mart_contact_priority)
+        return reports.vw_recovery_cohort_summary(self.contact_values)
 
     @cached_property
     def vw_channel_summary(self) -> DataFrame:
-        return reports.vw_channel_summary(self.mart_contact_priority)
+        return reports.vw_channel_summary(self.contact_values)
 
     @cached_property
     def dq_table_row_counts(self) -> DataFrame:
@@ -193,10 +200,3 @@ WAREHOUSE_VIEWS = [
     "dq_table_row_counts", "dq_duplicate_keys", "dq_null_key_rows", "dq_orphan_keys",
     "vw_data_quality_summary",
 ]
-
-# View definitions over the tables they read, for re-registering views on a published build.
-VIEW_BUILDERS: dict[str, Callable[..., DataFrame]] = {
-    "vw_kpi_summary": reports.vw_kpi_summary,
-    "vw_recovery_cohort_summary": reports.vw_recovery_cohort_summary,
-    "vw_channel_summary": reports.vw_channel_summary,
-}
