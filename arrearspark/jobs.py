@@ -330,9 +330,9 @@ def compare_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_reload_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores from the trained champion next to scores from its saved-and-reloaded copy."""
+    """Scores from the champion next to scores from a saved copy reloaded in a new session."""
     path = workspace_for(spark, data_dir, "models") + "/reload_check"
-    return ml_training.reload_and_rescore(_training(spark, data_dir),
+    return ml_training.reload_and_rescore(_bundle(spark, data_dir),
                                           _graph(spark, data_dir).mart_model_features, path)
 
 

@@ -194,6 +194,14 @@ def save_bundle(result: TrainingResult, frame: TrainingFrame, path: str,
         "overwrite").text(f"{path}/metadata")
 
 
+def save_model(bundle: "ModelBundle", path: str) -> None:
+    """Save a bundle's model and metadata as they are."""
+    spark = SparkSession.getActiveSession()
+    bundle.model.write().overwrite().save(f"{path}/model")
+    spark.createDataFrame([(json.dumps(bundle.metadata),)], "metadata string").coalesce(1).write \
+        .mode("overwrite").text(f"{path}/metadata")
+
+
 @dataclass
 class ModelBundle:
     model: PipelineModel

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .frame import TrainingFrame
-from .models import ModelBundle, fit_candidates, load_bundle, save_bundle
+from .models import ModelBundle, fit_candidates, load_bundle, save_bundle, save_model
 from .scoring import predict_scores
 from .splits import stratified_split, time_column, time_split
 
@@ -29,15 +29,14 @@ def train_and_save(frame: TrainingFrame, path: str, with_boosted: bool = True) -
     return result.metrics
 
 
-def reload_and_rescore(frame: TrainingFrame, features: DataFrame, path: str,
-                       with_boosted: bool = True) -> DataFrame:
-    """Score with the trained champion, save it, reload it in a new session, score again."""
-    result = fit_candidates(frame, split_frame(frame), with_boosted=with_boosted)
-    save_bundle(result, frame, path)
+def reload_and_rescore(bundle: ModelBundle, features: DataFrame, path: str) -> DataFrame:
+    """Score with ``bundle``, save it at ``path``, reload it in a new session, score again.
+
+    The result holds both scores per row; they must agree to rounding.
+    """
+    save_model(bundle, path)
     fresh = features.sparkSession.newSession()
     reloaded = load_bundle(fresh, path)
-    bundle = ModelBundle(result.champion, {"feature_columns": frame.features,
-                                           "champion_model": result.champion_name})
     first = predict_scores(bundle, features, keep=features.columns).withColumnRenamed(
         "model_score", "model_score_saved")
     second = predict_scores(ModelBundle(reloaded.model, reloaded.metadata), first,
