@@ -87,7 +87,9 @@ def mart_bureau_history(fact_bureau_snapshot_df: DataFrame) -> DataFrame:
         F.sum("bureau_balance_month_count").cast("long").alias("bureau_balance_month_count"),
         F.sum("bureau_balance_stress_months").cast("long").alias("bureau_balance_stress_months"),
         F.max("latest_bureau_month").alias("bureau_latest_month_index"),
-        F.count_distinct("credit_type").alias("bureau_type_count"),
+        # Credit types are a small domain: a per-account set needs one shuffle,
+        # where a distinct count would add a second one keyed by type.
+        F.size(F.collect_set("credit_type")).alias("bureau_type_count"),
     )
     months = F.col("bureau_balance_month_count")
     return agg.select(
@@ -145,41 +147,57 @@ def mart_previous_application_summary(fact_previous_loan_df: DataFrame) -> DataF
     )
 
 
-def monthly_stress_rates(monthly_snapshot: DataFrame, newest_first: bool = False) -> DataFrame:
-    """Per account: the rolling stressed-month shares read at one end of its months.
+def _rated_months(monthly_snapshot: DataFrame, newest_first: bool) -> DataFrame:
+    """Monthly rows with the trailing stressed-month shares over 3, 6 and 12 rows.
 
-    By default the months are sorted by index ascending (index = months ago)
-    and the trailing rate over the last 3, 6 or 12 rows is read at the largest
-    index, the account's oldest months. ``newest_first=True`` reads it at the
-    smallest index instead, covering that month and the next older ones.
-    An account has one row per month present, so its window is small.
+    By default the months are sorted by index ascending (index = months ago);
+    ``newest_first`` sorts them descending. An account has one row per month
+    present, so its window holds at most a few hundred rows.
     """
     stressed = F.when(F.col("stress_flag_count") > 0, 1.0).otherwise(0.0)
     idx = F.col("snapshot_month_index")
-    order = idx.desc() if newest_first else idx.asc()
-    w = Window.partitionBy("sk_id_curr").orderBy(order)
-    rated = monthly_snapshot.select(
-        "sk_id_curr", "snapshot_month_index",
-        *[F.avg(stressed).over(w.rowsBetween(-(n - 1), 0)).alias(f"_rate_{n}") for n in (3, 6, 12)],
-    )
-    # One row per month index, so the value at the end index is unique; scalar
+    w = Window.partitionBy("sk_id_curr").orderBy(idx.desc() if newest_first else idx.asc())
+    return monthly_snapshot.select(
+        "*", *[F.avg(stressed).over(w.rowsBetween(-(n - 1), 0)).alias(f"_rate_{n}")
+               for n in (3, 6, 12)])
+
+
+def _rate_columns(newest_first: bool) -> list[Column]:
+    """Rates read at the window's last row: the largest index, or the smallest when newest."""
+    # One row per month index, so the row at the end index is unique; scalar
     # min_by/max_by keep the aggregation hash-based.
     pick = F.min_by if newest_first else F.max_by
-    rates = rated.groupBy("sk_id_curr").agg(
-        *[pick(f"_rate_{n}", idx).alias(f"_r{n}") for n in (3, 6, 12)])
-    return rates.select(
-        "sk_id_curr",
-        F.col("_r3").alias("monthly_recent_3_stress_rate"),
-        F.col("_r6").alias("monthly_recent_6_stress_rate"),
-        F.col("_r12").alias("monthly_recent_12_stress_rate"),
-        (F.col("_r3") - F.col("_r12")).alias("monthly_stress_trend"),
-    )
+    return [pick(f"_rate_{n}", "snapshot_month_index").alias(f"_r{n}") for n in (3, 6, 12)]
+
+
+def _rates_out() -> list[Column]:
+    return [F.col("_r3").alias("monthly_recent_3_stress_rate"),
+            F.col("_r6").alias("monthly_recent_6_stress_rate"),
+            F.col("_r12").alias("monthly_recent_12_stress_rate"),
+            (F.col("_r3") - F.col("_r12")).alias("monthly_stress_trend")]
+
+
+def monthly_stress_rates(monthly_snapshot: DataFrame, newest_first: bool = False) -> DataFrame:
+    """Per account: the rolling stressed-month shares read at one end of its months.
+
+    By default the rate is read at the largest index, the account's oldest
+    months; ``newest_first=True`` reads it at the smallest index instead,
+    covering that month and the next older ones.
+    """
+    rated = _rated_months(monthly_snapshot, newest_first)
+    rates = rated.groupBy("sk_id_curr").agg(*_rate_columns(newest_first))
+    return rates.select("sk_id_curr", *_rates_out())
 
 
 def mart_monthly_behavior(monthly_snapshot: DataFrame, newest_first: bool = False) -> DataFrame:
-    """Per account: month count, stress and overdue events, balances, payments, rates."""
-    m = monthly_snapshot
-    totals = m.groupBy("sk_id_curr").agg(
+    """Per account: month count, stress and overdue events, balances, payments, rates.
+
+    Totals and rates come from one aggregation over the windowed rows, so the
+    monthly snapshot is read once and shuffled once (the grouping reuses the
+    window's partitioning).
+    """
+    rated = _rated_months(monthly_snapshot, newest_first)
+    agg = rated.groupBy("sk_id_curr").agg(
         F.count(F.lit(1)).alias("monthly_snapshot_count"),
         F.sum("stress_flag_count").cast("long").alias("monthly_stress_events"),
         F.sum("overdue_flag_count").cast("long").alias("monthly_overdue_events"),
@@ -188,16 +206,13 @@ def mart_monthly_behavior(monthly_snapshot: DataFrame, newest_first: bool = Fals
         F.sum("future_installment_count_sum").alias("monthly_total_future_installment_count"),
         F.max("snapshot_month_index").alias("monthly_latest_snapshot_month_index"),
         F.max("source_diversity_count").alias("monthly_source_diversity_max"),
+        *_rate_columns(newest_first),
     )
-    rates = monthly_stress_rates(m, newest_first)
-    joined = totals.join(rates, totals["sk_id_curr"].eqNullSafe(rates["sk_id_curr"]), "inner"
-                         ).drop(rates["sk_id_curr"])
-    return joined.select(
+    return agg.select(
         "sk_id_curr", "monthly_snapshot_count", "monthly_stress_events",
         "monthly_overdue_events", "monthly_avg_balance", "monthly_total_payment",
         "monthly_total_future_installment_count", "monthly_latest_snapshot_month_index",
-        "monthly_source_diversity_max", "monthly_recent_3_stress_rate",
-        "monthly_recent_6_stress_rate", "monthly_recent_12_stress_rate", "monthly_stress_trend",
+        "monthly_source_diversity_max", *_rates_out(),
         _share(F.col("monthly_overdue_events"), F.col("monthly_snapshot_count")
                ).alias("monthly_overdue_ratio"),
     )
