@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import first_match, flag, ratio
-from .sequence import MAX_GROUP_ROWS, sequence_within_group
+from .sequence import sequence_within_group
 
 INSTALLMENT_COLUMNS = [
     "sk_id_curr", "sk_id_prev", "num_instalment_version", "num_instalment_number",
@@ -34,13 +34,13 @@ def _installment_order(chronological: bool) -> list[Column]:
 
 
 def fact_installment(installments_payments: DataFrame, chronological: bool = False,
-                     max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
+                     max_group_rows: int | None = None) -> DataFrame:
     """One row per payment row: sequence in its account, lateness, ratio, gap, rolling delays.
 
     By default an account's rows are sequenced by instalment number, then due
     day and paid day, across all of its loans. ``chronological=True`` orders
-    by due day first instead. Accounts larger than ``max_group_rows`` switch
-    the sequencing to the chunked, skew-safe path (``0`` forces it).
+    by due day first instead. A hot account switches the sequencing to the
+    chunked, skew-safe path; ``max_group_rows`` sets the limit (``0`` forces it).
     """
     p = installments_payments.select(*INSTALLMENT_COLUMNS)
     late = _paid_day() - F.col("days_instalment")

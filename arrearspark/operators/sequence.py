@@ -24,8 +24,10 @@ from ..functions.ranking import index_rows
 from ..session import shuffle_partitions
 
 MIN_CHUNK_ROWS = 50_000
-# Largest group a single window task should hold; above it the chunked path runs.
-MAX_GROUP_ROWS = 2_000_000
+# A group is hot when it holds more than HOT_FACTOR times an even task's share of
+# the rows (total / shuffle partitions), and at least MIN_HOT_ROWS rows.
+HOT_FACTOR = 2.0
+MIN_HOT_ROWS = 200_000
 
 
 def sequence_within_group(df: DataFrame, group: str, order: Sequence[Column], value: str,
@@ -33,22 +35,28 @@ def sequence_within_group(df: DataFrame, group: str, order: Sequence[Column], va
                           reverse_col: str = "reverse_seq",
                           mean_cols: Sequence[str] | None = None,
                           chunk_rows: int | None = None,
-                          max_group_rows: int | None = MAX_GROUP_ROWS) -> DataFrame:
+                          max_group_rows: int | None = None) -> DataFrame:
     """Number each group's rows 1..n by ``order`` and add trailing means of ``value``.
 
     ``order`` lists ascending sort columns after the group; NULL groups form
     one group. ``mean_cols[i]`` is the mean of ``value`` over the current row
     and up to ``windows[i] - 1`` rows before it in the same group.
 
-    The size of the largest group is measured first (a map-side combined
-    count). When no group exceeds ``max_group_rows`` a plain per-group window
-    is balanced enough and runs directly; otherwise, or when ``chunk_rows`` is
-    given, the chunked path spreads every group over tasks of bounded size.
+    The largest group and the total are measured first (one map-side combined
+    count). When no group is hot a plain per-group window is balanced enough
+    and runs directly; otherwise, or when ``chunk_rows`` is given, the chunked
+    path spreads every group over tasks of bounded size. A group is hot above
+    ``max_group_rows`` rows when given (0 forces the chunked path), else above
+    ``HOT_FACTOR`` times an even task's share of the rows.
     """
     mean_cols = list(mean_cols or [f"rolling_{w}" for w in windows])
-    if chunk_rows is None and max_group_rows is not None:
-        largest = df.groupBy(group).count().agg(F.max("count")).first()[0] or 0
-        if largest <= max_group_rows:
+    if chunk_rows is None:
+        sizes = df.groupBy(group).count().agg(F.max("count").alias("largest"),
+                                              F.sum("count").alias("total")).first()
+        largest, total = sizes["largest"] or 0, sizes["total"] or 0
+        limit = max_group_rows if max_group_rows is not None else max(
+            MIN_HOT_ROWS, HOT_FACTOR * total / shuffle_partitions(df.sparkSession))
+        if largest <= limit:
             return _plain_sequence(df, group, order, value, windows, seq_col, reverse_col,
                                    mean_cols)
     return _chunked_sequence(df, group, order, value, windows, seq_col, reverse_col,
