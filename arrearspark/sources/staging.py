@@ -60,15 +60,19 @@ def read_parquet_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
 
 
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None,
-                   null_tokens: tuple[str, ...] | list[str] = tuple(CSV_NULL_TOKENS)) -> DataFrame:
+                   null_tokens: tuple[str, ...] | list[str] = tuple(CSV_NULL_TOKENS),
+                   multiline: bool = True) -> DataFrame:
     """Read a header CSV with the declared schema; text keeps case and spaces.
 
     Every column is read as text first, the raw-null tokens (if any) are
     mapped to NULL, and the declared types are applied with ``try_cast`` so
     an odd value becomes NULL instead of failing the load. An unquoted empty
-    field is NULL and a quoted empty field is the empty string.
+    field is NULL and a quoted empty field is the empty string. Quoted line
+    breaks need ``multiline``, which parses each file in one task; sources
+    known to have none can turn it off so large files split across tasks.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+    raw = (spark.read.option("header", True).option("escape", '"')
+           .option("multiLine", multiline)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("nullValue", "").option("emptyValue", QUOTED_EMPTY)
            .option("inferSchema", False)
