@@ -245,8 +245,22 @@ def _train_side(spark: SparkSession, data_dir: str):
     return frame, ml_models.sized_for_training(train)
 
 
+def _saved_candidate(spark: SparkSession, data_dir: str, name: str):
+    """The candidate fitted by the training job on the same split, when it was saved."""
+    path = model_location(spark, data_dir)
+    return ml_models.load_candidate(spark, path, name) if ml_models.bundle_exists(
+        spark, path) else None
+
+
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of the weighted L2 logistic regression fitted on the train side."""
+    """Coefficients of the weighted L2 logistic regression fitted on the train side.
+
+    The training job fits the same model on the same seeded split; its saved
+    copy is used when present.
+    """
+    saved = _saved_candidate(spark, data_dir, ml_models.LOGISTIC)
+    if saved is not None:
+        return ml_models.logistic_coefficients(spark, saved, _training(spark, data_dir).features)
     frame, train = _train_side(spark, data_dir)
     try:
         model = ml_models.logistic_pipeline(frame.features, train.count()).fit(train)
@@ -256,7 +270,14 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature importances of the balanced boosted trees fitted on the train side."""
+    """Feature importances of the balanced boosted trees fitted on the train side.
+
+    The training job fits the same model on the same seeded split; its saved
+    copy is used when present.
+    """
+    saved = _saved_candidate(spark, data_dir, ml_models.BOOSTED)
+    if saved is not None:
+        return ml_models.tree_importances(spark, saved, _training(spark, data_dir).features)
     frame, train = _train_side(spark, data_dir)
     try:
         model = ml_models.boosted_pipeline(frame.features).fit(train)

@@ -182,6 +182,8 @@ def save_bundle(result: TrainingResult, frame: TrainingFrame, path: str,
     """Save the champion model and its metadata (relation, target, id, features, metrics)."""
     spark = SparkSession.getActiveSession()
     result.champion.write().overwrite().save(f"{path}/model")
+    for name, model in result.models.items():
+        model.write().overwrite().save(f"{path}/candidates/{name}")
     meta = {
         "relation_name": relation_name,
         "target_column": frame.target_column,
@@ -228,6 +230,12 @@ def bundle_exists(spark: SparkSession, path: str) -> bool:
             and path_exists(spark, f"{path}/model/metadata"))
 
 
+def load_candidate(spark: SparkSession, path: str, name: str) -> PipelineModel | None:
+    """A candidate saved with the bundle at ``path``, or None when there is none."""
+    where = f"{path}/candidates/{name}"
+    return PipelineModel.load(where) if path_exists(spark, f"{where}/metadata") else None
+
+
 def logistic_coefficients(spark: SparkSession, model: PipelineModel, features: list[str]
                           ) -> DataFrame:
     lr = model.stages[-1]
