@@ -26,13 +26,3 @@ def feature_statistics(df: DataFrame, features: list[str]) -> DataFrame:
                               F.col(f"s{i}").cast("double").alias("std"))
                      for i, c in enumerate(features)])
     return wide.select(F.explode(rows).alias("r")).select("r.*")
-
-
-def standardize(df: DataFrame, stats: DataFrame, features: list[str]) -> DataFrame:
-    """(x - mean) / std per feature, or 0 where std is 0, from ``feature_statistics``."""
-    values = {r["feature"]: (r["mean"], r["std"]) for r in stats.collect()}
-    out = []
-    for c in features:
-        mean, std = values[c]
-        out.append((F.lit(0.0) if not std else (F.col(c) - F.lit(mean)) / F.lit(std)).alias(c))
-    return df.select(*[x for x in df.columns if x not in features], *out)
