@@ -204,7 +204,9 @@ def contact_values(features: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
 
 def mart_contact_priority(features: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The ranked work queue: global priority rank, NTILE decile, values, bands, next action."""
-    scored = contact_values(features, policy)
+    # Only the output columns go through the sorted copy that the rank writes.
+    keep = [c for c in CONTACT_PRIORITY_COLUMNS if c not in ("priority_rank", "priority_decile")]
+    scored = contact_values(features, policy).select(*keep)
     ranked = rank_queue(scored, [F.col("priority_score_baseline").desc_nulls_last(),
                                  F.col("expected_recovery_value_proxy").desc_nulls_last(),
                                  F.col("installment_max_delay_days").desc_nulls_last()],
