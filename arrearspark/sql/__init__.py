@@ -42,6 +42,7 @@ DEPENDS_ON: dict[str, list[str]] = {
     "class_weights": ["mart_model_features"],
     "time_split": ["mart_model_features"],
     "evaluate_baseline_score": ["mart_model_features"],
+    "approx_top_late_accounts": ["fact_collection_event"],
     "vw_data_quality_summary": ["dq_table_row_counts", "dq_duplicate_keys", "dq_null_key_rows",
                                 "dq_orphan_keys"],
 }

@@ -29,6 +29,9 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, pd.Timestamp):
+        # Compare instants: aware values in UTC, naive values are already UTC.
+        return (v.tz_convert("UTC").tz_localize(None) if v.tzinfo is not None else v).value
     if hasattr(v, "item"):
         return _norm(v.item())
     return v
