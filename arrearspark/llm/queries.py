@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from arrearspark.llm.decontamination import find_benchmark_passages
 from arrearspark.llm.language import identify_language, train_language_model
+from arrearspark.llm.neardup import near_duplicates
 from arrearspark.llm.packing import pack_documents
 from arrearspark.llm.quality import score_quality, train_quality_model
 from arrearspark.llm.toxicity import score_toxicity, train_toxicity_model
@@ -61,3 +62,8 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"), "passages")
+
+
+def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents whose sets of word pairs are at least 80 % alike."""
+    return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=2)
