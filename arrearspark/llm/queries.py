@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,10 @@ from arrearspark.llm.language import identify_language, train_language_model
 from arrearspark.llm.neardup import near_duplicates
 from arrearspark.llm.packing import pack_documents
 from arrearspark.llm.quality import score_quality, train_quality_model
+from arrearspark.llm.search import top_k_inner_products
 from arrearspark.llm.toxicity import score_toxicity, train_toxicity_model
+from arrearspark.llm.warc import mark_revisits, register_warc
+from arrearspark.session import checkpoint_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -67,3 +72,34 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group documents whose sets of word pairs are at least 80 % alike."""
     return near_duplicates(_table(spark, data_dir, "documents"), shingle_words=2)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five highest inner products of every fiftieth vector, on a grid of 1/256."""
+    grid = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256).cast("double"))
+    sound = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = _table(spark, data_dir, "embeddings").where(sound).select("vec_id", grid.alias("vector"))
+    found = top_k_inner_products(vectors, F.col("vec_id") % 50 == 0)
+    return found.withColumn("score", F.col("score").cast("long"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared folder and list them from there."""
+    pages = _table(spark, data_dir, "pages").select(
+        "page_id", "url", F.col("html").cast("binary").alias("payload"))
+    name = F.lit("urn:page:")
+    records = mark_revisits(pages).select(
+        F.concat(name, F.coalesce(F.col("page_id").cast("string"), F.lit(""))).alias("record_id"),
+        F.col("url").alias("target_uri"), "payload",
+        F.concat(name, F.col("original_id").cast("string")).alias("refers_to"))
+    folder = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
+    register_warc(spark)
+    records.write.format("warc").mode("append").save(folder)
+
+    def page(column: str) -> Column:
+        return F.substring_index(column, ":", -1).try_cast("long")
+
+    return spark.read.format("warc").option("payload", "false").load(folder).select(
+        page("record_id").alias("page_id"), "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
+        page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"))
