@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrearspark.llm.boilerplate import extract_main_text, train_block_evidence
 from arrearspark.llm.decontamination import find_benchmark_passages
 from arrearspark.llm.language import identify_language, train_language_model
 from arrearspark.llm.neardup import near_duplicates
@@ -103,3 +104,9 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         page("record_id").alias("page_id"), "payload_bytes",
         F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
         page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages, train_block_evidence(pages)).drop("html")
