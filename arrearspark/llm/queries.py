@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from arrearspark.llm import languagemodel
 from arrearspark.llm.boilerplate import extract_main_text, train_block_evidence
 from arrearspark.llm.decontamination import find_benchmark_passages
 from arrearspark.llm.language import identify_language, train_language_model
@@ -110,3 +111,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the main text of every page."""
     pages = _table(spark, data_dir, "pages").select("page_id", "url", "html")
     return extract_main_text(pages, train_block_evidence(pages)).drop("html")
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a language model learned on nine of ten folds."""
+    docs = _table(spark, data_dir, "documents").select(
+        "doc_id", (fold("doc_id", 10) == 0).alias("held_out"), "text")
+    model = languagemodel.train_language_model(docs.where("not held_out"))
+    return languagemodel.score_texts(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score", F.col("lm_score").alias("score"))
