@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from arrearspark.llm.components import connected_components
@@ -122,6 +122,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b").checkpoint())
 
 
+def _across_components(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of ``rows`` (id, component) in different components that may be similar enough.
+
+    With all shingles in one order, the rarest first, the first one that two sets share bounds what
+    they can have in common: itself and what follows it in the shorter rest. Similar sets therefore
+    meet early in that order, at shingles that few sets have.
+    """
+    shingles = sets.join(rows, "id").select(
+        "id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    common = shingles.groupBy("shingle").agg(
+        F.count("*").alias("times"), F.min("component").alias("x"), F.max("component").alias("y"))
+    order = Window.partitionBy("id").orderBy("times", "shingle")
+    early = (shingles.join(common, "shingle").withColumn("rest", F.col("n") - F.row_number().over(order) + 1)
+             .where((F.col("rest") * 100 >= F.col("n") * percent) & (F.col("x") < F.col("y"))))
+    one, other = (early.select("shingle", *(F.col(c).alias(f"{c}_{side}") for c in ("component", "n", "rest")),
+                               F.col("id").alias(side)) for side in "ab")
+    most = F.least("rest_a", "rest_b")
+    return one.join(other, "shingle").where("component_a < component_b").where(
+        most * 100 >= (F.expr("n_a + n_b") - most) * percent)
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     percent: int = PERCENT) -> DataFrame:
     """Group documents (doc_id, text) whose shingle sets are linked by ``percent`` similarity.
@@ -132,8 +153,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     Of an id given twice both rows are returned, each linked by its own text.
 
     Equal sets are grouped by digest, and one of each goes on. In each band bucket all members
-    are compared with the first and the last one, not with each other; pairs within a bucket are
-    compared only where that leaves them in different components. No bucket is capped.
+    are compared with the first and the last one, not with each other. Where that leaves a bucket
+    in several components, its members are compared across them by their rarest shingles. No
+    bucket is capped.
     """
     checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
@@ -163,10 +185,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                          .where("component <> coalesce(other, a)"))
         else:
             mixed = now.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-            now = now.join(mixed.where("x < y"), "band").select("band", "id", "n", "component")
-            one, other = now.toDF("band", "a", "n", "x"), now.toDF("band", "b", "m", "y")
-            pairs = (one.join(other, "band").where(F.col("x") < F.col("y"))
-                     .where(_alike(F.col("n"), F.col("m"), percent)))
+            left = now.join(mixed.where("x < y"), "band").select("id", "component").distinct().checkpoint()
+            pairs = _across_components(left, sets, percent)
         found = _confirmed(pairs.select("a", "b").distinct(), sets, percent)
         links = found if links is None else links.union(found)
         groups = connected_components(links)
