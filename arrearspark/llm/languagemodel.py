@@ -22,7 +22,7 @@ from arrearspark.session import checkpoint_dir, shuffle_partitions
 FILTER_BYTES = 1 << 28
 FREQUENT_TOKENS = 500_000
 PROBES = 6
-BITS_PER_ENTRY = 9
+BITS_PER_ENTRY = 10
 SMOOTHING = 0.1
 PRIOR_WEIGHT = 1000.0
 COUNTED_TOGETHER = 4_000_000
@@ -50,12 +50,12 @@ class NgramFilter:
         levels = np.zeros(len(distinct), dtype=np.int64)
         going = np.arange(len(distinct))
         for level in range(1, len(_VALUES)):
-            first = mix(distinct[going] + _MARKS[level])
+            line, bits = _places(distinct[going], level, size[going])
+            line += start[going]
             for probe in range(PROBES):
-                at = start[going] + ((first + np.uint64(probe) * (first >> np.uint64(32) | np.uint64(1)))
-                                     % size[going]).astype(np.int64)
+                at = line + (bits >> np.uint64(9 * probe) & np.uint64(511)).astype(np.int64)
                 found = self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1 == 1
-                going, first = going[found], first[found]
+                going, line, bits = going[found], line[found], bits[found]
             if not len(going):
                 break
             levels[going] = level
@@ -77,6 +77,13 @@ def _segments(hashes: np.ndarray, count: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(count) >> np.uint64(32)).astype(np.int64)
 
 
+def _places(ngrams: np.ndarray, level: int, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First bit of the 512 that hold an n-gram's level, so one memory access does, and its probes."""
+    own = mix(ngrams + _MARKS[level])
+    line = ((own >> np.uint64(32)) * (size >> np.uint64(9)) >> np.uint64(32)).astype(np.int64) << 9
+    return line, own * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(10)
+
+
 def _ngrams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tokens (words, then one end per text), the token before each, and the texts' bounds."""
     found, bounds = words(data, offsets)
@@ -98,13 +105,12 @@ def _segment_bits(ngrams: np.ndarray, counts: np.ndarray, most_bits: int) -> byt
         least += 1
         keep = levels >= least
         ngrams, levels = ngrams[keep], levels[keep]
-    flags = np.zeros(64 * (1 + int(levels.sum()) * BITS_PER_ENTRY // 64), dtype=bool)
+    flags = np.zeros(512 * (1 + int(levels.sum()) * BITS_PER_ENTRY // 512), dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         ngrams, levels = ngrams[levels >= level], levels[levels >= level]
-        first = mix(ngrams + _MARKS[level])
+        line, bits = _places(ngrams, level, np.uint64(len(flags)))
         for probe in range(PROBES):
-            flags[(first + np.uint64(probe) * (first >> np.uint64(32) | np.uint64(1)))
-                  % np.uint64(len(flags))] = True
+            flags[line + (bits >> np.uint64(9 * probe) & np.uint64(511)).astype(np.int64)] = True
     return np.packbits(flags, bitorder="little").tobytes()
 
 
@@ -181,7 +187,7 @@ def train_language_model(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> L
 
     parts = {row.segment: np.frombuffer(row.bits, np.uint8)
              for row in merged.select("segment", "bits").toLocalIterator()}
-    parts = [parts.get(s, np.zeros(8, np.uint8)) for s in range(segments)]
+    parts = [parts.get(s, np.zeros(64, np.uint8)) for s in range(segments)]
     total, distinct = sum(r.tokens for r in powers), sum(r.distinct for r in powers)
     table = NgramFilter(np.concatenate(parts), np.append(0, np.cumsum([8 * len(p) for p in parts])),
                         total, distinct)
