@@ -37,6 +37,10 @@ def main(argv: list[str] | None = None) -> int:
         print(json.dumps({"checks": checks, "model_path": bundle}, indent=2, default=str))
         gate = next(c for c in checks if c["check_name"] == "gate")
         return 0 if gate["passed"] else 1
+    if args.job == "run_full_refresh":
+        stages = [r.asDict() for r in result.collect()]
+        print(json.dumps(stages, indent=2))
+        return 1 if any(stage["status"] == "failed" for stage in stages) else 0
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:

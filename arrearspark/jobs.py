@@ -27,7 +27,7 @@ from .plans import custom_sql
 from .plans import refresh as plan_refresh
 from .plans.relations import WAREHOUSE_TABLES, WAREHOUSE_VIEWS, RelationGraph
 from .schemas import KNOWN_SOURCES, STAGING_SCHEMAS
-from .session import workspace_for
+from .session import input_fingerprint, workspace_for
 from .sources import csv_io, loader, staging
 from .sources.warehouse import Warehouse
 
@@ -245,22 +245,8 @@ def _train_side(spark: SparkSession, data_dir: str):
     return frame, ml_models.sized_for_training(train)
 
 
-def _saved_candidate(spark: SparkSession, data_dir: str, name: str):
-    """The candidate fitted by the training job on the same split, when it was saved."""
-    path = model_location(spark, data_dir)
-    return ml_models.load_candidate(spark, path, name) if ml_models.bundle_exists(
-        spark, path) else None
-
-
 def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coefficients of the weighted L2 logistic regression fitted on the train side.
-
-    The training job fits the same model on the same seeded split; its saved
-    copy is used when present.
-    """
-    saved = _saved_candidate(spark, data_dir, ml_models.LOGISTIC)
-    if saved is not None:
-        return ml_models.logistic_coefficients(spark, saved, _training(spark, data_dir).features)
+    """Coefficients of the weighted L2 logistic regression fitted on the train side."""
     frame, train = _train_side(spark, data_dir)
     try:
         model = ml_models.logistic_pipeline(frame.features, train.count()).fit(train)
@@ -270,14 +256,7 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature importances of the balanced boosted trees fitted on the train side.
-
-    The training job fits the same model on the same seeded split; its saved
-    copy is used when present.
-    """
-    saved = _saved_candidate(spark, data_dir, ml_models.BOOSTED)
-    if saved is not None:
-        return ml_models.tree_importances(spark, saved, _training(spark, data_dir).features)
+    """Feature importances of the balanced boosted trees fitted on the train side."""
     frame, train = _train_side(spark, data_dir)
     try:
         model = ml_models.boosted_pipeline(frame.features).fit(train)
@@ -406,10 +385,12 @@ def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load, build, train, score, validate and export as one resumable run."""
+    """Load, build, train, score, validate and export as one resumable run.
+
+    Changed source files start a new run."""
     return plan_refresh.run_full_refresh(
         spark, loader.sources_in(data_dir), workspace_for(spark, data_dir, "refresh"),
-        run_id=f"v{__version__}")
+        run_id=f"v{__version__}-{input_fingerprint(spark, data_dir)}")
 
 
 def write_read_relation(spark: SparkSession, data_dir: str) -> DataFrame:

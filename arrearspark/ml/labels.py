@@ -11,10 +11,12 @@ from ..functions.ranking import with_row_index
 def exact_median(df: DataFrame, column: str) -> float | None:
     """Exact median of a column (NULLs skipped), via the distributed rank.
 
-    The values are ranked once; only the one or two middle rows reach the driver.
+    The values are ranked once, with a hash of the row behind them so that a frequent value is
+    spread over tasks; only the one or two middle rows reach the driver.
     """
-    values = df.select(F.col(column).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    ranked = with_row_index(values, [F.col("_v").asc()], "_r", total_col="_n")
+    values = df.select(
+        F.col(column).cast("double").alias("_v"), F.xxhash64(*df.columns).alias("_h")).filter(F.col("_v").isNotNull())
+    ranked = with_row_index(values, [F.col("_v").asc(), F.col("_h").asc()], "_r", total_col="_n")
     n_expr = F.col("_n")
     lo = F.floor((n_expr + 1) / 2)
     hi = F.floor(n_expr / 2) + 1

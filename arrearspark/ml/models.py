@@ -9,12 +9,14 @@ champion is saved as a ``PipelineModel`` beside a JSON metadata file.
 from __future__ import annotations
 
 import json
+import math
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,12 +76,16 @@ def logistic_pipeline(features: list[str], n_train: int) -> Pipeline:
                       relativeError=0.001)
     assembler = VectorAssembler(inputCols=_imputed(features), outputCol="_raw_features",
                                 handleInvalid="keep")
-    scaler = StandardScaler(inputCol="_raw_features", outputCol="features", withMean=True,
+    scaler = StandardScaler(inputCol="_raw_features", outputCol="_scaled", withMean=True,
                             withStd=True)
+    # The scaler divides by the sample deviation; this makes it the population's.
+    factor = math.sqrt(n_train / (n_train - 1)) if n_train > 1 else 1.0
+    population = ElementwiseProduct(scalingVec=Vectors.dense([factor] * len(features)),
+                                    inputCol="_scaled", outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol=WEIGHT,
                             maxIter=2000, regParam=1.0 / max(1, n_train), elasticNetParam=0.0,
                             standardization=False, tol=1e-6, family="binomial")
-    return Pipeline(stages=[imputer, assembler, scaler, lr])
+    return Pipeline(stages=[imputer, assembler, scaler, population, lr])
 
 
 @dataclass(frozen=True)

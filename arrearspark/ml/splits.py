@@ -33,12 +33,19 @@ def class_test_quotas(class_rows: dict[int, int], test_fraction: float = TEST_FR
     return quotas
 
 
-def _row_hash(df: DataFrame, seed: int) -> F.Column:
-    return F.xxhash64(F.lit(seed), *[F.col(c) for c in df.columns])
+def _row_hash(df: DataFrame, seed: int, id_column: str) -> F.Column:
+    """A seeded hash of each row's id, or of the whole row where there is none.
+
+    Features are sums and means whose last digits depend on the order of addition, so a hash of
+    them would move rows from side to side between runs.
+    """
+    columns = [id_column] if id_column in df.columns else df.columns
+    return F.xxhash64(F.lit(seed), *[F.col(c) for c in columns])
 
 
 def stratified_split(df: DataFrame, label: str = "label", seed: int = SEED,
-                     test_fraction: float = TEST_FRACTION) -> DataFrame:
+                     test_fraction: float = TEST_FRACTION,
+                     id_column: str = "sk_id_curr") -> DataFrame:
     """Add ``side``: a seeded uniform choice of test rows in each class.
 
     Class c gets its proportional share of ``ceil(test_fraction * n)`` test
@@ -50,7 +57,7 @@ def stratified_split(df: DataFrame, label: str = "label", seed: int = SEED,
     if n == 0:
         return df.withColumn("side", F.lit(None).cast("string"))
     stratify = len(counts) > 1 and min(counts.values()) >= 2
-    key = _row_hash(df, seed)
+    key = _row_hash(df, seed, id_column)
     keyed = df.withColumn("_split_key", key)
     if stratify:
         quotas = class_test_quotas(counts, test_fraction)

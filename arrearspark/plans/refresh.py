@@ -9,6 +9,7 @@ the run and the later stages are reported as skipped.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from ..sources.loader import Source, load_staging_tables
 from ..sources.warehouse import Warehouse
 from .build import BuiltRelations, build_warehouse, export_dashboard, validate_warehouse
 
+log = logging.getLogger(__name__)
+
 STAGES = ["load", "build", "train", "score", "validate", "export"]
 
 
@@ -118,6 +121,11 @@ class FullRefresh:
                 rows.append((stage, "failed", failure.rows))
                 stopped = True
                 continue
+            except Exception:
+                log.exception("stage %s failed", stage)
+                rows.append((stage, "failed", None))
+                stopped = True
+                continue
             self.mark(stage, figure)
             rows.append((stage, "done", figure))
         return self.spark.createDataFrame(rows, "stage string, status string, rows bigint")

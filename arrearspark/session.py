@@ -73,10 +73,26 @@ def workspace_for(spark: SparkSession, data_dir: str, purpose: str) -> str:
     The same input folder always maps to the same place, so a rerun replaces
     what an earlier run wrote instead of adding beside it.
     """
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
+    key = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{workspace_root(spark)}/{purpose}/{key}"
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """A short key of the files directly under a folder: their names, lengths and times.
+
+    A table stored as a folder of files counts with those files.
+    """
+    jvm = spark.sparkContext._jvm
+    fs = jvm.org.apache.hadoop.fs.Path(data_dir).getFileSystem(
+        spark.sparkContext._jsc.hadoopConfiguration())
+    found = []
+    for entry in fs.listStatus(jvm.org.apache.hadoop.fs.Path(data_dir)):
+        for file in fs.listStatus(entry.getPath()) if entry.isDirectory() else [entry]:
+            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

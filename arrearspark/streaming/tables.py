@@ -20,24 +20,29 @@ class VersionedTable:
     def _version_path(self, batch_id: int) -> str:
         return f"{self.root}/v={batch_id:012d}"
 
-    def latest_version(self) -> str | None:
+    def latest_version(self, below: int | None = None) -> str | None:
+        """The newest finished version, or the newest one of an earlier batch than ``below``."""
+        end = "w" if below is None else f"v={below:012d}"
         done = [v for v in list_subfolders(self.spark, self.root)
-                if v.startswith("v=") and path_exists(self.spark, f"{self.root}/{v}/_SUCCESS")]
+                if v.startswith("v=") and v < end and path_exists(self.spark, f"{self.root}/{v}/_SUCCESS")]
         return f"{self.root}/{done[-1]}" if done else None
 
-    def read(self) -> DataFrame | None:
-        latest = self.latest_version()
+    def read(self, below: int | None = None) -> DataFrame | None:
+        latest = self.latest_version(below)
         return None if latest is None else self.spark.read.parquet(latest)
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self._version_path(batch_id))
 
     def upsert(self, updates: DataFrame, keys: list[str], batch_id: int) -> None:
-        """New version = rows of the latest version whose key is not updated, plus updates.
+        """New version = rows of the version before whose key is not updated, plus updates.
+
+        A batch that runs again after a stop merges into the version below its own, never into
+        what its first run left.
 
         Keys compare NULL-safely, so a NULL key is one key like any other.
         """
-        current = self.read()
+        current = self.read(below=batch_id)
         if current is None:
             merged = updates
         else:

@@ -185,3 +185,13 @@ def test_lookup_dimensions(spark):
     assert [b["risk_band"] for b in bands] == ["low risk", "watchlist", "high risk", "critical risk"]
     assert math.isclose(bands[1]["max_score"], 0.7499)
     assert dimensions.dim_channel(spark).count() == 5
+
+
+@pytest.mark.parametrize("delay,label,rank", [
+    (30, "0_30", 2), (31, "31_60", 3), (60, "31_60", 3), (61, "61_90", 4),
+    (90, "61_90", 4), (91, "90_plus", 5)])
+def test_aging_labels_at_their_limits(spark, delay, label, rank):
+    g = graph_of(spark, application_train=[application(1)],
+                 installments_payments=late_pattern(1, [delay, 0]))
+    r = only(g.mart_delinquency_aging)
+    assert (r["aging_bucket_label"], r["aging_bucket_rank"]) == (label, rank)

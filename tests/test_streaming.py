@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from arrearspark.streaming.tables import VersionedTable
 from arrearspark.operators.quality import KeyProfiles
 from arrearspark.streaming.payments import (
     account_late_updates, daily_windows, ingest_payments, payment_checks,
@@ -80,3 +81,10 @@ def test_quality_monitor_equals_batch_checks(spark, payments, scratch_dir, sampl
     assert_same_rows(streamed.toPandas(), batch.toPandas(), label="quality")
     values = {(r["check_group"], r["key_name"]): r["value"] for r in streamed.collect()}
     assert values[("row_counts", None)] == payments.count()
+
+
+def test_a_batch_run_again_merges_below_its_own_version(spark, scratch_dir):
+    table = VersionedTable(spark, scratch_dir + "/state")
+    for batch, rows in enumerate([[(1, "a"), (2, "b")], [(2, "c")], [(2, "c")]]):
+        table.upsert(spark.createDataFrame(rows, "k long, v string"), ["k"], min(batch, 1))
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "c")]
