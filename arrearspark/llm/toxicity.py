@@ -85,9 +85,16 @@ def fit_toxicity_model(texts: list[str], labels: np.ndarray, steps: int = FIT_ST
     text = np.repeat(np.arange(len(sentences_in)), sentences_in)
     # Learn only words that clearly more toxic documents have than their number suggests.
     toxic = labels.astype(bool)
-    pairs = np.unique(buckets << 32 | text[sentence])
-    among = np.bincount(pairs >> 32, minlength=1 << BUCKET_BITS)
-    among_toxic = np.bincount(pairs[toxic[pairs & 0xFFFFFFFF]] >> 32, minlength=1 << BUCKET_BITS)
+    among, among_toxic = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
+    at = 0
+    for part in parts:  # no text lies in two parts
+        texts_in = len(part.first_sentence) - 1
+        owner = np.repeat(np.repeat(np.arange(at, at + texts_in), np.diff(part.first_sentence)),
+                          np.diff(part.first_word))
+        pairs = np.unique(part.buckets << 32 | owner)
+        among += np.bincount(pairs >> 32, minlength=1 << BUCKET_BITS)
+        among_toxic += np.bincount(pairs[toxic[pairs & 0xFFFFFFFF]] >> 32, minlength=1 << BUCKET_BITS)
+        at += texts_in
     expected = among * toxic.mean()
     spread = np.sqrt(expected * (1 - toxic.mean()) * (1 - among / len(toxic))) + 1e-9
     known = (among >= LEAST_DOCUMENTS) & (among_toxic - expected > LEAST_DEVIATIONS * spread)
