@@ -24,27 +24,8 @@ DEPENDS_ON: dict[str, list[str]] = {
     "mart_monthly_behavior": ["fact_account_monthly_snapshot"],
     "monthly_behavior_newest_months": ["fact_account_monthly_snapshot"],
     "mart_recovery_labels": ["mart_installment_behavior"],
-    "mart_model_features": ["dim_customer", "dim_loan", "mart_installment_behavior",
-                            "mart_bureau_history", "mart_previous_application_summary",
-                            "mart_monthly_behavior", "mart_recovery_labels"],
-    "baseline_propensity": ["mart_model_features"],
-    "segment_accounts": ["mart_model_features"],
-    "mart_delinquency_aging": ["mart_model_features"],
-    "mart_recovery_score": ["mart_model_features"],
-    "mart_contact_priority": ["mart_model_features"],
-    "vw_kpi_summary": ["mart_contact_priority"],
-    "vw_recovery_cohort_summary": ["mart_contact_priority"],
-    "vw_channel_summary": ["mart_contact_priority"],
-    "top_queue": ["mart_contact_priority"],
-    "aging_distribution": ["mart_delinquency_aging"],
     "contact_first_slice": ["mart_installment_behavior", "mart_recovery_labels", "dim_loan"],
-    "median_label": ["mart_recovery_score"],
-    "class_weights": ["mart_model_features"],
-    "time_split": ["mart_model_features"],
-    "evaluate_baseline_score": ["mart_model_features"],
     "approx_top_late_accounts": ["fact_collection_event"],
-    "vw_data_quality_summary": ["dq_table_row_counts", "dq_duplicate_keys", "dq_null_key_rows",
-                                "dq_orphan_keys"],
 }
 
 
