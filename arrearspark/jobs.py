@@ -21,12 +21,12 @@ from .ml import preprocess as ml_preprocess
 from .ml import scoring as ml_scoring
 from .ml import splits as ml_splits
 from .ml import training as ml_training
-from .operators import approximate, reports, rules
+from .operators import approximate, facts, reports, rules
 from .plans import build as plan_build
 from .plans import custom_sql
 from .plans import refresh as plan_refresh
-from .plans.relations import WAREHOUSE_TABLES, WAREHOUSE_VIEWS, RelationGraph
-from .schemas import KNOWN_SOURCES, STAGING_SCHEMAS
+from .plans.relations import RelationGraph
+from .schemas import STAGING_SCHEMAS
 from .session import input_fingerprint, workspace_for
 from .sources import csv_io, loader, staging
 from .sources.warehouse import Warehouse
@@ -343,7 +343,7 @@ def _warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
 
 def load_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the nine raw sources into replaced staging tables; rows loaded per table."""
-    return loader.load_staging_tables(spark, loader.sources_in(data_dir),
+    return loader.load_staging_tables(spark, loader.sources_in(spark, data_dir),
                                       _warehouse(spark, data_dir))
 
 
@@ -359,12 +359,18 @@ def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_build.build_warehouse(spark, _warehouse(spark, data_dir))
 
 
-def _built_and_scored(spark: SparkSession, data_dir: str) -> Warehouse:
-    """The warehouse with a current build, a champion model and the scored table."""
+def _built(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse with a finished build of the present source files."""
     wh = _warehouse(spark, data_dir)
     if wh.current_build() is None:
         load_staging_tables(spark, data_dir)
         plan_build.build_warehouse(spark, wh)
+    return wh
+
+
+def _built_and_scored(spark: SparkSession, data_dir: str) -> Warehouse:
+    """The warehouse with a finished build, a champion model and the scored table."""
+    wh = _built(spark, data_dir)
     features = plan_build.BuiltRelations(spark, wh).get("mart_model_features")
     wh.write_relation(ml_scoring.score_accounts(_bundle(spark, data_dir), features),
                       "mart_scored_accounts")
@@ -372,10 +378,17 @@ def _built_and_scored(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate the finished build: relations, quality checks, outputs, scores and model."""
-    wh = _built_and_scored(spark, data_dir)
-    return plan_build.validate_warehouse(spark, wh, model_location(spark, data_dir),
-                                         require_scored=True)
+    """Gate the finished build: relations, quality checks, outputs, scores and model.
+
+    It only checks; what is missing fails the gate."""
+    return plan_build.validate_warehouse(spark, _warehouse(spark, data_dir),
+                                         model_location(spark, data_dir), require_scored=True)
+
+
+def build_and_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, train and score where that is still to be done, then gate the result."""
+    _built_and_scored(spark, data_dir)
+    return validate_warehouse(spark, data_dir)
 
 
 def export_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -389,7 +402,7 @@ def run_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Changed source files start a new run."""
     return plan_refresh.run_full_refresh(
-        spark, loader.sources_in(data_dir), workspace_for(spark, data_dir, "refresh"),
+        spark, loader.sources_in(spark, data_dir), workspace_for(spark, data_dir, "refresh"),
         run_id=f"v{__version__}-{input_fingerprint(spark, data_dir)}")
 
 
@@ -408,28 +421,29 @@ def csv_roundtrip_applications(spark: SparkSession, data_dir: str) -> DataFrame:
                                 STAGING_SCHEMAS["application_train"])
 
 
-def run_custom_sql_files(spark: SparkSession, data_dir: str,
-                         files: list[str] | None = None) -> DataFrame:
-    """Run SQL files over the staging and warehouse relations; the last statement's result."""
-    g = _graph(spark, data_dir)
-    custom_sql.register_relations({t: g.staging[t] for t in KNOWN_SOURCES})
-    custom_sql.register_relations({r: g.relation(r) for r in WAREHOUSE_TABLES + WAREHOUSE_VIEWS})
-    last, report = custom_sql.run_sql_files(spark, files or custom_sql.example_files())
-    return last if last is not None else report
+def run_custom_sql_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the example SQL scripts over the built relations; the last statement's result."""
+    plan_build.register_views(spark, _built(spark, data_dir))
+    return custom_sql.run_scripts(spark, custom_sql.example_scripts())
 
 
 # Sketch-based summaries
+def _payment_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return facts.payment_lateness(
+        staging.read_parquet_table(spark, data_dir, "installments_payments"))
+
+
 def approx_distinct_accounts_by_bucket(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct accounts per lateness bucket."""
     return approximate.approx_distinct_accounts_by_bucket(
-        _graph(spark, data_dir).fact_collection_event)
+        _payment_lateness(spark, data_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate delay quantiles per lateness bucket."""
-    return approximate.approx_delay_quantiles(_graph(spark, data_dir).fact_collection_event)
+    return approximate.approx_delay_quantiles(_payment_lateness(spark, data_dir))
 
 
 def approx_top_late_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 accounts with the most late payment rows."""
-    return approximate.approx_top_late_accounts(_graph(spark, data_dir).fact_collection_event)
+    return approximate.approx_top_late_accounts(_payment_lateness(spark, data_dir))

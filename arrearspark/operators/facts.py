@@ -33,44 +33,54 @@ def _installment_order(chronological: bool) -> list[Column]:
     return [k.asc_nulls_first() for k in keys]
 
 
-def fact_installment(installments_payments: DataFrame, chronological: bool = False,
-                     max_group_rows: int | None = None) -> DataFrame:
-    """One row per payment row: sequence in its account, lateness, ratio, gap, rolling delays.
-
-    By default an account's rows are sequenced by instalment number, then due
-    day and paid day, across all of its loans. ``chronological=True`` orders
-    by due day first instead. A hot account switches the sequencing to the
-    chunked, skew-safe path; ``max_group_rows`` sets the limit (``0`` forces it).
-    """
-    p = installments_payments.select(*INSTALLMENT_COLUMNS)
+def _payment_measures(installments_payments: DataFrame) -> DataFrame:
+    """Payment rows with their days late, paid ratio and shortfall."""
     late = _paid_day() - F.col("days_instalment")
     gap = F.col("amt_instalment") - F.col("amt_payment")
-    p = p.select(
+    return installments_payments.select(
         *INSTALLMENT_COLUMNS,
         F.when(late > 0, late).otherwise(F.lit(0.0)).cast("double").alias("late_days"),
         ratio("amt_payment", "amt_instalment").alias("payment_ratio"),
         F.when(gap > 0, gap).otherwise(F.lit(0.0)).cast("double").alias("payment_gap"),
     )
+
+
+def fact_installment(installments_payments: DataFrame, chronological: bool = False) -> DataFrame:
+    """One row per payment row: sequence in its account, lateness, ratio, gap, rolling delays.
+
+    By default an account's rows are sequenced by instalment number, then due
+    day and paid day, across all of its loans. ``chronological=True`` orders
+    by due day first instead.
+    """
     seq = sequence_within_group(
-        p, "sk_id_curr", _installment_order(chronological), "late_days",
+        _payment_measures(installments_payments), "sk_id_curr", _installment_order(chronological), "late_days",
         windows=(3, 6, 12), seq_col="installment_seq", reverse_col="reverse_installment_seq",
-        mean_cols=["rolling_3_delay", "rolling_6_delay", "rolling_12_delay"],
-        max_group_rows=max_group_rows)
+        mean_cols=["rolling_3_delay", "rolling_6_delay", "rolling_12_delay"])
     return seq.select(*INSTALLMENT_COLUMNS, "installment_seq", "late_days", "payment_ratio",
                       "payment_gap", "rolling_3_delay", "rolling_6_delay", "rolling_12_delay",
                       "reverse_installment_seq")
 
 
+def _lateness() -> list[Column]:
+    late = F.col("late_days")
+    return [
+        flag(late > 0).alias("collection_event_flag"),
+        first_match([(late == 0, "current"), (late <= 30, "0_30"), (late <= 60, "31_60"),
+                     (late <= 90, "61_90")], "90_plus").alias("collection_age_bucket"),
+    ]
+
+
+def payment_lateness(installments_payments: DataFrame) -> DataFrame:
+    """Account, days late, late flag and bucket per payment row, for summaries that need no order."""
+    return _payment_measures(installments_payments).select("sk_id_curr", "late_days", *_lateness())
+
+
 def fact_collection_event(fact_installment_df: DataFrame) -> DataFrame:
     """Per payment row, a late flag and a lateness bucket; on-time rows stay."""
-    late = F.col("late_days")
     return fact_installment_df.select(
         "sk_id_curr", "sk_id_prev",
         F.col("installment_seq").alias("event_sequence"),
-        "late_days", "payment_ratio", "payment_gap",
-        flag(late > 0).alias("collection_event_flag"),
-        first_match([(late == 0, "current"), (late <= 30, "0_30"), (late <= 60, "31_60"),
-                     (late <= 90, "61_90")], "90_plus").alias("collection_age_bucket"),
+        "late_days", "payment_ratio", "payment_gap", *_lateness(),
     )
 
 

@@ -24,65 +24,23 @@ from ..functions.ranking import index_rows
 from ..session import shuffle_partitions
 
 MIN_CHUNK_ROWS = 50_000
-# A group is hot when it holds more than HOT_FACTOR times an even task's share of
-# the rows (total / shuffle partitions), and at least MIN_HOT_ROWS rows.
-HOT_FACTOR = 2.0
-MIN_HOT_ROWS = 200_000
 
 
 def sequence_within_group(df: DataFrame, group: str, order: Sequence[Column], value: str,
                           windows: Sequence[int] = (3, 6, 12), seq_col: str = "seq",
                           reverse_col: str = "reverse_seq",
                           mean_cols: Sequence[str] | None = None,
-                          chunk_rows: int | None = None,
-                          max_group_rows: int | None = None) -> DataFrame:
+                          chunk_rows: int | None = None) -> DataFrame:
     """Number each group's rows 1..n by ``order`` and add trailing means of ``value``.
 
     ``order`` lists ascending sort columns after the group; NULL groups form
     one group. ``mean_cols[i]`` is the mean of ``value`` over the current row
     and up to ``windows[i] - 1`` rows before it in the same group.
 
-    The largest group and the total are measured first (one map-side combined
-    count). When no group is hot a plain per-group window is balanced enough
-    and runs directly; otherwise, or when ``chunk_rows`` is given, the chunked
-    path spreads every group over tasks of bounded size. A group is hot above
-    ``max_group_rows`` rows when given (0 forces the chunked path), else above
-    ``HOT_FACTOR`` times an even task's share of the rows.
+    Every group is spread over chunks of ``chunk_rows`` rows, by default a quarter of an even
+    task's share, so no task holds more than a chunk however large a group is.
     """
     mean_cols = list(mean_cols or [f"rolling_{w}" for w in windows])
-    if chunk_rows is None:
-        sizes = df.groupBy(group).count().agg(F.max("count").alias("largest"),
-                                              F.sum("count").alias("total")).first()
-        largest, total = sizes["largest"] or 0, sizes["total"] or 0
-        limit = max_group_rows if max_group_rows is not None else max(
-            MIN_HOT_ROWS, HOT_FACTOR * total / shuffle_partitions(df.sparkSession))
-        if largest <= limit:
-            return _plain_sequence(df, group, order, value, windows, seq_col, reverse_col,
-                                   mean_cols)
-    return _chunked_sequence(df, group, order, value, windows, seq_col, reverse_col,
-                             mean_cols, chunk_rows)
-
-
-def _plain_sequence(df: DataFrame, group: str, order: Sequence[Column], value: str,
-                    windows: Sequence[int], seq_col: str, reverse_col: str,
-                    mean_cols: list[str]) -> DataFrame:
-    """One window per group: used when every group fits in one task."""
-    w = Window.partitionBy(group).orderBy(*order)
-    seq = F.row_number().over(w)
-    n = F.count(F.lit(1)).over(Window.partitionBy(group))
-    return df.select(
-        "*",
-        seq.cast("int").alias(seq_col),
-        (n - seq + 1).cast("int").alias(reverse_col),
-        *[F.avg(value).over(w.rowsBetween(-(k - 1), 0)).alias(name)
-          for k, name in zip(windows, mean_cols)],
-    )
-
-
-def _chunked_sequence(df: DataFrame, group: str, order: Sequence[Column], value: str,
-                      windows: Sequence[int], seq_col: str, reverse_col: str,
-                      mean_cols: list[str], chunk_rows: int | None) -> DataFrame:
-    """Windows per (chunk, group) over an exact global index; see the module notes."""
     spark = df.sparkSession
     full_order = [F.col(group).asc_nulls_first(), *order]
     ranked = index_rows(df, full_order, "_seq_g")

@@ -9,6 +9,7 @@ last table is written.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from ..operators.rules import DEFAULT_POLICY, Policy
 from ..schemas import QUALITY_TABLES
-from ..sources.csv_io import SINGLE_FILE_MAX_ROWS, write_csv
+from ..sources.csv_io import write_csv
 from ..session import path_exists
 from ..sources.warehouse import Warehouse
+from .custom_sql import run_sql_files
 from .relations import WAREHOUSE_TABLES, WAREHOUSE_VIEWS, RelationGraph
 
 
@@ -52,12 +54,12 @@ CONCURRENT_WRITES = 4
 
 
 def build_warehouse(spark: SparkSession, warehouse: Warehouse,
-                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                    policy: Policy = DEFAULT_POLICY, sql_files: Sequence[str] = ()) -> DataFrame:
     """Rebuild the 19 tables and 8 views from staging; one row per relation with its count.
 
     Levels run in dependency order; the tables of one level are independent
     and are written concurrently. Every table is read back from its files
-    before the next level is planned.
+    before the next level is planned. ``sql_files`` run last, over the new build.
     """
     graph = RelationGraph(spark, StagingFromWarehouse(warehouse), policy)
     build_id = warehouse.new_build_id()
@@ -83,6 +85,7 @@ def build_warehouse(spark: SparkSession, warehouse: Warehouse,
     entries += [{"relation_name": v, "kind": "view", "row_count": n} for v, n in views]
     warehouse.publish(build_id, entries)
     register_views(spark, warehouse)
+    run_sql_files(spark, sql_files)
     return spark.createDataFrame([(e["relation_name"], e["kind"], e["row_count"]) for e in entries],
                                  "relation_name string, kind string, row_count bigint")
 
@@ -196,6 +199,8 @@ EXPORT_RELATIONS = [
     "dim_risk_band", "dim_channel",
 ]
 
+# Exports with one row per account.
+ACCOUNT_EXPORTS = {"mart_scored_accounts", "mart_contact_priority", "mart_delinquency_aging"}
 
 # Row order of each exported file: ranks first, else the relation's key.
 EXPORT_ORDER = {
@@ -216,9 +221,8 @@ def export_dashboard(spark: SparkSession, warehouse: Warehouse, out_dir: str,
                      relations: list[str] | None = None) -> DataFrame:
     """One header CSV (UTF-8 with byte-order mark) per existing relation; missing ones skipped.
 
-    Relations up to ``SINGLE_FILE_MAX_ROWS`` rows are written as one file;
-    larger ones as several part files with the same header, so no single
-    task has to write an account-sized table.
+    Summaries and lookup tables are one file each. Relations with a row per account are a
+    folder of part files, each with the header, in the order of their names.
     """
     built = BuiltRelations(spark, warehouse)
     report = []
@@ -230,6 +234,6 @@ def export_dashboard(spark: SparkSession, warehouse: Warehouse, out_dir: str,
             df = df.orderBy(*EXPORT_ORDER[name])
         rows = df.count()
         write_csv(df, f"{out_dir.rstrip('/')}/{name}", byte_order_mark=True,
-                  single_file=rows <= SINGLE_FILE_MAX_ROWS)
+                  single_file=name not in ACCOUNT_EXPORTS)
         report.append((name, rows))
     return spark.createDataFrame(report, "relation_name string, row_count bigint")

@@ -8,7 +8,6 @@ root for checkpoints, and the warehouse root defaults to a folder beside it.
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import SparkSession
 
@@ -38,7 +37,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint folder, set from the configuration if needed.
 
     ``spark.checkpoint.dir`` is read first. When it is unset, a folder under
-    the SQL warehouse location is used, which on a cluster is shared storage.
+    the SQL warehouse location is used. On a cluster that must not be a local
+    path, because each executor would write to its own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -48,6 +48,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None)
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if not sc.master.startswith("local") and (":" not in warehouse or warehouse.startswith("file:")):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -68,14 +70,12 @@ def workspace_root(spark: SparkSession) -> str:
 
 
 def workspace_for(spark: SparkSession, data_dir: str, purpose: str) -> str:
-    """A stable folder for one purpose over one input folder.
+    """A stable folder for one purpose over the present files of one input folder.
 
-    The same input folder always maps to the same place, so a rerun replaces
-    what an earlier run wrote instead of adding beside it.
+    A rerun over the same files replaces what an earlier run wrote; changed files get a new
+    folder, so that no build or model of older ones is taken for theirs.
     """
-    place = data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)
-    key = hashlib.sha1(place.encode()).hexdigest()[:12]
-    return f"{workspace_root(spark)}/{purpose}/{key}"
+    return f"{workspace_root(spark)}/{purpose}/{input_fingerprint(spark, data_dir)}"
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
@@ -113,3 +113,11 @@ def list_subfolders(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hadoop_path):
         return []
     return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders directly under ``path``, which must exist."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path))

@@ -59,17 +59,28 @@ def read_parquet_table(spark: SparkSession, data_dir: str, name: str) -> DataFra
     return conform(df, schema) if schema is not None else df
 
 
+def _parsed(field: T.StructField) -> Column:
+    """A text column as its declared type; text that does not fit raises an error."""
+    text = F.col(field.name)
+    value = text.try_cast(field.dataType)
+    if isinstance(field.dataType, T.IntegralType):
+        number = text.try_cast("decimal(38,9)")
+        value = F.coalesce(value, F.when(number == F.floor(number), number.try_cast(field.dataType)))
+    problem = F.concat(F.lit(f"{field.name} cannot hold the value "), text)
+    return F.when(text.isNotNull() & value.isNull(), F.raise_error(problem)).otherwise(value)
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None,
                    null_tokens: tuple[str, ...] | list[str] = tuple(CSV_NULL_TOKENS),
-                   multiline: bool = True) -> DataFrame:
+                   multiline: bool = False) -> DataFrame:
     """Read a header CSV with the declared schema; text keeps case and spaces.
 
     Every column is read as text first, the raw-null tokens (if any) are
-    mapped to NULL, and the declared types are applied with ``try_cast`` so
-    an odd value becomes NULL instead of failing the load. An unquoted empty
-    field is NULL and a quoted empty field is the empty string. Quoted line
-    breaks need ``multiline``, which parses each file in one task; sources
-    known to have none can turn it off so large files split across tasks.
+    mapped to NULL, and the declared types are applied. Whole numbers may be
+    written like ``12.0``; a value that its type cannot hold fails the read.
+    An unquoted empty field is NULL and a quoted empty field is the empty
+    string. Large files split across tasks, unless ``multiline`` allows
+    quoted line breaks, which parses each file in one task.
     """
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("multiLine", multiline)
@@ -91,7 +102,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None,
         return cleaned
     present = set(cleaned.columns)
     declared = [
-        (F.col(f.name).try_cast(f.dataType) if f.name in present
+        (_parsed(f) if f.name in present
          else F.lit(None).cast(f.dataType)).alias(f.name) for f in schema.fields]
     names = {f.name for f in schema.fields}
     return cleaned.select(*declared, *[F.col(c) for c in cleaned.columns if c not in names])

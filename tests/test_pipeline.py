@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from arrearspark.plans.build import (
     BuiltRelations, build_warehouse, export_dashboard, validate_warehouse)
-from arrearspark.plans.custom_sql import run_sql_files, statements
+from arrearspark.plans.custom_sql import run_sql_files
 from arrearspark.plans.refresh import run_full_refresh
 from arrearspark.schemas import STAGING_SCHEMAS
 from arrearspark.sources.csv_io import csv_roundtrip
-from arrearspark.sources.loader import discover_sources, load_staging_tables, sources_in
+from arrearspark.sources.loader import (
+    discover_sources, load_staging_tables, read_source, sources_in)
 from arrearspark.sources.warehouse import Warehouse
 from builders import application, late_pattern, table
 
@@ -163,15 +164,13 @@ def test_custom_sql_files_run_in_order(spark, scratch_dir):
     write_text(f"{scratch_dir}/a.sql", "-- first\nCREATE OR REPLACE TEMP VIEW evens AS\n"
                "SELECT id FROM numbers WHERE id % 2 = 0;\n")
     write_text(f"{scratch_dir}/b.sql", "SELECT count(*) AS n FROM evens;\n")
-    last, report = run_sql_files(spark, [f"{scratch_dir}/a.sql", f"{scratch_dir}/b.sql"])
+    last = run_sql_files(spark, [f"{scratch_dir}/a.sql", f"{scratch_dir}/b.sql"])
     assert last.first()["n"] == 3
-    assert report.count() == 2
-    assert statements("SELECT 1;\nSELECT 2;\n-- done\n") == ["SELECT 1", "SELECT 2"]
 
 
 def test_full_refresh_resumes_after_a_stop(spark, scratch_dir, sample_small):
     root = f"{scratch_dir}/refresh"
-    sources = sources_in(sample_small)
+    sources = sources_in(spark, sample_small)
     first = {r["stage"]: (r["status"], r["rows"])
              for r in run_full_refresh(spark, sources, root, "r1", with_boosted=False).collect()}
     assert first["load"][0] == "done" and first["build"][0] == "done"
@@ -180,3 +179,39 @@ def test_full_refresh_resumes_after_a_stop(spark, scratch_dir, sample_small):
     again = {r["stage"]: (r["status"], r["rows"])
              for r in run_full_refresh(spark, sources, root, "r1", with_boosted=False).collect()}
     assert again == first
+
+
+def test_csv_numbers_are_read_or_refused(spark, scratch_dir):
+    os.makedirs(f"{scratch_dir}/raw")
+    path = f"{scratch_dir}/raw/POS_CASH_balance.csv"
+    write_text(path, "SK_ID_PREV,SK_ID_CURR\n12.0,7\n")
+    source = discover_sources(spark, f"{scratch_dir}/raw")[0]
+    assert read_source(spark, source).first()["sk_id_prev"] == 12
+    for unreadable in ("12.5", "twelve"):
+        write_text(path, f"SK_ID_PREV,SK_ID_CURR\n{unreadable},7\n")
+        with pytest.raises(Exception, match="sk_id_prev cannot hold"):
+            read_source(spark, source).collect()
+
+
+def test_sources_must_be_clear(spark, scratch_dir):
+    with pytest.raises(Exception, match="does not exist"):
+        discover_sources(spark, f"{scratch_dir}/absent")
+    os.makedirs(f"{scratch_dir}/raw")
+    for name in ("bureau.csv", "BUREAU.csv"):
+        write_text(f"{scratch_dir}/raw/{name}", "SK_ID_CURR\n1\n")
+    with pytest.raises(ValueError, match="several sources for: bureau"):
+        discover_sources(spark, f"{scratch_dir}/raw")
+
+
+def test_gate_fails_without_a_build(spark, scratch_dir):
+    checks = validate_warehouse(spark, Warehouse(spark, f"{scratch_dir}/wh"), None).collect()
+    assert not any(c["passed"] for c in checks)
+
+
+def test_build_runs_caller_sql_over_its_tables(spark, scratch_dir):
+    wh = Warehouse(spark, f"{scratch_dir}/wh")
+    load_rows(spark, wh, clean_staging_rows())
+    write_text(f"{scratch_dir}/own.sql", "CREATE OR REPLACE TEMP VIEW own_queue AS\n"
+               "SELECT count(*) AS n FROM mart_contact_priority; -- the whole queue;\n")
+    build_warehouse(spark, wh, sql_files=[f"{scratch_dir}/own.sql"])
+    assert spark.table("own_queue").first()["n"] == 3
