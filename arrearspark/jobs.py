@@ -21,7 +21,7 @@ from .ml import preprocess as ml_preprocess
 from .ml import scoring as ml_scoring
 from .ml import splits as ml_splits
 from .ml import training as ml_training
-from .operators import approximate, facts, reports, rules
+from .operators import approximate, facts, quality, reports, rules
 from .plans import build as plan_build
 from .plans import custom_sql
 from .plans import refresh as plan_refresh
@@ -161,7 +161,7 @@ def vw_channel_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_queue(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     """The first k accounts of the baseline queue."""
-    return reports.top_queue(_graph(spark, data_dir).mart_contact_priority, k)
+    return rules.top_queue(_graph(spark, data_dir).mart_model_features, k)
 
 
 def aging_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +179,7 @@ def contact_first_slice(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 # Quality checks
 def dq_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count per staging table."""
-    return _graph(spark, data_dir).dq_table_row_counts
+    return quality.dq_table_row_counts(_graph(spark, data_dir).staging)
 
 
 def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,7 +189,7 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_null_key_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL key rows per check."""
-    return _graph(spark, data_dir).dq_null_key_rows
+    return quality.dq_null_key_rows(_graph(spark, data_dir).staging)
 
 
 def dq_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -312,21 +312,32 @@ def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_accounts_table(spark, data_dir).select(*ml_scoring.SCORED_COLUMNS)
 
 
+def _last_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scored-accounts table of the present source files; scored first if there is none.
+
+    After a new training, ``score_accounts`` renews it.
+    """
+    wh = _warehouse(spark, data_dir)
+    if wh.has_relation("mart_scored_accounts"):
+        return wh.read_relation("mart_scored_accounts")
+    return scored_accounts_table(spark, data_dir)
+
+
 def top_decile_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """First decile of the model-based queue."""
-    scored = scored_accounts_table(spark, data_dir).select(*ml_scoring.SCORED_COLUMNS)
-    return reports.top_decile_queue(scored)
+    return reports.top_decile_queue(
+        _last_scores(spark, data_dir).select(*ml_scoring.SCORED_COLUMNS))
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Histogram of model scores with positive counts per bin."""
-    return reports.score_distribution(scored_accounts_table(spark, data_dir))
+    return reports.score_distribution(_last_scores(spark, data_dir))
 
 
 def compare_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based against model-based queue per risk band."""
     return reports.compare_scores(_graph(spark, data_dir).mart_contact_priority,
-                                  scored_accounts_table(spark, data_dir))
+                                  _last_scores(spark, data_dir))
 
 
 def model_reload_rescore(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,6 +90,13 @@ class KeyProfiles:
         return self.counts_by(table, column).filter(F.col(column).isNotNull()).select(column)
 
 
+def _keyed_rows(staging: Mapping[str, DataFrame], profiles: KeyProfiles | None, table: str) -> DataFrame:
+    """Keys with their numbers of rows: the shared profile, or the rows themselves in one scan."""
+    if profiles:
+        return profiles.profile(table)
+    return staging[table].select(*EXPECTED_KEYS[table], F.lit(1).alias("_rows"))
+
+
 def _labelled(df: DataFrame, table: str, key: str | None) -> DataFrame:
     return df.select(F.lit(table).alias("table_name"),
                      *([F.lit(key).alias("key_name")] if key is not None else []), "*")
@@ -105,9 +112,8 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def dq_table_row_counts(staging: Mapping[str, DataFrame],
                         profiles: KeyProfiles | None = None) -> DataFrame:
     """Row count of each staging table, repeated rows and NULL keys included."""
-    profiles = profiles or KeyProfiles(staging)
     return _union([
-        _labelled(profiles.profile(t).agg(
+        _labelled(_keyed_rows(staging, profiles, t).agg(
             F.coalesce(F.sum("_rows"), F.lit(0)).cast("long").alias("row_count")), t, None)
         for t in QUALITY_TABLES])
 
@@ -126,9 +132,8 @@ def dq_duplicate_keys(staging: Mapping[str, DataFrame],
 def dq_null_key_rows(staging: Mapping[str, DataFrame],
                      profiles: KeyProfiles | None = None) -> DataFrame:
     """Per check, rows whose key column is NULL; NULL for an empty table."""
-    profiles = profiles or KeyProfiles(staging)
     return _union([
-        _labelled(profiles.profile(t).agg(
+        _labelled(_keyed_rows(staging, profiles, t).agg(
             F.sum(F.when(F.col(c).isNull(), F.col("_rows")).otherwise(F.lit(0)))
              .cast("long").alias("null_rows")), t, c.upper())
         for t, c in NULL_KEY_CHECKS])

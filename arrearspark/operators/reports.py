@@ -53,15 +53,6 @@ def vw_channel_summary(contact_priority: DataFrame) -> DataFrame:
     )
 
 
-def top_queue(contact_priority: DataFrame, k: int = 20) -> DataFrame:
-    """The first ``k`` accounts of the ranked queue, in rank order.
-
-    The queue already carries its global rank, so this is a filter that
-    Parquet statistics can prune when the queue is stored in rank order.
-    """
-    return contact_priority.filter(F.col("priority_rank") <= k).orderBy("priority_rank")
-
-
 def top_decile_queue(scored_accounts: DataFrame) -> DataFrame:
     """All accounts in the first decile of the model-based queue."""
     return scored_accounts.filter(F.col("priority_decile") == 1).orderBy("priority_rank")
@@ -146,6 +137,6 @@ def compare_scores(contact_priority: DataFrame, scored_accounts: DataFrame) -> D
 
 
 __all__ = [
-    "vw_kpi_summary", "vw_recovery_cohort_summary", "vw_channel_summary", "top_queue",
-    "top_decile_queue", "aging_distribution", "score_distribution", "compare_scores",
+    "vw_kpi_summary", "vw_recovery_cohort_summary", "vw_channel_summary", "top_decile_queue",
+    "aging_distribution", "score_distribution", "compare_scores",
 ]

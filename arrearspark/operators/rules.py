@@ -202,20 +202,43 @@ def contact_values(features: DataFrame, policy: Policy = DEFAULT_POLICY) -> Data
     )
 
 
+def _unranked_queue(features: DataFrame, policy: Policy) -> DataFrame:
+    """The queue's columns but its rank and decile, so that no others are sorted with them."""
+    keep = [c for c in CONTACT_PRIORITY_COLUMNS if c not in ("priority_rank", "priority_decile")]
+    return contact_values(features, policy).select(*keep)
+
+
+def _queue_order() -> list[Column]:
+    return [F.col("priority_score_baseline").desc_nulls_last(),
+            F.col("expected_recovery_value_proxy").desc_nulls_last(),
+            F.col("installment_max_delay_days").desc_nulls_last()]
+
+
 def mart_contact_priority(features: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The ranked work queue: global priority rank, NTILE decile, values, bands, next action."""
-    # Only the output columns go through the sorted copy that the rank writes.
-    keep = [c for c in CONTACT_PRIORITY_COLUMNS if c not in ("priority_rank", "priority_decile")]
-    scored = contact_values(features, policy).select(*keep)
-    ranked = rank_queue(scored, [F.col("priority_score_baseline").desc_nulls_last(),
-                                 F.col("expected_recovery_value_proxy").desc_nulls_last(),
-                                 F.col("installment_max_delay_days").desc_nulls_last()],
+    ranked = rank_queue(_unranked_queue(features, policy), _queue_order(),
                         tie_breakers=QUEUE_TIE_BREAKERS)
     ranked = ranked.withColumn("priority_decile",
                                ntile_decile(F.col("priority_rank"), F.col("_queue_rows")))
     return ranked.select(*CONTACT_PRIORITY_COLUMNS)
 
 
+def top_queue(features: DataFrame, k: int = 20, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """The first ``k`` rows of the ranked work queue, in rank order.
+
+    Each task keeps its own first k rows, so the queue is neither sorted nor stored; the decile
+    takes a count of the featured accounts.
+    """
+    order = [*_queue_order(), F.col("sk_id_curr").asc_nulls_first(),
+             *(F.col(c).asc_nulls_first() for c in QUEUE_TIE_BREAKERS)]
+    head = _unranked_queue(features, policy).orderBy(*order).limit(k)
+    # At most k rows: numbering them in one task is bounded by k.
+    ranked = head.withColumn("priority_rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
+    return ranked.withColumn(
+        "priority_decile", ntile_decile(F.col("priority_rank"), F.lit(features.count()))
+    ).select(*CONTACT_PRIORITY_COLUMNS).orderBy("priority_rank")
+
+
 def contact_first_slice(installment_behavior: DataFrame, recovery_labels: DataFrame,
                         loan: DataFrame, k: int = 20, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The ``k`` highest-priority late accounts from payments and applications alone.

@@ -26,16 +26,20 @@ from .custom_sql import run_sql_files
 from .relations import WAREHOUSE_TABLES, WAREHOUSE_VIEWS, RelationGraph
 
 
-class StagingFromWarehouse:
-    """Staging tables of a warehouse, read lazily by name."""
+class StagingVersions:
+    """Fixed versions of staging tables, read lazily by name."""
 
-    def __init__(self, warehouse: Warehouse):
-        self.warehouse = warehouse
+    def __init__(self, spark: SparkSession, paths: dict[str, str]):
+        self.spark = spark
+        self.paths = paths
         self._cache: dict[str, DataFrame] = {}
 
+    def __contains__(self, name: str) -> bool:
+        return name in self.paths
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = self.warehouse.staging(name)
+            self._cache[name] = self.spark.read.parquet(self.paths[name])
         return self._cache[name]
 
 
@@ -61,8 +65,9 @@ def build_warehouse(spark: SparkSession, warehouse: Warehouse,
     and are written concurrently. Every table is read back from its files
     before the next level is planned. ``sql_files`` run last, over the new build.
     """
-    graph = RelationGraph(spark, StagingFromWarehouse(warehouse), policy)
-    build_id = warehouse.new_build_id()
+    staging = warehouse.staging_paths()
+    graph = RelationGraph(spark, StagingVersions(spark, staging), policy)
+    build_id = warehouse.new_version_id()
     counts: dict[str, int] = {}
 
     def write(name: str) -> tuple[str, DataFrame]:
@@ -83,7 +88,7 @@ def build_warehouse(spark: SparkSession, warehouse: Warehouse,
     entries = [{"relation_name": t, "kind": "table", "row_count": counts[t]}
                for t in WAREHOUSE_TABLES]
     entries += [{"relation_name": v, "kind": "view", "row_count": n} for v, n in views]
-    warehouse.publish(build_id, entries)
+    warehouse.publish(build_id, entries, staging)
     register_views(spark, warehouse)
     run_sql_files(spark, sql_files)
     return spark.createDataFrame([(e["relation_name"], e["kind"], e["row_count"]) for e in entries],
@@ -101,8 +106,9 @@ class BuiltRelations:
             r["relation_name"] for r in self.build["relations"] if r["kind"] == "table"}
         self.views = set() if self.build is None else {
             r["relation_name"] for r in self.build["relations"] if r["kind"] == "view"}
-        staging = StagingFromWarehouse(warehouse)
-        self.graph = RelationGraph(spark, staging)
+        self.staging = StagingVersions(
+            spark, self.build["staging"] if self.build else warehouse.staging_paths())
+        self.graph = RelationGraph(spark, self.staging)
         for t in self.tables:
             self.graph.__dict__[t] = spark.read.parquet(
                 warehouse.build_path(self.build["build_id"], t))
@@ -112,34 +118,25 @@ class BuiltRelations:
             return True
         if name == "mart_scored_accounts":
             return self.warehouse.has_relation(name)
-        if name in QUALITY_TABLES:
-            return self.warehouse.has_staging(name)
-        return False
+        return name in QUALITY_TABLES and name in self.staging
 
     def get(self, name: str) -> DataFrame:
         if name == "mart_scored_accounts":
             return self.warehouse.read_relation(name)
-        if name in QUALITY_TABLES and name not in self.tables:
-            return self.warehouse.staging(name)
         if not self.exists(name):
             raise LookupError(f"relation {name} does not exist")
+        if name in QUALITY_TABLES:
+            return self.staging[name]
         return self.graph.relation(name)
 
 
 def register_views(spark: SparkSession, warehouse: Warehouse) -> list[str]:
-    """Register the current build's tables, views and staging tables as temp views."""
+    """Register the current build's tables, views, staging and scored accounts as temp views."""
     built = BuiltRelations(spark, warehouse)
-    names = sorted(built.tables | built.views)
+    names = [*sorted(built.tables | built.views),
+             *(n for n in (*QUALITY_TABLES, "mart_scored_accounts") if built.exists(n))]
     for name in names:
         built.get(name).createOrReplaceTempView(name)
-    for table in QUALITY_TABLES:
-        if warehouse.has_staging(table):
-            warehouse.staging(table).createOrReplaceTempView(table)
-            names.append(table)
-    if warehouse.has_relation("mart_scored_accounts"):
-        warehouse.read_relation("mart_scored_accounts").createOrReplaceTempView(
-            "mart_scored_accounts")
-        names.append("mart_scored_accounts")
     return names
 
 

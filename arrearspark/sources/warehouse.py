@@ -2,15 +2,16 @@
 
 Layout under one root folder (local path or any Hadoop-compatible URI):
 
-``staging/{table}``            staging tables, replaced on every load
+``staging/{table}/{version}``  staging tables, a new version on every load
 ``builds/{build_id}/{name}``   the tables of one warehouse build
 ``builds/{build_id}/_manifest`` written last; a build without it is unfinished
-``relations/{name}``           named relations written on request
+``relations/{name}/{version}`` named relations written on request
 
 A build becomes visible only when its manifest exists, and readers always
-take the newest finished build, so they never see a mix of old and new
-tables. Everything is read and written through Spark, so the same code runs
-against shared cluster storage.
+take the newest finished build with the staging versions it was built from,
+so they never see a mix of old and new tables. Nothing is removed: older
+versions and builds can be deleted once no job reads them. Everything is read
+and written through Spark, so the same code runs against shared cluster storage.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import path_exists
+from ..session import list_subfolders, path_exists
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -37,37 +38,45 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    # Staging
-    def staging_path(self, table: str) -> str:
-        return f"{self.root}/staging/{table}"
+    def _newest(self, folder: str) -> str | None:
+        """Path of the newest finished version in a folder, or None."""
+        versions = (f"{folder}/{v}" for v in reversed(list_subfolders(self.spark, folder)))
+        return next((v for v in versions if _exists(self.spark, v)), None)
 
+    # Staging
     def write_staging(self, df: DataFrame, table: str) -> None:
-        df.write.mode("overwrite").parquet(self.staging_path(table))
+        """Replace a staging table: readers take the new version once it is whole."""
+        df.write.parquet(f"{self.root}/staging/{table}/{self.new_version_id()}")
 
-    def staging(self, table: str) -> DataFrame:
-        return self.spark.read.parquet(self.staging_path(table))
+    def staging_paths(self) -> dict[str, str]:
+        """Path of the newest finished version of each staging table."""
+        folder = f"{self.root}/staging"
+        newest = {t: self._newest(f"{folder}/{t}") for t in list_subfolders(self.spark, folder)}
+        return {table: path for table, path in newest.items() if path}
 
-    def has_staging(self, table: str) -> bool:
-        return _exists(self.spark, self.staging_path(table))
+    def staging(self, table: str) -> DataFrame:
+        path = self._newest(f"{self.root}/staging/{table}")
+        if path is None:
+            raise LookupError(f"staging table {table} does not exist")
+        return self.spark.read.parquet(path)
 
     # Named relations
-    def relation_path(self, name: str) -> str:
-        return f"{self.root}/relations/{name}"
-
     def write_relation(self, df: DataFrame, name: str) -> None:
-        """Replace the relation ``name`` with ``df``."""
-        df.write.mode("overwrite").parquet(self.relation_path(name))
+        """Replace the relation ``name`` with ``df``, which may read the relation itself."""
+        df.write.parquet(f"{self.root}/relations/{name}/{self.new_version_id()}")
 
     def has_relation(self, name: str) -> bool:
-        return _exists(self.spark, self.relation_path(name))
+        return self._newest(f"{self.root}/relations/{name}") is not None
 
     def read_relation(self, name: str) -> DataFrame:
-        if not self.has_relation(name):
+        path = self._newest(f"{self.root}/relations/{name}")
+        if path is None:
             raise LookupError(f"relation {name} does not exist")
-        return self.spark.read.parquet(self.relation_path(name))
+        return self.spark.read.parquet(path)
 
     # Builds
-    def new_build_id(self) -> str:
+    def new_version_id(self) -> str:
+        """A name that sorts after those of earlier versions and builds."""
         stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
         return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
@@ -75,9 +84,12 @@ class Warehouse:
         base = f"{self.root}/builds/{build_id}"
         return base if name is None else f"{base}/{name}"
 
-    def publish(self, build_id: str, entries: list[dict]) -> None:
-        """Write the manifest last: from now on this build is the current one."""
-        manifest = {"build_id": build_id, "relations": entries}
+    def publish(self, build_id: str, entries: list[dict], staging: dict[str, str]) -> None:
+        """Write the manifest last: from now on this build is the current one.
+
+        It names the staging versions that were built from, so later loads leave the build as it is.
+        """
+        manifest = {"build_id": build_id, "relations": entries, "staging": staging}
         self.spark.createDataFrame([(json.dumps(manifest),)], "value string").coalesce(1) \
             .write.mode("overwrite").text(self.build_path(build_id, "_manifest"))
 

@@ -50,6 +50,15 @@ def test_one_account_end_to_end(spark):
     assert (queue["priority_rank"], queue["priority_decile"]) == (1, 1)
 
 
+def test_head_of_the_queue_equals_its_first_ranks(spark):
+    pays = [p for a in range(1, 14) for p in late_pattern(a, [0, a % 5 * 20, 3])]
+    g = graph_of(spark, application_train=[application(a) for a in (*range(1, 14), 3)],
+                 installments_payments=pays)
+    for k in (5, 50):
+        first = g.mart_contact_priority.where(F.col("priority_rank") <= k).orderBy("priority_rank")
+        assert rules.top_queue(g.mart_model_features, k).collect() == first.collect()
+
+
 def test_month_direction_reads_the_oldest_months(spark):
     months = [{"sk_id_bureau": 10, "months_balance": m, "status": "1" if m == 0 else "0"}
               for m in (0, -1, -2, -3)]

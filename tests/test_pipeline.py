@@ -136,6 +136,9 @@ def test_gate_passes_on_clean_data_and_fails_on_dirty(spark, scratch_dir):
     assert gate["gate"] == (1, False)
     rows["installments_payments"].append(dict(rows["installments_payments"][0]))
     load_rows(spark, wh, rows)
+    # Until the next build is published, readers see the quality of the rows it was built from.
+    quality = BuiltRelations(spark, wh).get("vw_data_quality_summary")
+    assert quality.filter(F.col("status") == "fail").count() == 0
     build_warehouse(spark, wh)
     gate = {r["check_name"]: (r["observed"], r["passed"])
             for r in validate_warehouse(spark, wh, None, require_scored=False).collect()}
