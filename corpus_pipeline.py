@@ -31,7 +31,10 @@ def documents_in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that of the smallest id, of each group of near-duplicates."""
+    """Keep one document, that of the smallest id, of each group of near-duplicates.
+
+    Ids are taken to be unique: rows that share one stay or go together.
+    """
     return docs.join(near_duplicates(docs).where("not kept"), "doc_id", "left_anti").select(docs.columns)
 
 
