@@ -117,10 +117,22 @@ def test_benchmark_words_match_brute_force(spark, documents):
     found = {r.doc_id: r for r in find_benchmark_passages(documents(texts), benchmark, 10).collect()}
     for i, text in enumerate(texts):
         assert (found[i].n_words, found[i].n_hit, found[i]["items"]) == expected(text), i
+    for most_bytes in (1, 60):  # an automaton for each item, and for some together
+        parts = find_benchmark_passages(documents(texts), benchmark, 10, most_bytes).collect()
+        assert sorted(parts) == sorted(found.values())
     clean = find_benchmark_passages(documents(texts), benchmark.limit(0), 10)
     assert clean.where("n_hit > 0").count() == 0
 
 
+def test_benchmark_of_any_size_is_searched(spark, documents):
+    long = " ".join(f"w{i}" for i in range(300_000))  # over two million characters in one item
+    benchmark = spark.createDataFrame([("long", long), ("short", "w9 w10 w11 end")], "item_id string, text string")
+    texts = [" ".join(f"w{i}" for i in range(at, at + 12)) + " end" for at in (50, 9_995, 150_000, 299_988)]
+    found = find_benchmark_passages(documents([*texts, "w9 w10 w11 end", "w1 w2"]), benchmark).collect()
+    assert [(r.n_hit, r["items"]) for r in sorted(found, key=lambda r: r.doc_id)] == [
+        (12, ["long"])] * 4 + [(4, ["short"]), (0, [])]
+
+
 def test_base_scores_are_exact_and_bigrams_help(documents):
     draw = random.Random(5)
     cycle = [f"t{i}" for i in range(50)]
