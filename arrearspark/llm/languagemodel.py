@@ -2,7 +2,8 @@
 
 Counts are quantised on a logarithmic scale. An n-gram of level q is put into the filter q
 times, once with each number up to q, so that repeated membership probes find its level.
-The filter is built by the tasks that merge the counts, and broadcast to score texts.
+The filter is built by the tasks that merge the counts, and broadcast to score texts. The rarest
+n-grams of a large corpus, for which it has no room, stay in a table and are looked up by a join.
 """
 
 from __future__ import annotations
@@ -39,11 +40,15 @@ class NgramFilter:
 
     bits: np.ndarray
     starts: np.ndarray  # first bit of each segment, and the end
+    least: np.ndarray  # lowest level that each segment holds
     tokens: int
     distinct: int
 
     def counts(self, ngrams: np.ndarray) -> np.ndarray:
-        """Approximate training count of each n-gram; a stored one is never missed."""
+        """Approximate training count of each n-gram; a stored one is never missed.
+
+        NaN stands for those that may be among the n-grams left out of the filter.
+        """
         distinct, back = np.unique(ngrams, return_inverse=True)
         segment = _segments(distinct, len(self.starts) - 1)
         start, size = self.starts[segment], np.diff(self.starts)[segment].astype(np.uint64)
@@ -59,7 +64,8 @@ class NgramFilter:
             if not len(going):
                 break
             levels[going] = level
-        return _VALUES[levels][back]
+        least = self.least[segment]
+        return np.where((least > 1) & (levels < least), np.nan, _VALUES[levels])[back]
 
 
 @dataclass
@@ -69,6 +75,7 @@ class LanguageModel:
     filter: Broadcast
     frequent: Broadcast  # sorted hashes and their counts
     token_counts: DataFrame  # token, count
+    left_out: DataFrame | None  # ngram, value: what the filter has no room for
     tokens: int
     distinct: int
 
@@ -97,14 +104,13 @@ def _pairs(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9FB21C651E98DF25) + tokens)
 
 
-def _segment_bits(ngrams: np.ndarray, counts: np.ndarray, most_bits: int) -> bytes:
-    """A segment of the filter; if it would outgrow ``most_bits``, the rarest n-grams stay out."""
-    levels = np.searchsorted(_SCALE, counts, "right")
-    least = 1
-    while levels.sum() * BITS_PER_ENTRY > most_bits:
-        least += 1
-        keep = levels >= least
-        ngrams, levels = ngrams[keep], levels[keep]
+def _least_level(levels: np.ndarray, most_bits: int) -> int:
+    """The lowest level from which on a segment's n-grams fit into ``most_bits``."""
+    needed = np.bincount(levels, levels, len(_VALUES) + 1)[::-1].cumsum()[::-1] * BITS_PER_ENTRY
+    return max(1, int(np.argmax(needed <= most_bits)))
+
+
+def _segment_bits(ngrams: np.ndarray, levels: np.ndarray) -> bytes:
     flags = np.zeros(512 * (1 + int(levels.sum()) * BITS_PER_ENTRY // 512), dtype=bool)
     for level in range(1, int(levels.max(initial=0)) + 1):
         ngrams, levels = ngrams[levels >= level], levels[levels >= level]
@@ -118,7 +124,7 @@ def train_language_model(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> L
     """Count all tokens and pairs of tokens of ``docs`` (text) and build the filter.
 
     Every text is counted whole. ``filter_bytes`` bounds what is broadcast: where the n-grams need
-    more, the rarest are left to the smoothing, while the counts of single tokens stay exact.
+    more, the rarest are kept in a table, and scores take them from there.
     NULL counts as an empty text, which has an end token only.
     """
     spark = docs.sparkSession
@@ -159,16 +165,24 @@ def train_language_model(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> L
             distinct, back = np.unique(ngrams, return_inverse=True)
             merged.append((distinct, np.bincount(back, counts, len(distinct)).astype(np.int64)))
         (tokens, token_counts), pairs = merged
-        bits = _segment_bits(np.append(tokens, pairs[0]), np.append(token_counts, pairs[1]), most_bits)
+        ngrams = np.append(tokens, pairs[0])
+        levels = np.searchsorted(_SCALE, np.append(token_counts, pairs[1]), "right")
+        least = _least_level(levels, most_bits)
+        inside = levels >= least
+        bits = _segment_bits(ngrams[inside], levels[inside])
         return pa.table({
             "segment": group.column("segment")[:1], "bits": pa.array([bits], pa.binary()),
+            "least": pa.array([least], pa.int32()),
+            "left_out": pa.array([ngrams[~inside].view(np.int64)], pa.list_(pa.int64())),
+            "left_values": pa.array([_VALUES[levels[~inside]]], pa.list_(pa.float64())),
             "tokens": pa.array([tokens.view(np.int64)], pa.list_(pa.int64())),
             "counts": pa.array([token_counts], pa.list_(pa.int64()))})
 
     merged = (docs.select("text")
               .mapInArrow(count, "segment int, ngram_words int, ngrams binary, counts binary")
               .groupBy("segment").applyInArrow(
-                  merge, "segment int, bits binary, tokens array<long>, counts array<long>")
+                  merge, "segment int, bits binary, least int, left_out array<long>, "
+                         "left_values array<double>, tokens array<long>, counts array<long>")
               .checkpoint())
     token_counts = merged.select(F.explode(F.arrays_zip("tokens", "counts")).alias("x")).select(
         F.col("x.tokens").alias("token"), F.col("x.counts").alias("count"))
@@ -185,14 +199,37 @@ def train_language_model(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> L
     known = token_counts.where(F.col("count") >= least).toArrow().sort_by("token")
     known = known.column("token").to_numpy(), known.column("count").to_numpy()
 
-    parts = {row.segment: np.frombuffer(row.bits, np.uint8)
-             for row in merged.select("segment", "bits").toLocalIterator()}
-    parts = [parts.get(s, np.zeros(64, np.uint8)) for s in range(segments)]
+    parts = {row.segment: (np.frombuffer(row.bits, np.uint8), row.least)
+             for row in merged.select("segment", "bits", "least").toLocalIterator()}
+    bits, least = zip(*(parts.get(s, (np.zeros(64, np.uint8), 1)) for s in range(segments)), strict=True)
     total, distinct = sum(r.tokens for r in powers), sum(r.distinct for r in powers)
-    table = NgramFilter(np.concatenate(parts), np.append(0, np.cumsum([8 * len(p) for p in parts])),
-                        total, distinct)
+    table = NgramFilter(np.concatenate(bits), np.append(0, np.cumsum([8 * len(p) for p in bits])),
+                        np.array(least), total, distinct)
+    left_out = merged.select(F.explode(F.arrays_zip("left_out", "left_values")).alias("x")).select(
+        F.col("x.left_out").alias("ngram"), F.col("x.left_values").alias("value"))
     send = spark.sparkContext.broadcast
-    return LanguageModel(send(table), send(known), token_counts, total, distinct)
+    return LanguageModel(send(table), send(known), token_counts, left_out if max(least) > 1 else None,
+                         total, distinct)
+
+
+def _scores_by_join(asked: DataFrame, model: LanguageModel, prior_weight: float) -> DataFrame:
+    """Log10 probability, by _row, of all pairs for which the filter lacks a count (NaN)."""
+    roles = ("pair", "token", "before")
+    keys = ["_row", *roles, *(f"{role}_count" for role in roles)]
+    missing = F.array_distinct(F.array_compact(F.array(
+        *(F.when(F.isnan(f"{role}_count"), F.col(role)) for role in roles))))
+    found = (asked.groupBy(keys).agg(F.count("*").alias("times"))
+             .withColumn("ngram", F.explode(missing)).join(model.left_out, "ngram", "left")
+             .groupBy(*keys, "times").agg(*(
+                 F.sum(F.when(F.col("ngram") == F.col(role), F.col("value"))).alias(f"{role}_found")
+                 for role in roles)))
+    pair, token, before = (
+        F.when(F.isnan(f"{role}_count"), F.coalesce(f"{role}_found", F.lit(0.0))).otherwise(F.col(f"{role}_count"))
+        for role in roles)
+    alone = (token + SMOOTHING) / (model.tokens + SMOOTHING * (model.distinct + 1))
+    chance = (pair + prior_weight * alone) / (before + prior_weight)
+    return found.groupBy("_row").agg(
+        F.sum(F.col("times") * F.log10(F.least(chance, F.lit(1.0)))).alias("more_score"))
 
 
 def score_texts(docs: DataFrame, model: LanguageModel, prior_weight: float = PRIOR_WEIGHT) -> DataFrame:
@@ -201,9 +238,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, prior_weight: float = PRI
     lm_score is the text's log10 probability under the filter's bigrams, each smoothed with
     ``prior_weight`` pseudo-counts of the single token. base_score uses exact counts of single
     tokens only; n_known counts the tokens seen in training. Texts are read whole, and NULL
-    counts as empty. Existing columns of the four names, and one named _row, are replaced.
+    counts as empty. Existing columns of the four names, and those named _row, rare and asked, are
+    replaced.
     """
-    docs = docs.drop("n_tokens", "n_known", "base_score", "lm_score", "_row").withColumn(
+    docs = docs.drop("n_tokens", "n_known", "base_score", "lm_score", "_row", "rare", "asked").withColumn(
         "_row", F.monotonically_increasing_id())
     keep = [c for c in docs.columns if c != "text"]
     table, frequent = model.filter, model.frequent
@@ -226,8 +264,17 @@ def score_texts(docs: DataFrame, model: LanguageModel, prior_weight: float = PRI
                 context = near[np.roll(back, 1)]
                 starts = bounds[:-1]
                 context[starts] = grams.counts(np.array([END]))[0]
-                chance = ((grams.counts(_pairs(before, tokens)) + prior_weight * alone[back])
-                          / (context + prior_weight))
+                pairs = _pairs(before, tokens)
+                together = grams.counts(pairs)
+                chance = (together + prior_weight * alone[back]) / (context + prior_weight)
+                asked = np.flatnonzero(np.isnan(chance))
+                chance[asked] = 1
+                asked_lists = pa.ListArray.from_arrays(
+                    pa.array(np.searchsorted(asked, bounds), pa.int32()),
+                    pa.StructArray.from_arrays(
+                        [*(pa.array(x[asked].view(np.int64)) for x in (pairs, tokens, before)),
+                         *(pa.array(x[asked]) for x in (together, near[back], context))],
+                        names=["pair", "token", "before", "pair_count", "token_count", "before_count"]))
                 rare = np.flatnonzero(~exact[back])
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.searchsorted(rare, bounds), pa.int32()), pa.array(signed[back[rare]]))
@@ -235,20 +282,27 @@ def score_texts(docs: DataFrame, model: LanguageModel, prior_weight: float = PRI
                     [*(batch.column(name)[rows] for name in keep), pa.array(np.diff(bounds)),
                      pa.array(sums_by_text(exact[back], bounds).astype(np.int64)),
                      pa.array(sums_by_text(logs[back], bounds)),
-                     pa.array(sums_by_text(np.log10(np.minimum(chance, 1)), bounds)), lists],
-                    names=[*keep, "n_tokens", "n_known", "base_score", "lm_score", "rare"])
+                     pa.array(sums_by_text(np.log10(np.minimum(chance, 1)), bounds)), lists,
+                     asked_lists],
+                    names=[*keep, "n_tokens", "n_known", "base_score", "lm_score", "rare", "asked"])
 
     scored = docs.mapInArrow(score, extended(
         docs.select(keep), "n_tokens long, n_known long, base_score double, lm_score double, "
-                           "rare array<long>")).checkpoint()
+                           "rare array<long>, asked array<struct<pair: long, token: long, before: long, "
+                           "pair_count: double, token_count: double, before_count: double>>")).checkpoint()
     rest = (scored.select("_row", F.explode("rare").alias("token"))
             .groupBy("_row", "token").agg(F.count("*").alias("times"))
             .join(model.token_counts, "token", "left")
             .groupBy("_row").agg(
                 F.sum(F.when(F.col("count") > 0, F.col("times")).otherwise(0)).alias("more_known"),
                 F.sum(F.col("times") * F.log10(F.coalesce("count", F.lit(0)) + SMOOTHING)).alias("more")))
+    lm_score = F.col("lm_score")
+    if model.left_out is not None:
+        more = _scores_by_join(scored.select("_row", F.inline("asked")), model, prior_weight)
+        rest = rest.join(more, "_row", "full")
+        lm_score += F.coalesce("more_score", F.lit(0.0))
     return scored.join(rest, "_row", "left").select(
         *(c for c in keep if c != "_row"), "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         (F.col("base_score") + F.coalesce("more", F.lit(0.0))
-         - F.col("n_tokens") * F.lit(float(outside))).alias("base_score"), "lm_score")
+         - F.col("n_tokens") * F.lit(float(outside))).alias("base_score"), lm_score.alias("lm_score"))

@@ -158,6 +158,32 @@ def test_base_scores_are_exact_and_bigrams_help(documents):
     assert found[0].lm_score / found[0].n_tokens > found[4].lm_score / found[4].n_tokens
 
 
+@pytest.mark.parametrize("filter_bytes", [0, 600])
+def test_ngrams_beyond_the_filter_count_as_seen(documents, filter_bytes):
+    draw = random.Random(7)
+    training = [" ".join(f"t{int(draw.expovariate(0.1))}" for _ in range(12)) for _ in range(20)] + [None]
+    texts = [*training[:5], "t1 t1 t1 unseen t1 unseen t1", "", None]
+    model = train_bigrams(documents(training), filter_bytes)
+    assert model.left_out.count() > 0
+
+    def pairs(doc):
+        tokens = [None, *(doc or "").split(), None]
+        return list(zip(tokens, tokens[1:], strict=False))
+
+    def near(count):  # counts are kept on a scale that is exact up to nine
+        scale = sorted({math.ceil(1.2 ** i) for i in range(60)})
+        return next(((a + b - 1) / 2 for a, b in zip(scale, scale[1:], strict=False) if a <= count < b), 0)
+
+    both = Counter(p for doc in training for p in pairs(doc))
+    single = Counter(t for doc in training for _, t in pairs(doc))
+    total = sum(single.values()) + 0.1 * (len(single) + 1)
+    found = {r.doc_id: r.lm_score for r in score_texts(documents(texts), model).collect()}
+    for i, doc in enumerate(texts):
+        expected = sum(math.log10(min(1, (near(both[a, b]) + 1000 * (near(single[b]) + 0.1) / total)
+                                      / (near(single[a]) + 1000))) for a, b in pairs(doc))
+        assert found[i] == pytest.approx(expected, rel=1e-9 if not filter_bytes else 1e-2), i
+
+
 def test_main_text_leaves_what_surrounds_the_article(spark):
     draw = random.Random(6)
 
