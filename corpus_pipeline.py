@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from arrearspark.llm.decontamination import find_benchmark_passages
 from arrearspark.llm.language import UNDETERMINED, identify_language, train_language_model
@@ -25,8 +26,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def documents_in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Correct each document's language, and drop documents that are in none."""
-    found = identify_language(docs, train_language_model(docs)).where(f"lang_pred <> '{UNDETERMINED}'")
+    """Correct each document's language, and drop documents that are in none.
+
+    The languages are learned from the documents that state theirs. If none does, all documents
+    with a letter are kept, and their lang stays NULL.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = identify_language(docs, model).where(f"lang_pred <> '{UNDETERMINED}'")
     return found.withColumn("lang", found.lang_pred).select(docs.columns)
 
 

@@ -23,6 +23,7 @@ from arrearspark.llm.languagemodel import train_language_model as train_bigrams
 from arrearspark.llm.quality import score_quality, train_quality_model
 from arrearspark.llm.toxicity import score_toxicity, train_toxicity_model
 from arrearspark.llm.warc import mark_revisits, register_warc
+from corpus_pipeline import documents_in_a_language
 
 ODD_TEXTS = [None, "", " \n\t", "\n\n\n", "7 7 7", "word " * 50_000, "same text", "same text"]
 PROSE = "the river ran past old mills while people walked home and talked about their long day".split()
@@ -91,6 +92,13 @@ def test_language_of_unseen_and_letterless_texts(spark, documents):
     assert found[0].n_words == "x"  # other columns stay
 
 
+def test_documents_without_any_stated_language_are_kept(spark, documents):
+    docs = documents(["Some words", "7 7 7", None, "", "слово", "1 語"]).withColumn("lang", F.lit(None).cast("string"))
+    kept = documents_in_a_language(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {(0, None), (4, None), (5, None)}
+
+
 def test_benchmark_words_match_brute_force(spark, documents):
     draw = random.Random(4)
     items = [(str(i), " ".join(f"w{draw.randrange(12)}" for _ in range(n))) for i, n in enumerate([3, 12, 15, 10])]
