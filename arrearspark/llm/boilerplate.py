@@ -42,21 +42,25 @@ BLOCKS = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that hold a page's own text, and those that hold what surrounds it.
 CONTENT = frozenset({"article", "main"})
-SURROUNDINGS = frozenset("nav aside footer form button menu dialog search fieldset".split())
-# Words in class, id and role attributes that tell what surrounds the text.
+SURROUNDINGS = frozenset("nav aside footer button menu dialog search".split())
+# Elements that mostly surround the text, but on some pages enclose all of it.
+FORMS = frozenset({"form", "fieldset"})
+# Words in class, id and role attributes that hint at what surrounds the text. A wrapper of the
+# whole page may bear them too, as in "has-sidebar".
 NAMED_SURROUNDINGS = frozenset(
     "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
     "complementary contentinfo cookie cookies consent copyright disclaimer discussion disqus footer "
     "gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup "
     "promo promoted promotion related replies reply respond search share sharing sidebar signup "
     "skip social sponsor sponsored subscribe toolbar widget".split())
-# Words that name the text itself, and those that an article may bear and yet be a reader's.
+# Words that name the text itself, and those that name readers' texts, even in an article.
 NAMED_CONTENT = frozenset("article content entry main post story".split())
 NAMED_REPLIES = frozenset("comment comments discussion related replies reply respond".split())
 
-_STRONG = 8.0  # evidence of an element's kind, against at most _LEARNED from its words
-_LEARNED = 3.0
-_PRIOR = 2.0  # evidence for a block of which the page's elements say nothing
+# Evidence of a block's kind; where the page says nothing (0), text is taken for content. Words can
+# outweigh a hint (-1), so the neighbours decide on a short run of prose and a long one stays.
+_EVIDENCE = {1: 8.0, 0: 2.0, -1: -2.5, -2: -8.0}
+_LEARNED = 3.0  # the most that a block's words count for or against it
 _NEAR, _FAR = 2.0, 0.5  # smoothness between blocks of one parent, and between others
 
 
@@ -67,7 +71,7 @@ class Block:
     text: str
     tag: str
     parent: int
-    kind: int  # 1 inside content elements, -1 inside surroundings, 0 if the page doesn't say
+    kind: int  # 1 inside content, -2 inside surroundings, -1 if names hint at them, 0 if nothing tells
     linked: float  # share of its characters inside links
 
 
@@ -141,18 +145,24 @@ def text_blocks(page: str) -> list[Block]:
 
 
 def _kind(tag: str, attributes: str, above: int) -> int:
-    """1 if an element holds the page's own text, -1 if what surrounds it, else as the one above."""
-    if above < 0 or tag in SURROUNDINGS or tag == "header" and above < 1:
-        return -1
-    if attributes:
+    """1 if an element holds the page's own text, -2 if what surrounds it, else as the one above.
+
+    -1 stands for a hint at surroundings, which an article or main element inside overrules.
+    """
+    if above == -2 or tag in SURROUNDINGS or tag == "header" and above < 1:
+        return -2
+    if attributes and tag not in ("html", "body"):
         names = {part for groups in _NAMES.findall(attributes.lower()) for name in groups
                  for part in _PARTS.findall(name)}
-        against = NAMED_REPLIES if tag in CONTENT else NAMED_SURROUNDINGS
-        if tag not in ("html", "body") and (names & against or _HIDDEN.search(attributes)):
+        if names & NAMED_REPLIES or _HIDDEN.search(attributes):
+            return -2
+        if tag not in CONTENT and names & NAMED_SURROUNDINGS:
             return -1
-        if tag in ("div", "section") and names & NAMED_CONTENT:
+        if above == 0 and tag in ("div", "section") and names & NAMED_CONTENT:
             return 1
-    return 1 if tag in CONTENT else above
+    if tag in CONTENT:
+        return 1
+    return -1 if tag in FORMS else above
 
 
 def _traits(block: Block) -> tuple[str, ...]:
@@ -168,8 +178,9 @@ def fit_block_evidence(pages: Iterable[str]) -> dict[str, float]:
     for page in pages:
         for block in text_blocks(page):
             if block.kind:
-                counts[block.kind].update(_traits(block))
-                totals[block.kind] += 1
+                kind = max(block.kind, -1)
+                counts[kind].update(_traits(block))
+                totals[kind] += 1
     if not totals[1] or not totals[-1]:
         return {}
     return {trait: float(np.log((counts[1][trait] + 1) / (totals[1] + 2))
@@ -227,7 +238,7 @@ def minimum_cut(evidence: list[float], edges: dict[tuple[int, int], float]) -> l
 def main_text(page: str | None, evidence: dict[str, float]) -> str:
     """Text of the blocks that the minimum cut leaves with the content, joined by spaces."""
     blocks = text_blocks(page or "")
-    costs = [(_STRONG * b.kind or _PRIOR) + float(np.clip(
+    costs = [_EVIDENCE[b.kind] + float(np.clip(
         sum(evidence.get(t, 0) for t in _traits(b)), -_LEARNED, _LEARNED)) for b in blocks]
     edges = {(at, at + 1): _NEAR if a.parent == b.parent or a.kind == b.kind != 0 else _FAR
              for at, (a, b) in enumerate(zip(blocks, blocks[1:], strict=False))}

@@ -15,7 +15,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from arrearspark.llm.boilerplate import extract_main_text, train_block_evidence
+from arrearspark.llm.boilerplate import extract_main_text, fit_block_evidence, main_text, train_block_evidence
 from arrearspark.llm.decontamination import find_benchmark_passages
 from arrearspark.llm.language import identify_language, train_language_model
 from arrearspark.llm.languagemodel import score_texts
@@ -210,6 +210,22 @@ def test_main_text_leaves_what_surrounds_the_article(spark):
     assert found[20].text == found[21].text == "" and found[0].n_chars == len(found[0].text)
 
 
+@pytest.mark.parametrize("wrapper", ["<div class='has-sidebar'>", "<form action='/'>"])
+@pytest.mark.parametrize("inner", ["article", "main", "div"])
+def test_main_text_inside_a_marked_wrapper(wrapper, inner):
+    draw = random.Random(8)
+
+    def page(opening: str, tag: str, text: str) -> str:
+        return (f"<body>{opening}<nav><a href='/'>Home</a></nav><{tag}>{text}</{tag}>"
+                "<div class='comments'><article><p>" + _prose(draw, 25) + "</p></article></div>"
+                "<div class='menu'><a href='/a'>About</a></div><footer>Imprint</footer></body>")
+
+    articles = [[_prose(draw, 25) for _ in range(4)] for _ in range(20)]
+    bodies = ["".join(f"<p>{p}</p>" for p in a) for a in articles]
+    evidence = fit_block_evidence(page("", "article", b) for b in bodies)
+    assert [main_text(page(wrapper, inner, b), evidence) for b in bodies] == [" ".join(a) for a in articles]
+
+
 def test_archives_return_every_payload_once(spark, scratch_dir):
     payloads = [b"one", b"two\r\n\r\nWARC/1.0\r\n", b"one", None, b"", b"x" * 300_000, b"one"]
     pages = spark.createDataFrame(list(enumerate(payloads)), "page_id long, payload binary")
