@@ -97,14 +97,34 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = f"{checkpoint_dir(spark)}/archives-{uuid.uuid4().hex}"
     register_warc(spark)
     records.write.format("warc").mode("append").save(folder)
+    return archive_records(spark, folder)
+
+
+def archive_records(spark: SparkSession, folder: str) -> DataFrame:
+    """List archived pages, with length and digest of the payloads as they are read.
+
+    A revisit has no payload of its own: its length and digest are those that its headers state.
+    """
+    register_warc(spark)
+    records = spark.read.format("warc")
+    responses = records.option("payload", "true").load(folder).where("record_type = 'response'")
+    revisits = records.option("payload", "false").load(folder).where("record_type = 'revisit'")
+    # Base 32 as in the headers: five hexadecimal digits make four.
+    digits = F.concat(*(F.lpad(F.conv(F.substring(F.sha1("payload"), at, 5), 16, 32), 4, "0")
+                        for at in range(1, 41, 5)))
+    digest = F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
     def page(column: str) -> Column:
         return F.substring_index(column, ":", -1).try_cast("long")
 
-    return spark.read.format("warc").option("payload", "false").load(folder).select(
-        page("record_id").alias("page_id"), "payload_bytes",
-        F.substring_index("payload_digest", ":", -1).alias("payload_digest"), "record_type",
-        page("refers_to").alias("refers_to"), F.col("target_uri").alias("url"))
+    def listed(found: DataFrame, size: Column, digest: Column) -> DataFrame:
+        return found.select(
+            page("record_id").alias("page_id"), size.cast("long").alias("payload_bytes"),
+            digest.alias("payload_digest"), "record_type", page("refers_to").alias("refers_to"),
+            F.col("target_uri").alias("url"))
+
+    return listed(responses, F.length("payload"), digest).unionByName(
+        listed(revisits, F.col("payload_bytes"), F.substring_index("payload_digest", ":", -1)))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

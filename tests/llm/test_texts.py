@@ -6,6 +6,7 @@ All texts, labels and pages here are made up for the tests.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import math
 import random
@@ -20,6 +21,7 @@ from arrearspark.llm.decontamination import find_benchmark_passages
 from arrearspark.llm.language import identify_language, train_language_model
 from arrearspark.llm.languagemodel import score_texts
 from arrearspark.llm.languagemodel import train_language_model as train_bigrams
+from arrearspark.llm.queries import archive_records
 from arrearspark.llm.quality import score_quality, train_quality_model
 from arrearspark.llm.toxicity import score_toxicity, train_toxicity_model
 from arrearspark.llm.warc import mark_revisits, register_warc
@@ -245,3 +247,21 @@ def test_archives_return_every_payload_once(spark, scratch_dir):
         if i not in (0, 2, 3):
             assert bytes(found[i].payload) == payload
     assert read.where("record_type = 'revisit'").count() == 3
+
+
+def test_archive_records_are_listed_by_their_payloads(spark, tmp_path):
+    def digest(payload: bytes) -> str:
+        return base64.b32encode(hashlib.sha1(payload).digest()).decode()
+
+    def record(kind: str, number: int, stated: bytes, payload: bytes) -> bytes:
+        http = b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(stated) + payload
+        return gzip.compress((
+            f"WARC/1.1\r\nWARC-Type: {kind}\r\nWARC-Record-ID: <urn:page:{number}>\r\n"
+            f"WARC-Payload-Digest: sha1:{digest(stated)}\r\nContent-Type: application/http\r\n"
+            f"Content-Length: {len(http)}\r\n\r\n").encode() + http + b"\r\n\r\n")
+
+    # Made up for the test: the first payload was damaged after its headers were written.
+    (tmp_path / "a.warc.gz").write_bytes(
+        record("response", 1, b"whole page", b"whole p") + record("revisit", 2, b"other", b""))
+    found = {r.page_id: (r.payload_bytes, r.payload_digest) for r in archive_records(spark, str(tmp_path)).collect()}
+    assert found == {1: (7, digest(b"whole p")), 2: (5, digest(b"other"))}
