@@ -14,7 +14,9 @@ from arrearspark.llm.language import identify_language, train_language_model
 from arrearspark.llm.neardup import near_duplicates
 from arrearspark.llm.packing import pack_documents
 from arrearspark.llm.quality import score_quality, train_quality_model
+from arrearspark.llm.repetition import find_periodic_runs
 from arrearspark.llm.search import top_k_inner_products
+from arrearspark.llm.tokencounts import count_tokens
 from arrearspark.llm.toxicity import score_toxicity, train_toxicity_model
 from arrearspark.llm.warc import mark_revisits, register_warc
 from arrearspark.session import checkpoint_dir
@@ -141,3 +143,26 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     return languagemodel.score_texts(docs, model).select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
         "base_score", F.col("lm_score").alias("score"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the bytes and tokens of every document, and say which have more than 4096 tokens."""
+    return count_tokens(_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def periodic_run_summary(docs: DataFrame) -> DataFrame:
+    """Per document (doc_id, text): its number of periodic runs, the longest, and digests of all.
+
+    ``runs_sha256`` is over a line "start,length,period" for each run; ``collapsed_sha256`` over the
+    text without the repeats. The longest run's columns are NULL where there is none.
+    """
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    text = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, "\n").otherwise(""))
+    length, period = F.col("longest.length"), -F.col("longest.shorter")
+    return find_periodic_runs(docs, with_texts=False).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"),
+        length.alias("length"), period.alias("period"),
+        F.floor(1000 * length / period).cast("long").alias("exponent_milli"),
+        F.sha2(text.cast("binary"), 256).alias("runs_sha256"), "collapsed_sha256")
