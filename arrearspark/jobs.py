@@ -9,10 +9,14 @@ derived from ``data_dir`` so a rerun replaces the earlier output.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import __version__
+from .ml import applications as ml_applications
+from .ml import backtest as ml_backtest
 from .ml import frame as ml_frame
 from .ml import labels as ml_labels
 from .ml import metrics as ml_metrics
@@ -21,8 +25,9 @@ from .ml import preprocess as ml_preprocess
 from .ml import scoring as ml_scoring
 from .ml import splits as ml_splits
 from .ml import training as ml_training
-from .operators import approximate, facts, quality, reports, rules
+from .operators import approximate, facts, portfolio, quality, reports, rules
 from .plans import build as plan_build
+from .plans import cleaning
 from .plans import custom_sql
 from .plans import refresh as plan_refresh
 from .plans.relations import RelationGraph
@@ -32,6 +37,13 @@ from .sources import csv_io, loader, staging
 from .sources.warehouse import Warehouse
 
 
+# What a caller needs from the work queue: who comes when, why, and what to do.
+QUEUE_SUMMARY = [
+    "sk_id_curr", "priority_rank", "priority_decile", "proxy_recovery_label", "recovery_propensity_baseline",
+    "expected_recovery_value_proxy", "priority_score_baseline", "risk_band", "next_best_action",
+]
+
+
 def _graph(spark: SparkSession, data_dir: str) -> RelationGraph:
     return RelationGraph.from_folder(spark, data_dir)
 
@@ -176,7 +188,31 @@ def contact_first_slice(spark: SparkSession, data_dir: str, k: int = 20) -> Data
                                      g.dim_loan, k)
 
 
+def delinquency_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How loans move between days-past-due buckets from one month to the next."""
+    staged = _graph(spark, data_dir).staging
+    return portfolio.delinquency_roll_rates(staged["pos_cash_balance"], staged["credit_card_balance"])
+
+
+def loan_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of loans ever more than 30 days late, per year of approval and loan age."""
+    staged = _graph(spark, data_dir).staging
+    return portfolio.loan_vintage_curves(staged["previous_application"], staged["installments_payments"])
+
+
+def monthly_behavior_chronological_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The default queue beside one with newest-month stress rates and payments in due-day order."""
+    option = RelationGraph(spark, _graph(spark, data_dir).staging, chronological=True, newest_months=True)
+    return reports.compare_queues(_graph(spark, data_dir).mart_contact_priority, option.mart_contact_priority)
+
+
 # Quality checks
+def clean_staging_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write clean copies of the staging tables and report what became of the rows of each."""
+    return cleaning.clean_staging_tables(spark, _graph(spark, data_dir).staging,
+                                         Warehouse(spark, workspace_for(spark, data_dir, "clean")))
+
+
 def dq_table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count per staging table."""
     return quality.dq_table_row_counts(_graph(spark, data_dir).staging)
@@ -292,6 +328,35 @@ def _bundle(spark: SparkSession, data_dir: str) -> ml_models.ModelBundle:
     return ml_models.load_bundle(spark, path)
 
 
+def train_from_each_relation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each relation that a model can be trained on yields, with its own or the fallback label."""
+    graph = _graph(spark, data_dir)
+    relations = {name: graph.staging[name] if name in STAGING_SCHEMAS else graph.relation(name)
+                 for name in ml_frame.TRAINING_RELATIONS}
+    return ml_training.train_from_each(relations)
+
+
+def backtest_recovery_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the rules and a model of one year predict the recoveries of the next."""
+    staged = _graph(spark, data_dir).staging
+    return ml_backtest.backtest_recovery_model(staged["application_train"], staged["installments_payments"])
+
+
+def score_open_applications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default probability and risk rank of every open application.
+
+    The model is trained on the decided applications once, and saved with its held-out metrics."""
+    graph = _graph(spark, data_dir)
+    history = [graph.mart_installment_behavior, graph.mart_bureau_history,
+               graph.mart_previous_application_summary, graph.mart_monthly_behavior]
+    path = workspace_for(spark, data_dir, "models") + "/open_applications"
+    if not ml_models.bundle_exists(spark, path):
+        decided = ml_applications.application_features(graph.staging["application_train"], history)
+        ml_training.train_and_save(decided, path, relation_name="application_train")
+    waiting = ml_applications.application_features(graph.staging["application_test"], history)
+    return ml_applications.rank_by_risk(ml_models.load_bundle(spark, path), waiting.df)
+
+
 def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved champion's probability of recovery per featured account."""
     return ml_scoring.predict_scores(_bundle(spark, data_dir),
@@ -300,10 +365,14 @@ def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_accounts_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the features with the champion and replace the stored scored-accounts table."""
-    scored = ml_scoring.score_accounts(_bundle(spark, data_dir),
-                                       _graph(spark, data_dir).mart_model_features)
-    wh = _warehouse(spark, data_dir)
-    wh.write_relation(scored, "mart_scored_accounts")
+    bundle, wh = _bundle(spark, data_dir), _warehouse(spark, data_dir)
+    return _store_scores(bundle, wh, _graph(spark, data_dir).mart_model_features)
+
+
+def _store_scores(bundle: ml_models.ModelBundle, wh: Warehouse, features: DataFrame) -> DataFrame:
+    """Replace the stored scores, and note the model that they are of."""
+    wh.write_relation(ml_scoring.score_accounts(bundle, features), "mart_scored_accounts")
+    wh.write_relation(wh.spark.createDataFrame([(bundle.model_id,)], "model_id string"), "scored_by")
     return wh.read_relation("mart_scored_accounts")
 
 
@@ -313,12 +382,9 @@ def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _last_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored scored-accounts table of the present source files; scored first if there is none.
-
-    After a new training, ``score_accounts`` renews it.
-    """
+    """The stored scores of the present source files and model; scored first if there are none."""
     wh = _warehouse(spark, data_dir)
-    if wh.has_relation("mart_scored_accounts"):
+    if wh.has_relation("scored_by") and wh.read_relation("scored_by").first()[0] == _bundle(spark, data_dir).model_id:
         return wh.read_relation("mart_scored_accounts")
     return scored_accounts_table(spark, data_dir)
 
@@ -364,10 +430,18 @@ def normalize_table_names(spark: SparkSession, data_dir: str) -> DataFrame:
         staging.read_parquet_table(spark, data_dir, "column_descriptions"))
 
 
-def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load staging, rebuild every table and view, and report each relation's rows."""
+def build_warehouse(spark: SparkSession, data_dir: str, sql_files: Sequence[str] = ()) -> DataFrame:
+    """Load staging, rebuild every table and view, and report each relation's rows.
+
+    ``sql_files`` are run in order over the new build."""
     load_staging_tables(spark, data_dir)
-    return plan_build.build_warehouse(spark, _warehouse(spark, data_dir))
+    return plan_build.build_warehouse(spark, _warehouse(spark, data_dir), sql_files=sql_files)
+
+
+def refresh_queue(spark: SparkSession, data_dir: str, sql_files: Sequence[str] = ()) -> DataFrame:
+    """Load a folder of raw CSV or Parquet files, rebuild the warehouse and return the work queue."""
+    build_warehouse(spark, data_dir, sql_files)
+    return _warehouse(spark, data_dir).table("mart_contact_priority").select(*QUEUE_SUMMARY)
 
 
 def _built(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -383,8 +457,7 @@ def _built_and_scored(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse with a finished build, a champion model and the scored table."""
     wh = _built(spark, data_dir)
     features = plan_build.BuiltRelations(spark, wh).get("mart_model_features")
-    wh.write_relation(ml_scoring.score_accounts(_bundle(spark, data_dir), features),
-                      "mart_scored_accounts")
+    _store_scores(_bundle(spark, data_dir), wh, features)
     return wh
 
 

@@ -8,8 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .labels import at_or_above, exact_median
+
 ID_COLUMN = "sk_id_curr"
 LABEL_COLUMNS = ["proxy_recovery_label", "recovery_label", "target"]
+# Scores that stand in for a label, split at their median.
+FALLBACK_SCORES = ["recovery_propensity", "recovery_propensity_baseline"]
+# The relations a model can be trained on, the most informative first.
+TRAINING_RELATIONS = ["mart_model_features", "mart_contact_priority", "mart_recovery_score", "application_train"]
 # Columns derived from the label or from the rule scores; never used as features.
 EXCLUDED_FEATURES = [
     "proxy_recovery_label", "collections_scope_flag", "recovery_propensity_baseline",
@@ -45,14 +51,19 @@ def clean_number(c: str) -> F.Column:
 
 
 def training_frame(features: DataFrame, excluded: list[str] | None = None) -> TrainingFrame:
-    """Label, id and cleaned numeric features of the account feature table.
+    """Label, id and cleaned numeric features of a relation with a row per account.
 
-    The label is the first of the known label columns present. Text columns
+    The label is the first of the known label columns present. A relation without one gets a
+    fallback label: whether the rule-based propensity is at or above its median. Text columns
     are left out rather than encoded.
     """
     target = next((c for c in LABEL_COLUMNS if c in features.columns), None)
     if target is None:
-        raise ValueError("no label column among " + ", ".join(LABEL_COLUMNS))
+        score = next((c for c in FALLBACK_SCORES if c in features.columns), None)
+        if score is None:
+            raise ValueError("no column to learn from among " + ", ".join([*LABEL_COLUMNS, *FALLBACK_SCORES]))
+        target = LABEL_COLUMNS[0]
+        features = features.withColumn(target, at_or_above(score, exact_median(features, score)))
     id_column = ID_COLUMN if ID_COLUMN in features.columns else features.columns[0]
     cols = numeric_feature_columns(features, target, id_column, excluded)
     df = features.select(

@@ -24,10 +24,13 @@ def exact_median(df: DataFrame, column: str) -> float | None:
     return None if mid is None else mid[0]
 
 
+def at_or_above(column: str, median: float | None) -> F.Column:
+    """1 where ``column`` is at or above ``median``, else 0 (NULL gives 0)."""
+    cond = F.col(column) >= F.lit(median) if median is not None else F.lit(False)
+    return F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("int")
+
+
 def median_label(df: DataFrame, column: str = "recovery_propensity",
                  id_column: str = "sk_id_curr") -> DataFrame:
     """``label`` = 1 where ``column`` is at or above its exact median, else 0 (NULL gives 0)."""
-    median = exact_median(df, column)
-    cond = F.col(column) >= F.lit(median) if median is not None else F.lit(False)
-    return df.select(id_column, column,
-                     F.when(cond, F.lit(1)).otherwise(F.lit(0)).cast("int").alias("label"))
+    return df.select(id_column, column, at_or_above(column, exact_median(df, column)).alias("label"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import math
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -141,6 +142,11 @@ class TrainingResult:
     test_rows: int = 0
 
 
+def require_two_classes(df: DataFrame, label: str = "label") -> None:
+    if df.select(F.count_distinct(label)).first()[0] < 2:
+        raise ValueError("the label has a single class; a classifier cannot be trained")
+
+
 def fit_candidates(frame: TrainingFrame, sided: DataFrame, with_boosted: bool = True,
                    boosted: BoostedTreeSettings = BoostedTreeSettings()) -> TrainingResult:
     """Fit both candidates on the 'train' side, score the 'test' side, pick the champion.
@@ -149,9 +155,7 @@ def fit_candidates(frame: TrainingFrame, sided: DataFrame, with_boosted: bool =
     the logistic regression. Models are not refitted on all rows.
     """
     spark = sided.sparkSession
-    label_kinds = sided.select(F.count_distinct("label")).first()[0]
-    if label_kinds < 2:
-        raise ValueError("the label has a single class; a classifier cannot be trained")
+    require_two_classes(sided)
     train = sized_for_training(with_class_weights(sided.filter(F.col("side") == "train")))
     test = sided.filter(F.col("side") == "test").persist()
     try:
@@ -197,6 +201,7 @@ def save_bundle(result: TrainingResult, frame: TrainingFrame, path: str,
         "feature_columns": frame.features,
         "evaluation": result.evaluation,
         "champion_model": result.champion_name,
+        "model_id": uuid.uuid4().hex,
     }
     spark.createDataFrame([(json.dumps(meta),)], "metadata string").coalesce(1).write.mode(
         "overwrite").text(f"{path}/metadata")
@@ -223,6 +228,11 @@ class ModelBundle:
     def name(self) -> str:
         return self.metadata.get("champion_model") or "model"
 
+    @property
+    def model_id(self) -> str:
+        """Tells this training from earlier ones."""
+        return self.metadata.get("model_id") or ""
+
 
 def load_bundle(spark: SparkSession, path: str) -> ModelBundle:
     model = PipelineModel.load(f"{path}/model")

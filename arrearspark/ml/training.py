@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .frame import TrainingFrame
+from .frame import TrainingFrame, training_frame
 from .models import ModelBundle, fit_candidates, load_bundle, save_bundle, save_model
 from .scoring import predict_scores
 from .splits import stratified_split, time_column, time_split
@@ -22,13 +24,37 @@ def split_frame(frame: TrainingFrame) -> DataFrame:
     return stratified_split(frame.df)
 
 
-def train_and_save(frame: TrainingFrame, path: str, with_boosted: bool = True) -> DataFrame:
+def train_and_save(frame: TrainingFrame, path: str, with_boosted: bool = True,
+                   relation_name: str = "mart_model_features") -> DataFrame:
     """Fit the candidates, save the champion bundle at ``path``, return the metrics table."""
     result = fit_candidates(frame, split_frame(frame), with_boosted=with_boosted)
-    save_bundle(result, frame, path)
+    save_bundle(result, frame, path, relation_name)
     return result.metrics
 
 
+def train_from_each(relations: Mapping[str, DataFrame], with_boosted: bool = True) -> DataFrame:
+    """Train on each relation by itself and report what its label and features are good for.
+
+    One row per relation, with the champion's held-out metrics. Where the label has one class,
+    nothing is trained and the row says so.
+    """
+    report = []
+    for name, relation in relations.items():
+        frame = training_frame(relation)
+        rows, positive, kinds = frame.df.agg(
+            F.count("*"), F.count_if(F.col("label") == 1), F.count_distinct("label")).first()
+        trained = (None,) * 5
+        if kinds > 1:
+            result = fit_candidates(frame, split_frame(frame), with_boosted=with_boosted)
+            best = result.evaluation[result.champion_name]
+            trained = (result.train_rows, result.test_rows, result.champion_name, best["roc_auc"], best["pr_auc"])
+        report.append((name, frame.target_column, len(frame.features), rows, positive, kinds > 1, *trained))
+    return relation.sparkSession.createDataFrame(
+        report, "relation_name string, target_column string, feature_count int, row_count long, "
+                "positive_rows long, trained boolean, train_rows long, test_rows long, champion_model string, "
+                "roc_auc double, pr_auc double")
+
+
 def reload_and_rescore(bundle: ModelBundle, features: DataFrame, path: str) -> DataFrame:
     """Score with ``bundle``, save it at ``path``, reload it in a new session, score again.
 

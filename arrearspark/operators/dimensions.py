@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -12,15 +12,13 @@ from ..functions.columns import first_match, flag, ratio, years_from_days
 DAYS_NOT_APPLICABLE = 365243
 
 
-def dim_customer(application_train: DataFrame) -> DataFrame:
-    """One row per application row: age, income, tenure and gender bands, flags."""
-    a = application_train
+def customer_columns() -> list[Column]:
+    """The customer's age, income, tenure and gender bands and flags, from an application row."""
     age = years_from_days("days_birth")
     income = F.col("amt_income_total")
     employed_missing = F.col("days_employed") == DAYS_NOT_APPLICABLE
     tenure = years_from_days("days_employed")
-    return a.select(
-        F.col("sk_id_curr"),
+    return [
         F.round(age, 1).alias("customer_age_years"),
         first_match([(age < 30, "under_30"), (age < 40, "30_39"), (age < 50, "40_49"),
                      (age < 60, "50_59")], "60_plus").alias("customer_age_band"),
@@ -45,13 +43,17 @@ def dim_customer(application_train: DataFrame) -> DataFrame:
         flag(F.col("flag_own_realty") == "Y").alias("customer_own_realty_flag"),
         F.col("region_rating_client").alias("customer_region_rating_client"),
         F.col("name_income_type").alias("customer_income_type"),
-    )
+    ]
 
 
-def dim_loan(application_train: DataFrame) -> DataFrame:
-    """One row per application row: loan attributes and affordability ratios."""
-    return application_train.select(
-        F.col("sk_id_curr"),
+def dim_customer(applications: DataFrame) -> DataFrame:
+    """One row per application row: age, income, tenure and gender bands, flags."""
+    return applications.select("sk_id_curr", *customer_columns())
+
+
+def loan_columns() -> list[Column]:
+    """The loan's attributes and affordability ratios, from an application row."""
+    return [
         F.col("name_contract_type").alias("loan_contract_type"),
         F.col("amt_credit").alias("loan_amount"),
         F.col("amt_annuity").alias("loan_annuity_amount"),
@@ -71,7 +73,12 @@ def dim_loan(application_train: DataFrame) -> DataFrame:
         F.col("cnt_children").alias("loan_children_count"),
         F.col("cnt_fam_members").alias("loan_family_members_count"),
         F.col("region_rating_client").alias("loan_region_rating_client"),
-    )
+    ]
+
+
+def dim_loan(applications: DataFrame) -> DataFrame:
+    """One row per application row: loan attributes and affordability ratios."""
+    return applications.select("sk_id_curr", *loan_columns())
 
 
 # Risk bands: rank, name, score range and default action.

@@ -22,7 +22,8 @@ def _paid_day() -> Column:
     return F.coalesce(F.col("days_entry_payment"), F.col("days_instalment"))
 
 
-def _installment_order(chronological: bool) -> list[Column]:
+def installment_order(chronological: bool) -> list[Column]:
+    """The sort keys of an account's payment rows, all ascending with NULLs first."""
     paid = _paid_day()
     if chronological:
         keys = [F.col("days_instalment"), paid, F.col("num_instalment_number")]
@@ -30,10 +31,10 @@ def _installment_order(chronological: bool) -> list[Column]:
         keys = [F.col("num_instalment_number"), F.col("days_instalment"), paid]
     keys += [F.col(c) for c in ("sk_id_prev", "num_instalment_version", "amt_instalment",
                                 "amt_payment", "days_entry_payment")]
-    return [k.asc_nulls_first() for k in keys]
+    return keys
 
 
-def _payment_measures(installments_payments: DataFrame) -> DataFrame:
+def payment_measures(installments_payments: DataFrame) -> DataFrame:
     """Payment rows with their days late, paid ratio and shortfall."""
     late = _paid_day() - F.col("days_instalment")
     gap = F.col("amt_instalment") - F.col("amt_payment")
@@ -52,8 +53,9 @@ def fact_installment(installments_payments: DataFrame, chronological: bool = Fal
     day and paid day, across all of its loans. ``chronological=True`` orders
     by due day first instead.
     """
+    order = [key.asc_nulls_first() for key in installment_order(chronological)]
     seq = sequence_within_group(
-        _payment_measures(installments_payments), "sk_id_curr", _installment_order(chronological), "late_days",
+        payment_measures(installments_payments), "sk_id_curr", order, "late_days",
         windows=(3, 6, 12), seq_col="installment_seq", reverse_col="reverse_installment_seq",
         mean_cols=["rolling_3_delay", "rolling_6_delay", "rolling_12_delay"])
     return seq.select(*INSTALLMENT_COLUMNS, "installment_seq", "late_days", "payment_ratio",
@@ -72,7 +74,7 @@ def _lateness() -> list[Column]:
 
 def payment_lateness(installments_payments: DataFrame) -> DataFrame:
     """Account, days late, late flag and bucket per payment row, for summaries that need no order."""
-    return _payment_measures(installments_payments).select("sk_id_curr", "late_days", *_lateness())
+    return payment_measures(installments_payments).select("sk_id_curr", "late_days", *_lateness())
 
 
 def fact_collection_event(fact_installment_df: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import first_match, flag
+from .facts import installment_order, payment_measures
 from .rules import (
     DEFAULT_POLICY, Policy, baseline_propensity_column, outstanding_balance_column,
     segment_columns)
@@ -15,22 +16,33 @@ def _share(part: Column, whole: Column) -> Column:
     return (part.cast("double") / whole.cast("double"))
 
 
-def mart_installment_behavior(fact_installment_df: DataFrame) -> DataFrame:
-    """Per account: lateness counts and shares, delays, payment totals, latest-row values.
+RECENT_ROWS = 12
+
+
+def _latest_payments(measures: DataFrame, chronological: bool) -> DataFrame:
+    """Per account, the latest row's values and the mean delays of its last 3, 6 and 12 rows.
 
-    One grouped hash aggregation, so the partial aggregation runs before the
-    shuffle and a hot account does not load one task.
+    Spark keeps each task's last rows of an account before the shuffle, so a large account
+    sends few rows.
     """
-    f = fact_installment_df
-    # Exactly one row per account has reverse sequence 1: its latest row. Taking
-    # max(when(latest, x)) reads that row's value, NULL included, with plain
-    # numeric buffers that the hash aggregate supports.
-    latest = F.col("reverse_installment_seq") == 1
+    newest = Window.partitionBy("sk_id_curr").orderBy(
+        *[key.desc_nulls_last() for key in installment_order(chronological)])
+    back = F.col("_back")
+    last = measures.withColumn("_back", F.row_number().over(newest)).filter(back <= RECENT_ROWS)
+    return last.groupBy("sk_id_curr").agg(
+        F.max(F.when(back == 1, F.col("payment_ratio"))).alias("_latest_payment_ratio"),
+        F.max(F.when(back == 1, F.col("late_days"))).alias("_latest_late_days"),
+        *[F.avg(F.when(back <= n, F.col("late_days"))).alias(f"_recent_{n}_delay") for n in (3, 6, 12)])
 
-    def at_latest(c: str) -> F.Column:
-        return F.max(F.when(latest, F.col(c)))
 
-    agg = f.groupBy("sk_id_curr").agg(
+def mart_installment_behavior(installments_payments: DataFrame, chronological: bool = False) -> DataFrame:
+    """Per account: lateness counts and shares, delays, payment totals, latest-row values.
+
+    Counts and sums are a plain aggregation of the payment rows; only the last rows of each
+    account are ordered, by instalment number or, if ``chronological``, by due day.
+    """
+    f = payment_measures(installments_payments)
+    totals = f.groupBy("sk_id_curr").agg(
         F.count(F.lit(1)).alias("installment_count"),
         F.count_if(F.col("late_days") > 0).alias("installment_late_count"),
         F.count_if(F.col("late_days") == 0).alias("installment_on_time_count"),
@@ -41,12 +53,11 @@ def mart_installment_behavior(fact_installment_df: DataFrame) -> DataFrame:
         F.sum("amt_instalment").alias("installment_total_instalment_amount"),
         F.sum("amt_payment").alias("installment_total_payment_amount"),
         F.sum("payment_gap").alias("installment_payment_gap_total"),
-        F.sum(F.when(F.col("payment_gap") > 0, F.col("payment_gap")).otherwise(0.0)
-              ).alias("installment_outstanding_balance_proxy"),
-        *[at_latest(c).alias(f"_latest_{c}") for c in (
-            "payment_ratio", "late_days", "rolling_3_delay", "rolling_6_delay",
-            "rolling_12_delay")],
     )
+    # One row of totals and one of latest values per account, NULL accounts included: grouping them
+    # once more pairs them where a join would lose the NULLs.
+    both = totals.unionByName(_latest_payments(f, chronological), allowMissingColumns=True)
+    agg = both.groupBy("sk_id_curr").agg(*[F.max(c).alias(c) for c in both.columns if c != "sk_id_curr"])
     n = F.col("installment_count")
     return agg.select(
         "sk_id_curr", "installment_count", "installment_late_count",
@@ -56,13 +67,14 @@ def mart_installment_behavior(fact_installment_df: DataFrame) -> DataFrame:
         _share(F.col("installment_on_time_count"), n).alias("installment_on_time_ratio"),
         "installment_avg_payment_ratio", "installment_sum_payment_ratio",
         "installment_total_instalment_amount", "installment_total_payment_amount",
-        "installment_payment_gap_total", "installment_outstanding_balance_proxy",
+        "installment_payment_gap_total",
+        F.col("installment_payment_gap_total").alias("installment_outstanding_balance_proxy"),
         F.col("_latest_payment_ratio").alias("installment_latest_payment_ratio"),
         F.col("_latest_late_days").alias("installment_latest_late_days"),
-        F.col("_latest_rolling_3_delay").alias("installment_recent_3_delay_avg"),
-        F.col("_latest_rolling_6_delay").alias("installment_recent_6_delay_avg"),
-        F.col("_latest_rolling_12_delay").alias("installment_recent_12_delay_avg"),
-        (F.col("_latest_rolling_3_delay") - F.col("_latest_rolling_12_delay")
+        F.col("_recent_3_delay").alias("installment_recent_3_delay_avg"),
+        F.col("_recent_6_delay").alias("installment_recent_6_delay_avg"),
+        F.col("_recent_12_delay").alias("installment_recent_12_delay_avg"),
+        (F.col("_recent_3_delay") - F.col("_recent_12_delay")
          ).alias("installment_delay_trend"),
         (F.col("_latest_payment_ratio") - F.col("installment_avg_payment_ratio")
          ).alias("installment_payment_ratio_trend"),

@@ -136,7 +136,28 @@ def compare_scores(contact_priority: DataFrame, scored_accounts: DataFrame) -> D
     )
 
 
+# Column of the work queue -> its name in a comparison, where the run's name goes before it.
+_COMPARED = {"proxy_recovery_label": "label", "monthly_recent_3_stress_rate": "stress_rate",
+             "recovery_propensity_baseline": "propensity", "priority_score_baseline": "score",
+             "priority_rank": "rank", "priority_decile": "decile"}
+
+
+def compare_queues(default: DataFrame, option: DataFrame) -> DataFrame:
+    """Two work queues over the same accounts side by side, and how far each row moves.
+
+    An application sent twice has several rows in each queue; they pair in rank order.
+    """
+    def renamed(queue: DataFrame, run: str) -> DataFrame:
+        return queue.select("sk_id_curr", "priority_rank",
+                            *[F.col(c).alias(f"{run}_{name}") for c, name in _COMPARED.items()])
+
+    both = pair_by_rank(renamed(default, "default"), renamed(option, "option"))
+    return both.select("sk_id_curr", *[f"{run}_{name}" for name in _COMPARED.values() for run in ("default", "option")],
+                       (F.col("default_rank") - F.col("option_rank")).alias("rank_change"))
+
+
 __all__ = [
     "vw_kpi_summary", "vw_recovery_cohort_summary", "vw_channel_summary", "top_decile_queue",
     "aging_distribution", "score_distribution", "compare_scores",
+    "compare_queues",
 ]

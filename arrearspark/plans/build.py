@@ -46,8 +46,9 @@ class StagingVersions:
 # The tables grouped by dependency: each level reads only staging and earlier levels.
 BUILD_LEVELS = [
     ["dim_customer", "dim_loan", "dim_risk_band", "dim_channel", "fact_installment",
-     "fact_previous_loan", "fact_bureau_snapshot", "fact_account_monthly_snapshot"],
-    ["fact_collection_event", "dim_time", "mart_installment_behavior", "mart_bureau_history",
+     "fact_previous_loan", "fact_bureau_snapshot", "fact_account_monthly_snapshot",
+     "mart_installment_behavior"],
+    ["fact_collection_event", "dim_time", "mart_bureau_history",
      "mart_previous_application_summary", "mart_monthly_behavior"],
     ["mart_recovery_labels"],
     ["mart_model_features"],

@@ -21,11 +21,15 @@ class RelationGraph:
     """Dimension, fact, mart, queue, report and quality relations over staging tables.
 
     ``staging`` maps a staging table name to its DataFrame (for example
-    :class:`~arrearspark.sources.staging.StagingTables`).
+    :class:`~arrearspark.sources.staging.StagingTables`). ``chronological`` reads each account's
+    latest payments by due day, and ``newest_months`` its stress rates over the newest months.
     """
 
     def __init__(self, spark: SparkSession, staging: Mapping[str, DataFrame] | StagingTables,
-                 policy: Policy = DEFAULT_POLICY):
+                 policy: Policy = DEFAULT_POLICY, chronological: bool = False,
+                 newest_months: bool = False):
+        self.chronological = chronological
+        self.newest_months = newest_months
         self.spark = spark
         self.staging = staging
         self.policy = policy
@@ -90,7 +94,7 @@ class RelationGraph:
     # Marts
     @cached_property
     def mart_installment_behavior(self) -> DataFrame:
-        return marts.mart_installment_behavior(self.fact_installment)
+        return marts.mart_installment_behavior(self._s("installments_payments"), self.chronological)
 
     @cached_property
     def mart_bureau_history(self) -> DataFrame:
@@ -102,7 +106,7 @@ class RelationGraph:
 
     @cached_property
     def mart_monthly_behavior(self) -> DataFrame:
-        return marts.mart_monthly_behavior(self.fact_account_monthly_snapshot)
+        return marts.mart_monthly_behavior(self.fact_account_monthly_snapshot, self.newest_months)
 
     @cached_property
     def monthly_behavior_newest_months(self) -> DataFrame:

@@ -79,17 +79,15 @@ def workspace_for(spark: SparkSession, data_dir: str, purpose: str) -> str:
 
 
 def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
-    """A short key of the files directly under a folder: their names, lengths and times.
-
-    A table stored as a folder of files counts with those files.
-    """
+    """A short key of all files under a folder, however deep: their names, lengths and times."""
     jvm = spark.sparkContext._jvm
     fs = jvm.org.apache.hadoop.fs.Path(data_dir).getFileSystem(
         spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(jvm.org.apache.hadoop.fs.Path(data_dir), True)
     found = []
-    for entry in fs.listStatus(jvm.org.apache.hadoop.fs.Path(data_dir)):
-        for file in fs.listStatus(entry.getPath()) if entry.isDirectory() else [entry]:
-            found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
+    while files.hasNext():
+        file = files.next()
+        found.append(f"{file.getPath()} {file.getLen()} {file.getModificationTime()}")
     return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 

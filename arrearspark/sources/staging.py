@@ -70,32 +70,46 @@ def _parsed(field: T.StructField) -> Column:
     return F.when(text.isNotNull() & value.isNull(), F.raise_error(problem)).otherwise(value)
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a record of a CSV may reach over several lines: some line has an odd number of quotes."""
+    quotes = F.length(F.regexp_replace("value", '[^"]', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None,
                    null_tokens: tuple[str, ...] | list[str] = tuple(CSV_NULL_TOKENS),
-                   multiline: bool = False) -> DataFrame:
+                   multiline: bool | None = None) -> DataFrame:
     """Read a header CSV with the declared schema; text keeps case and spaces.
 
-    Every column is read as text first, the raw-null tokens (if any) are
-    mapped to NULL, and the declared types are applied. Whole numbers may be
-    written like ``12.0``; a value that its type cannot hold fails the read.
-    An unquoted empty field is NULL and a quoted empty field is the empty
-    string. Large files split across tasks, unless ``multiline`` allows
-    quoted line breaks, which parses each file in one task.
+    Every column is read as text first, then the declared types are applied.
+    An unquoted empty field is NULL and a quoted one is the empty string. The
+    raw-null tokens (if any) are NULL in all but declared text columns, whose
+    text is kept as it is. Whole numbers may be written like ``12.0``. A value
+    that its type cannot hold, and a record with too few or too many fields,
+    fail the read.
+
+    Files are split across tasks, unless a quoted field holds a line break:
+    then each file is parsed in one task. ``multiline`` says so where it is
+    known; by default the files are searched for such fields first.
     """
+    if multiline is None:
+        multiline = has_quoted_line_breaks(spark, path)
     raw = (spark.read.option("header", True).option("escape", '"')
            .option("multiLine", multiline)
            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
            .option("nullValue", "").option("emptyValue", QUOTED_EMPTY)
-           .option("inferSchema", False)
+           .option("inferSchema", False).option("mode", "FAILFAST")
            .csv(path))
     tokens = list(null_tokens)
+    texts = {f.name for f in schema.fields if isinstance(f.dataType, T.StringType)} if schema else set()
 
     def clean(c: str) -> Column:
+        name = c.lstrip(BYTE_ORDER_MARK).strip().lower()
         value = F.col(f"`{c}`")
         value = F.when(value == QUOTED_EMPTY, F.lit("")).otherwise(value)
-        if tokens:
+        if tokens and name not in texts:
             value = F.when(value.isin(tokens), F.lit(None)).otherwise(value)
-        return value.alias(c.lstrip(BYTE_ORDER_MARK).strip().lower())
+        return value.alias(name)
 
     cleaned = raw.select(*[clean(c) for c in raw.columns])
     if schema is None:

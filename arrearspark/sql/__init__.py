@@ -17,11 +17,9 @@ _HERE = Path(__file__).parent
 # Relations each SQL file reads besides the staging tables.
 DEPENDS_ON: dict[str, list[str]] = {
     "fact_collection_event": ["fact_installment"],
-    "dim_time": ["fact_account_monthly_snapshot"],
     "mart_installment_behavior": ["fact_installment"],
     "mart_bureau_history": ["fact_bureau_snapshot"],
     "mart_previous_application_summary": ["fact_previous_loan"],
-    "mart_monthly_behavior": ["fact_account_monthly_snapshot"],
     "monthly_behavior_newest_months": ["fact_account_monthly_snapshot"],
     "mart_recovery_labels": ["mart_installment_behavior"],
     "contact_first_slice": ["mart_installment_behavior", "mart_recovery_labels", "dim_loan"],

@@ -218,3 +218,20 @@ def test_build_runs_caller_sql_over_its_tables(spark, scratch_dir):
                "SELECT count(*) AS n FROM mart_contact_priority; -- the whole queue;\n")
     build_warehouse(spark, wh, sql_files=[f"{scratch_dir}/own.sql"])
     assert spark.table("own_queue").first()["n"] == 3
+
+
+def test_quoted_line_breaks_and_short_records_in_raw_files(spark, scratch_dir):
+    # Made-up raw records: one with a line break inside quotes, text that looks like NULL, and odd numbers.
+    folder = f"{scratch_dir}/raw"
+    os.makedirs(folder)
+    head = "SK_ID_CURR,CODE_GENDER,ORGANIZATION_TYPE,CNT_CHILDREN\n"
+    write_text(f"{folder}/application_test.csv", head + '1.0,F,"line one\nline ""two""",2.0\n2,NA,"",\n3,,x,nan\n')
+    source, = discover_sources(spark, folder)
+    rows = {r.sk_id_curr: (r.code_gender, r.organization_type, r.cnt_children)
+            for r in read_source(spark, source).collect()}
+    assert rows == {1: ("F", 'line one\nline "two"', 2), 2: ("NA", "", None), 3: (None, "x", None)}
+    for bad in ("1,F\n", "1,F,x,1.5\n", "one,F,x,1\n", '1,F,"a\nb",1,9\n'):
+        write_text(f"{folder}/application_test.csv", head + bad)
+        spark.catalog.refreshByPath(folder)
+        with pytest.raises(Exception, match="(?i)malformed|cannot hold"):
+            read_source(spark, source).collect()
