@@ -2,7 +2,8 @@
 
 Training counts the character bigrams and trigrams of every labelled text, hashed
 into a fixed number of buckets. The log-probability matrix (buckets x languages) is
-broadcast, and batches of texts are scored by sparse lookups into it.
+broadcast, and batches of texts are scored by sparse lookups into it. Where a corpus states very
+many languages, the matrix is broadcast in parts, each scored in a pass of its own.
 """
 
 from __future__ import annotations
@@ -16,21 +17,33 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from arrearspark.llm.textblocks import extended, sums_by_text, text_slices
+from arrearspark.llm.textblocks import sums_by_text, text_slices
+from arrearspark.session import checkpoint_dir
 
 BUCKETS = 1 << 15
 BLOCK = 1 << 12
-MAX_LANGUAGES = 512
+LANGUAGES_AT_ONCE = 256  # a part of the matrix has 128 KB for each language
 UNDETERMINED = "und"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Learned languages with their log priors and n-gram log probabilities."""
+    """Learned languages with their log priors, and the stored counts of their n-grams."""
 
     languages: list[str]
     log_priors: np.ndarray
-    log_probabilities: np.ndarray  # languages x BUCKETS, float32
+    counts: DataFrame  # lang, block of buckets, texts, counts
+    smoothing: float
+
+    def log_probabilities(self, first: int) -> np.ndarray:
+        """N-gram log probabilities (languages x BUCKETS) of one part of the languages."""
+        names = self.languages[first:first + LANGUAGES_AT_ONCE]
+        counts = np.full((len(names), BUCKETS // BLOCK, BLOCK), self.smoothing)
+        places = {name: at for at, name in enumerate(names)}
+        for row in self.counts.where(F.col("lang").between(names[0], names[-1])).toLocalIterator():
+            counts[places[row.lang], row.block] += row.counts
+        counts = counts.reshape(-1, BUCKETS)
+        return np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32)
 
 
 @lru_cache(maxsize=1)
@@ -104,59 +117,59 @@ def _add(group: pa.Table) -> pa.Table:
 def train_language_model(labelled: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     """Fit the model to ``labelled`` (text, lang); rows without a lang are left out.
 
-    Every text is counted whole. Each task adds up its own texts, so the driver
-    receives one matrix of BUCKETS numbers for each language, whatever the input size.
-    No labelled row gives a model without languages; more than MAX_LANGUAGES
-    distinct values raise an error.
+    Every text is counted whole. Each task adds up its own texts, and the sums are stored in the
+    checkpoint folder: BUCKETS numbers for each language, whatever the input size. No labelled
+    row gives a model without languages.
     """
     schema = "lang string, block int, texts long, counts array<long>"
-    rows = (labelled.where(F.col("lang").isNotNull()).select("text", "lang")
-            .mapInArrow(_count, schema)
-            .groupBy("lang", "block").applyInArrow(_add, schema)
-            .limit(MAX_LANGUAGES * BUCKETS // BLOCK + 1).collect())
-    languages = sorted({row.lang for row in rows})
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} distinct languages in the training rows")
-    counts = np.zeros((len(languages), BUCKETS // BLOCK, BLOCK))
-    texts = np.zeros(len(languages))
-    for row in rows:
-        counts[languages.index(row.lang), row.block] = row.counts
-        texts[languages.index(row.lang)] = row.texts
-    counts = counts.reshape(-1, BUCKETS) + smoothing
-    return LanguageModel(languages, np.log(texts / max(texts.sum(), 1)),
-                         np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32))
+    checkpoint_dir(labelled.sparkSession)
+    counts = (labelled.where(F.col("lang").isNotNull()).select("text", "lang")
+              .mapInArrow(_count, schema).groupBy("lang", "block").applyInArrow(_add, schema).checkpoint())
+    rows = counts.where("block = 0").select("lang", "texts").orderBy("lang").collect()
+    texts = np.array([row.texts for row in rows], dtype=float)
+    return LanguageModel([row.lang for row in rows], np.log(texts / max(texts.sum(), 1)), counts, smoothing)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score`` (the posterior of that language) to every row.
 
     Texts are read whole. NULL, empty and letterless texts are ``und`` with score 0, and so is
-    every text if the model has no languages. Ties go to the alphabetically first language.
-    Existing columns with the two names are replaced.
+    every text if the model has no languages. Ties go to the alphabetically first language, and
+    repeated rows get the same answer. Existing columns with the two names are replaced.
     """
-    docs = docs.drop("lang_pred", "lang_score")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    names = docs.columns
+    names = [c for c in docs.columns if c not in ("lang_pred", "lang_score")]
+    # Of the languages so far: the best, its log likelihood, and all likelihoods in units of that one.
+    found = docs.select(*names, F.lit(UNDETERMINED).alias("lang_pred"), F.struct(
+        F.lit(-np.inf).alias("best"), F.lit(0.0).alias("total")).alias("lang_score"))
+    for first in range(0, len(model.languages), LANGUAGES_AT_ONCE):
+        found = _compare(found, model, first)
+    return found.select(*names, "lang_pred", F.when(F.col("lang_score.total") > 0, 1 / F.col("lang_score.total"))
+                        .otherwise(0.0).alias("lang_score"))
+
+
+def _compare(found: DataFrame, model: LanguageModel, first: int) -> DataFrame:
+    """Let one part of the languages compete with the best of the parts before it."""
+    part = slice(first, first + LANGUAGES_AT_ONCE)
+    shared = found.sparkSession.sparkContext.broadcast(
+        (np.array(model.languages[part], dtype=object), model.log_priors[part], model.log_probabilities(first)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        languages = np.array([*shared.value.languages, UNDETERMINED], dtype=object)
+        languages, log_priors, log_probabilities = shared.value
         for batch in batches:
-            best = np.full(len(batch), len(languages) - 1)
-            sure = np.zeros(len(batch))
+            best = batch.column("lang_pred").to_numpy(zero_copy_only=False).copy()
+            top, total = (values.to_numpy().copy() for values in batch.column("lang_score").flatten())
             for rows, data, offsets in text_slices(batch.column("text")):
                 buckets, bounds, letters = ngram_buckets(data, offsets)
-                if len(languages) == 1:
-                    continue
-                logs = np.stack([sums_by_text(of[buckets], bounds)
-                                 for of in shared.value.log_probabilities], axis=1)
-                logs += shared.value.log_priors
-                top = logs.argmax(axis=1)
-                with_letters = letters > 0
-                posterior = 1 / np.exp(logs - logs.max(axis=1, keepdims=True)).sum(axis=1)
-                best[rows] = np.where(with_letters, top, len(languages) - 1)
-                sure[rows] = np.where(with_letters, posterior, 0.0)
+                logs = np.stack([sums_by_text(of[buckets], bounds) for of in log_probabilities], axis=1)
+                logs += log_priors
+                highest = np.maximum(logs.max(axis=1), top[rows])
+                sums = np.exp(logs - highest[:, None]).sum(axis=1) + total[rows] * np.exp(top[rows] - highest)
+                lettered = letters > 0
+                best[rows] = np.where(lettered & (highest > top[rows]), languages[logs.argmax(axis=1)], best[rows])
+                total[rows], top[rows] = np.where(lettered, sums, 0.0), np.where(lettered, highest, top[rows])
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(languages[best], pa.string()), pa.array(sure)],
-                names=[*names, "lang_pred", "lang_score"])
+                [*batch.columns[:-2], pa.array(best, pa.string()),
+                 pa.StructArray.from_arrays([pa.array(top), pa.array(total)], ["best", "total"])],
+                names=batch.schema.names)
 
-    return docs.mapInArrow(score, extended(docs, "lang_pred string, lang_score double"))
+    return found.mapInArrow(score, found.schema)

@@ -162,7 +162,8 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     Returns a row per piece: doc_id, start (in its document), length, ids_crc32, doc_tokens,
     sequence_id, offset (in its sequence), and the ids as little-endian 32-bit integers, NULL
     unless ``with_ids``. An end token follows each document, so NULL and empty texts have one
-    token, and repeated ids are packed like any other rows. Other columns are left out.
+    token, and repeated rows and ids are packed like any others. An empty table gives an empty
+    result. Other columns are left out.
 
     ``tokenizer`` is the path, on the driver, of a vocabulary of the tokenizers library that
     splits at white space first; by default word_bpe_49k.json in the folder TOKENIZER_DIR.
@@ -174,8 +175,9 @@ def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: int
     groups = max(1, round(pieces.count() / GROUP_PIECES))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches)) if (first := next(batches, None)) is None \
-            else pa.Table.from_batches([first, *batches])
+        if not (group := list(batches)):
+            return
+        table = pa.Table.from_batches(group)
         lengths = table.column("length").to_pylist()
         full = [[place] for place, length in enumerate(lengths) if length == capacity]
         rest = [place for place, length in enumerate(lengths) if length < capacity]

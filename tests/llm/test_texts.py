@@ -11,18 +11,25 @@ import hashlib
 import math
 import random
 import re
+import time
 from collections import Counter
+from itertools import combinations, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from arrearspark.llm.boilerplate import extract_main_text, fit_block_evidence, main_text, train_block_evidence
+from arrearspark.llm import language
+from arrearspark.llm.boilerplate import (
+    extract_main_text, fit_block_evidence, main_text, minimum_cut, train_block_evidence)
 from arrearspark.llm.decontamination import find_benchmark_passages
 from arrearspark.llm.language import identify_language, train_language_model
 from arrearspark.llm.languagemodel import score_texts
 from arrearspark.llm.languagemodel import train_language_model as train_bigrams
+from arrearspark.llm.neardup import near_duplicates
+from arrearspark.llm.packing import pack_documents
 from arrearspark.llm.queries import archive_records
 from arrearspark.llm.quality import score_quality, train_quality_model
+from arrearspark.llm.search import top_k_inner_products
 from arrearspark.llm.toxicity import score_toxicity, train_toxicity_model
 from arrearspark.llm.warc import mark_revisits, register_warc
 from corpus_pipeline import documents_in_a_language
@@ -228,6 +235,87 @@ def test_main_text_inside_a_marked_wrapper(wrapper, inner):
     assert [main_text(page(wrapper, inner, b), evidence) for b in bodies] == [" ".join(a) for a in articles]
 
 
+def _page_of(*parts: str) -> str:
+    return "<body><nav><a href='/'>Home</a></nav>" + "".join(parts) + "<footer>Imprint</footer></body>"
+
+
+@pytest.fixture(scope="module")
+def block_evidence():
+    draw = random.Random(12)
+    return fit_block_evidence(_page_of("<article>", *(f"<p>{_prose(draw, 25)}</p>" for _ in range(4)), "</article>")
+                              for _ in range(20))
+
+
+@pytest.mark.parametrize("notice", [
+    "<div class='ad'>", "<div class='newsletter'>", "<section id='cookie-notice'>", "<div class='sidebar'>", "<form>"])
+def test_surroundings_go_whatever_they_hold(block_evidence, notice):
+    draw = random.Random(3)
+    text = [_prose(draw, 25) for _ in range(4)]
+    extra = f"{notice}<p>{_prose(draw, 12)}</p><p>{_prose(draw, 30)}</p>{notice.split()[0].replace('<', '</').rstrip('>')}>"
+    body = [f"<p>{t}</p>" for t in text]
+    for tag in ("article", "main", "div"):
+        inside = _page_of(f"<{tag}>", *body[:2], extra, *body[2:], f"</{tag}>")
+        behind = _page_of(extra, f"<{tag}>", *body, f"</{tag}>", extra)
+        assert main_text(inside, block_evidence) == main_text(behind, block_evidence) == " ".join(text)
+
+
+def test_the_cut_decides_where_names_are_wrong(block_evidence):
+    draw = random.Random(5)
+    text = [_prose(draw, 25) for _ in range(3)]
+    links = "".join(f"<li><a href='/{i}'>Topic {i}</a></li>" for i in range(5))
+    page = _page_of("<article>", f"<p>{text[0]}</p><div class='widget'><p>{text[1]}</p></div><p>{text[2]}</p>",
+                    f"</article><ul>{links}</ul><div class='widget'><ul>{links}</ul></div>")
+    assert main_text(page, block_evidence) == " ".join(text)
+
+
+def test_minimum_cut_equals_the_cheapest_of_all_labellings():
+    draw = random.Random(2)
+    for _ in range(500):
+        size = draw.randrange(1, 8)
+        evidence = [draw.choice([-3, -1, 0, 0.5, 2, 3]) for _ in range(size)]
+        edges = {pair: draw.choice([0.5, 1, 2]) for pair in combinations(range(size), 2) if draw.random() < 0.5}
+
+        def cost(labels) -> float:
+            return (sum(abs(e) for e, kept in zip(evidence, labels, strict=True) if (e > 0) != kept)
+                    + sum(w for (a, b), w in edges.items() if labels[a] != labels[b]))
+
+        cheapest = min(cost(labels) for labels in product([False, True], repeat=size))
+        assert cost(minimum_cut(evidence, edges)) == pytest.approx(cheapest)
+
+
+@pytest.mark.parametrize("part", ['<a "', "<div>x</span>", "<!", "<head>", "<b>x</p>", '<a x="', "<p><a>y</a>"])
+def test_broken_pages_take_time_in_proportion(block_evidence, part):
+    begun = time.process_time()
+    main_text(part * (1_000_000 // len(part)), block_evidence)
+    assert time.process_time() - begun < 30
+
+
+def test_more_languages_than_one_part_of_the_matrix(spark, documents, monkeypatch):
+    # Made-up languages: each has two syllables of its own.
+    monkeypatch.setattr(language, "LANGUAGES_AT_ONCE", 250)
+    texts = [f"{chr(97 + i % 26)}{chr(97 + i // 26)}q {chr(97 + i // 26)}{chr(97 + i % 26)}z " * 20 for i in range(600)]
+    model = train_language_model(spark.createDataFrame(
+        [(text, f"language {i:03}") for i, text in enumerate(texts)], "text string, lang string"))
+    found = identify_language(documents(texts + [None, "7"]), model).orderBy("doc_id").collect()
+    assert len(model.languages) == 600 and [r.lang_pred for r in found[600:]] == ["und"] * 2
+    assert sum(r.lang_pred == f"language {r.doc_id:03}" for r in found[:600]) > 550
+    assert all(0.3 < r.lang_score <= 1 for r in found[:600])
+
+
+def test_every_operator_takes_an_empty_table(spark, documents, scratch_dir, block_evidence):
+    none = documents([]).withColumn("lang", F.lit("x"))
+    languages = train_language_model(none)
+    assert languages.languages == [] and identify_language(none, languages).count() == 0
+    assert score_texts(none, train_bigrams(none)).count() == 0
+    assert pack_documents(none).count() == 0
+    assert near_duplicates(none).count() == 0
+    assert score_toxicity(none, train_toxicity_model(none, _labels(spark, [], "toxic"))).count() == 0
+    assert find_benchmark_passages(none, none.selectExpr("n_words item_id", "text")).count() == 0
+    assert extract_main_text(spark.createDataFrame([], "html string"), block_evidence).count() == 0
+    vectors = spark.createDataFrame([], "vec_id long, vector array<double>")
+    assert top_k_inner_products(vectors, F.lit(True)).count() == 0
+
+
 def test_archives_return_every_payload_once(spark, scratch_dir):
     payloads = [b"one", b"two\r\n\r\nWARC/1.0\r\n", b"one", None, b"", b"x" * 300_000, b"one"]
     pages = spark.createDataFrame(list(enumerate(payloads)), "page_id long, payload binary")
