@@ -20,22 +20,26 @@ from arrearspark.session import checkpoint_dir
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the documents that the quality classifier, trained on the labelled ones, calls good."""
+    """Keep the documents that the quality classifier, trained on the labelled ones, calls good.
+
+    NULL and empty texts are judged like others, and repeated rows stay or go together.
+    """
     model = train_quality_model(docs, spark.read.parquet(f"{data_dir}/labels.parquet"))
     return score_quality(docs, model).where("quality_good = 1").select(docs.columns)
 
 
 def documents_in_a_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Correct each document's language, and drop documents that are in none.
+    """Name the language of documents that state none, and drop documents that are in none.
 
-    The languages are learned from the documents that state theirs. If none does, all documents
-    with a letter are kept, and their lang stays NULL.
+    The languages are learned from the documents that state theirs, and stay as stated. If none
+    does, all documents with a letter are kept, and their lang stays NULL. Documents without a
+    letter, so NULL and empty texts as well, are dropped; repeated rows stay or go together.
     """
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = identify_language(docs, model).where(f"lang_pred <> '{UNDETERMINED}'")
-    return found.withColumn("lang", found.lang_pred).select(docs.columns)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,13 +51,20 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def documents_without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
+    """Drop documents that hold a passage of a benchmark item.
+
+    NULL and empty texts hold none. Repeated rows stay or go together.
+    """
     benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
     return find_benchmark_passages(docs, benchmark).where("n_hit = 0").select(docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Say for each piece of each document where in which training sequence it lies."""
+    """Say for each piece of each document where in which training sequence it lies.
+
+    NULL and empty texts are one end token, and repeated rows are packed each for itself. No
+    documents give no pieces.
+    """
     return pack_documents(docs, with_ids=False).drop("ids")
 
 
