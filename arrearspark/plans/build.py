@@ -9,7 +9,7 @@ last table is written.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -59,15 +59,18 @@ CONCURRENT_WRITES = 4
 
 
 def build_warehouse(spark: SparkSession, warehouse: Warehouse,
-                    policy: Policy = DEFAULT_POLICY, sql_files: Sequence[str] = ()) -> DataFrame:
+                    policy: Policy = DEFAULT_POLICY, sql_files: Sequence[str] = (),
+                    prepared: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Rebuild the 19 tables and 8 views from staging; one row per relation with its count.
 
     Levels run in dependency order; the tables of one level are independent
     and are written concurrently. Every table is read back from its files
     before the next level is planned. ``sql_files`` run last, over the new build.
+    Relations given in ``prepared`` are written as they are; the others are derived from them.
     """
     staging = warehouse.staging_paths()
     graph = RelationGraph(spark, StagingVersions(spark, staging), policy)
+    graph.__dict__.update(prepared or {})
     build_id = warehouse.new_version_id()
     counts: dict[str, int] = {}
 
