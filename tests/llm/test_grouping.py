@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 from arrearspark.llm import components
 from arrearspark.llm.neardup import near_duplicates
 from arrearspark.llm.packing import balanced_windows, pack_documents
+from arrearspark.llm import search
 from arrearspark.llm.search import top_k_inner_products
 
 
@@ -107,7 +108,8 @@ def test_search_matches_brute_force(spark):
     rows = [(i, [float(x) for x in p]) for i, p in enumerate(points)]
     odd = [(1000, None), (1001, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (1002, [float("nan")] * 6),
            (1003, [float("inf")] * 6), (None, [9.0] * 6), (1004, [1.0, 2.0])]
-    found = top_k_inner_products(spark.createDataFrame(rows + odd, "vec_id long, vector array<double>"),
+    twice = rows[:120] * 2 + [(3, [9.0] * 6)]  # an id counts once, with its least vector
+    found = top_k_inner_products(spark.createDataFrame(rows + odd + twice, "vec_id long, vector array<double>"),
                                  F.col("vec_id") % 50 == 0, 5).collect()
     for query in range(0, 700, 50):
         scores = points @ points[query]
@@ -116,3 +118,25 @@ def test_search_matches_brute_force(spark):
             (r for r in found if r.query_id == query), key=lambda r: r.rank)] == [
                 (i, scores[i]) for i in order]
     assert {r.query_id for r in found} == set(range(0, 700, 50))
+
+
+def test_search_leaves_out_cells_of_clustered_vectors(spark, monkeypatch):
+    monkeypatch.setattr(search, "DATA_BLOCK", 100)
+    draw = np.random.default_rng(7)
+    centers = np.eye(20) * 100
+    points = np.round(centers[draw.integers(0, 20, 3000)] + draw.normal(0, 3, (3000, 20)))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, vector array<double>")
+    found = top_k_inner_products(table, F.col("vec_id") % 50 == 0, 5).orderBy("query_id", "rank").collect()
+    expected = []
+    for query in range(0, 3000, 50):
+        scores = points @ points[query]
+        best = [i for i in np.lexsort((np.arange(3000), -scores)) if i != query][:5]
+        expected += [(query, at + 1, i, scores[i]) for at, i in enumerate(best)]
+    assert [tuple(r) for r in found] == expected
+    placed, cells = search.into_cells(table, 3000)
+    kth = {r.query_id: r.score for r in found if r["rank"] == 5}
+    queries = placed.where("vec_id % 50 = 0").select("vec_id", "vector", "width", "cell").join(
+        spark.createDataFrame(list(kth.items()), "vec_id long, least double"), "vec_id")
+    rows = {c: n for c, n in enumerate(cells[20].rows)}
+    visited = sum(rows[r.cell] for r in search.cells_to_visit(queries, cells).collect())
+    assert visited < 0.3 * 60 * 3000  # most pairs are never scored
