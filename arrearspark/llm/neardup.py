@@ -24,6 +24,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 BANDS = 40
 BAND_ROWS = 6  # at 80 % similarity, all bands miss a pair 5 times in a million
+# Sets with fewer shingles than this in common are 80 % alike only if one has a single shingle more.
+SMALL_SET = 10
 _SLOTS = BANDS * BAND_ROWS
 _STEPS = np.array([s for s in range(1, _SLOTS) if np.gcd(s, _SLOTS) == 1], dtype=np.int64)
 
@@ -76,17 +78,30 @@ def _bands(signature: np.ndarray) -> np.ndarray:
     return mix((parts * factors).sum(axis=2) + np.arange(BANDS, dtype=np.uint64)).astype(np.int64)
 
 
+def _small_set_keys(shingles: np.ndarray) -> np.ndarray:
+    """Keys of a small set and of all sets that lack one of its shingles.
+
+    Signatures of few shingles can miss a pair. These keys meet wherever one set has a shingle more.
+    """
+    if not 0 < len(shingles) < SMALL_SET:
+        return np.zeros(0, np.int64)
+    each = mix(shingles ^ np.uint64(0xD6E8FEB86659FD93))
+    return mix(np.append(each.sum() - each, each.sum())).view(np.int64)
+
+
 def _signatures(docs: DataFrame, size: int) -> DataFrame:
     """(doc_id, n_shingles, digest of the set, bands) of every document."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = 0
             for sets in shingle_sets(batch.column("text"), size):
+                bands = [np.concatenate([b, _small_set_keys(s)])
+                         for b, s in zip(_bands(superminhash(sets)), sets, strict=True)]
                 digests = [hashlib.blake2b(s, digest_size=16).digest() for s in sets]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[at:at + len(sets)],
                      pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()),
-                     pa.array(list(_bands(superminhash(sets))), pa.list_(pa.int64()))],
+                     pa.array(bands, pa.list_(pa.int64()))],
                     names=["doc_id", "n_shingles", "digest", "bands"])
                 at += len(sets)
 

@@ -140,3 +140,13 @@ def test_search_leaves_out_cells_of_clustered_vectors(spark, monkeypatch):
     rows = {c: n for c, n in enumerate(cells[20].rows)}
     visited = sum(rows[r.cell] for r in search.cells_to_visit(queries, cells).collect())
     assert visited < 0.3 * 60 * 3000  # most pairs are never scored
+
+
+def test_short_texts_with_one_shingle_more_are_always_linked(spark):
+    texts = []
+    for pair in range(1500):
+        words = [f"w{pair}x{i}" for i in range(6)]
+        texts += [" ".join(words[:5]), " ".join(words)]  # 4 and 5 pairs of words: 80 % alike
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates(docs, shingle_words=2).collect()
+    assert all(r.component_id == r.doc_id - r.doc_id % 2 for r in found)
