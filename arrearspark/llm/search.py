@@ -60,7 +60,9 @@ def cover_tree(points: np.ndarray, rows: np.ndarray | None = None) -> Node:
         distance = np.linalg.norm(own - own[nearest.argmax()], axis=1)
         cover[distance < nearest] = child
         nearest = np.minimum(nearest, distance)
-    node.children = [cover_tree(points, rows[cover == c]) for c in np.unique(cover)]
+    # Points without clusters are not covered by a few balls of half the size: they stay together.
+    if nearest.max() <= node.radius / 2:
+        node.children = [cover_tree(points, rows[cover == c]) for c in np.unique(cover)]
     return node
 
 
@@ -103,8 +105,12 @@ def dual_tree_search(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray
             scores = queries[one.rows] @ points[other.rows].T
             near = np.broadcast_to(ids[other.rows], scores.shape)
             scores[query_ids[one.rows][:, None] == near] = -np.inf
-            best_ids[one.rows], best[one.rows] = _best(
-                np.hstack([best_ids[one.rows], near]), np.hstack([best[one.rows], scores]), k)
+            floor = np.maximum(best[one.rows, -1], least[one.rows])
+            good = scores >= floor[:, None]
+            rows, columns = one.rows[good.any(axis=1)], good.any(axis=0)
+            best_ids[rows], best[rows] = _best(
+                np.hstack([best_ids[rows], near[good.any(axis=1)][:, columns]]),
+                np.hstack([best[rows], scores[good.any(axis=1)][:, columns]]), k)
     return best_ids, best
 
 
