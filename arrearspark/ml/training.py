@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,9 +39,8 @@ def train_from_each(relations: Mapping[str, DataFrame], with_boosted: bool = Tru
     One row per relation, with the champion's held-out metrics. Where the label has one class,
     nothing is trained and the row says so.
     """
-    report = []
-    for name, relation in relations.items():
-        frame = training_frame(relation)
+    def train(name: str) -> tuple:
+        frame = training_frame(relations[name])
         rows, positive, kinds = frame.df.agg(
             F.count("*"), F.count_if(F.col("label") == 1), F.count_distinct("label")).first()
         trained = (None,) * 5
@@ -48,8 +48,12 @@ def train_from_each(relations: Mapping[str, DataFrame], with_boosted: bool = Tru
             result = fit_candidates(frame, split_frame(frame), with_boosted=with_boosted)
             best = result.evaluation[result.champion_name]
             trained = (result.train_rows, result.test_rows, result.champion_name, best["roc_auc"], best["pr_auc"])
-        report.append((name, frame.target_column, len(frame.features), rows, positive, kinds > 1, *trained))
-    return relation.sparkSession.createDataFrame(
+        return name, frame.target_column, len(frame.features), rows, positive, kinds > 1, *trained
+
+    # Each learner runs many short jobs one after another, so the relations share the cluster.
+    with ThreadPoolExecutor(max_workers=len(relations)) as pool:
+        report = list(pool.map(train, relations))
+    return next(iter(relations.values())).sparkSession.createDataFrame(
         report, "relation_name string, target_column string, feature_count int, row_count long, "
                 "positive_rows long, trained boolean, train_rows long, test_rows long, champion_model string, "
                 "roc_auc double, pr_auc double")
