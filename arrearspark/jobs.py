@@ -25,7 +25,7 @@ from .ml import preprocess as ml_preprocess
 from .ml import scoring as ml_scoring
 from .ml import splits as ml_splits
 from .ml import training as ml_training
-from .operators import approximate, facts, portfolio, quality, reports, rules
+from .operators import approximate, arrears, facts, portfolio, quality, reports, rules
 from .plans import build as plan_build
 from .plans import cleaning
 from .plans import custom_sql
@@ -200,6 +200,16 @@ def loan_vintage_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     return portfolio.loan_vintage_curves(staged["previous_application"], staged["installments_payments"])
 
 
+def account_overdue_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which each account was behind, and whether it is overdue today."""
+    return arrears.account_overdue_spells(_graph(spark, data_dir).staging["installments_payments"])
+
+
+def overdue_recovery_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much overdue money comes in later, and how fast, per year in which it fell due."""
+    return arrears.overdue_recovery_curves(_graph(spark, data_dir).staging["installments_payments"])
+
+
 def monthly_behavior_chronological_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The default queue beside one with newest-month stress rates and payments in due-day order."""
     option = RelationGraph(spark, _graph(spark, data_dir).staging, chronological=True, newest_months=True)
