@@ -17,11 +17,14 @@ from pyspark.sql import functions as F
 from . import __version__
 from .ml import applications as ml_applications
 from .ml import backtest as ml_backtest
+from .ml import drift as ml_drift
+from .ml import explain as ml_explain
 from .ml import frame as ml_frame
 from .ml import labels as ml_labels
 from .ml import metrics as ml_metrics
 from .ml import models as ml_models
 from .ml import preprocess as ml_preprocess
+from .ml import recoveries as ml_recoveries
 from .ml import scoring as ml_scoring
 from .ml import splits as ml_splits
 from .ml import training as ml_training
@@ -352,13 +355,18 @@ def backtest_recovery_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml_backtest.backtest_recovery_model(staged["application_train"], staged["installments_payments"])
 
 
+def _account_history(graph: RelationGraph) -> list[DataFrame]:
+    """What is known of an account before its application is decided."""
+    return [graph.mart_installment_behavior, graph.mart_bureau_history,
+            graph.mart_previous_application_summary, graph.mart_monthly_behavior]
+
+
 def score_open_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default probability and risk rank of every open application.
 
     The model is trained on the decided applications once, and saved with its held-out metrics."""
     graph = _graph(spark, data_dir)
-    history = [graph.mart_installment_behavior, graph.mart_bureau_history,
-               graph.mart_previous_application_summary, graph.mart_monthly_behavior]
+    history = _account_history(graph)
     path = workspace_for(spark, data_dir, "models") + "/open_applications"
     if not ml_models.bundle_exists(spark, path):
         decided = ml_applications.application_features(graph.staging["application_train"], history)
@@ -367,6 +375,32 @@ def score_open_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml_applications.rank_by_risk(ml_models.load_bundle(spark, path), waiting.df)
 
 
+def check_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each feature of the open applications differs from that of the decided ones."""
+    graph = _graph(spark, data_dir)
+    history = _account_history(graph)
+    decided, features = ml_applications.application_rows(graph.staging["application_train"], history)
+    waiting, _ = ml_applications.application_rows(graph.staging["application_test"], history)
+    return ml_drift.feature_drift(decided, waiting, features)
+
+
+def forecast_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts ranked by the overdue money expected within 90 days.
+
+    The errors of a trial forecast are stored as the relation ``recovery_forecast_errors``."""
+    payments = _graph(spark, data_dir).staging["installments_payments"]
+    past = ml_recoveries.past_accounts(payments)
+    _warehouse(spark, data_dir).write_relation(ml_recoveries.forecast_errors(past), "recovery_forecast_errors")
+    return ml_recoveries.forecast_recoveries(payments, past)
+
+
+def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The features that push each account's recovery score most, by the logistic regression."""
+    bundle = _bundle(spark, data_dir)
+    model = ml_models.load_candidate(spark, model_location(spark, data_dir), ml_models.LOGISTIC)
+    return ml_explain.explain_scores(model, bundle.feature_columns, _graph(spark, data_dir).mart_model_features)
+
+
 def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved champion's probability of recovery per featured account."""
     return ml_scoring.predict_scores(_bundle(spark, data_dir),

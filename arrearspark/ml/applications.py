@@ -20,17 +20,22 @@ from .scoring import predict_scores
 LABEL = "target"
 
 
-def application_features(applications: DataFrame, history: Sequence[DataFrame]) -> TrainingFrame:
-    """The numeric features of every application row, with its label where it has been decided.
+def application_rows(applications: DataFrame, history: Sequence[DataFrame]) -> tuple[DataFrame, list[str]]:
+    """Every application row with its label, where decided, and the names of its numeric features.
 
     ``history`` holds relations with one row per account. An application without history keeps its
-    row; what is missing counts as 0.
+    row, with NULL for what is missing.
     """
     label = F.col(LABEL).cast("int") if LABEL in applications.columns else F.lit(None).cast("int")
     rows = applications.select("sk_id_curr", label.alias("label"), *customer_columns(), *loan_columns())
     for relation in history:
         rows = rows.join(relation, "sk_id_curr", "left")
-    features = numeric_feature_columns(rows, "label", "sk_id_curr")
+    return rows, numeric_feature_columns(rows, "label", "sk_id_curr")
+
+
+def application_features(applications: DataFrame, history: Sequence[DataFrame]) -> TrainingFrame:
+    """The numeric features of every application row, ready for a model; what is missing counts as 0."""
+    rows, features = application_rows(applications, history)
     cleaned = rows.select("sk_id_curr", "label", *[clean_number(c).alias(c) for c in features])
     return TrainingFrame(cleaned, features, target_column=LABEL)
 
