@@ -17,7 +17,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -77,6 +77,32 @@ def with_row_index(df: DataFrame, order: Sequence[Column], index_col: str = "row
     return out
 
 
+# Values are added up in this many stretches, so that no task holds them all.
+STRETCHES = 64
+
+
+def running_sums(counts: DataFrame, value: str, sums: Sequence[str], group: str,
+                 stretches: int = STRETCHES) -> DataFrame:
+    """``counts`` with ``{column}_so_far``: the sum of each column up to and including ``value``.
+
+    ``counts`` has one row per group and value, none NULL, and is read several times, so it should be
+    stored. Approximate quantiles cut each group into stretches; the sums themselves are exact. The
+    number of groups must be bounded, since a row for each is broadcast.
+    """
+    cuts = counts.groupBy(group).agg(
+        F.percentile_approx(value, [at / stretches for at in range(1, stretches)]).alias("_cuts"))
+    placed = counts.join(F.broadcast(cuts), group).withColumn(
+        "_stretch", F.size(F.filter("_cuts", lambda cut: cut < F.col(value)))).drop("_cuts")
+    earlier = Window.partitionBy(group).orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = placed.groupBy(group, "_stretch").agg(*[F.sum(c).alias(c) for c in sums]).select(
+        group, "_stretch", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(f"_{c}_before") for c in sums])
+    within = Window.partitionBy(group, "_stretch").orderBy(value)
+    reached = placed.withColumns({f"{c}_so_far": F.sum(c).over(within) for c in sums})
+    return (reached.join(F.broadcast(before), [group, "_stretch"])
+            .withColumns({f"{c}_so_far": F.col(f"{c}_so_far") + F.col(f"_{c}_before") for c in sums})
+            .drop("_stretch", *[f"_{c}_before" for c in sums]))
+
+
 def ntile_decile(rank: Column, total: Column, tiles: int = 10) -> Column:
     """SQL ``NTILE(tiles)`` from a 1-based rank and the row count.
 

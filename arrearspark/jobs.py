@@ -396,8 +396,14 @@ def forecast_recoveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that push each account's recovery score most, by the logistic regression."""
-    bundle = _bundle(spark, data_dir)
-    model = ml_models.load_candidate(spark, model_location(spark, data_dir), ml_models.LOGISTIC)
+    path = model_location(spark, data_dir)
+    if not ml_models.bundle_exists(spark, path):
+        # The same fit without the slower candidate, which explains nothing.
+        path = workspace_for(spark, data_dir, "models") + "/logistic"
+        if not ml_models.bundle_exists(spark, path):
+            ml_training.train_and_save(_training(spark, data_dir), path, with_boosted=False)
+    bundle = ml_models.load_bundle(spark, path)
+    model = ml_models.load_candidate(spark, path, ml_models.LOGISTIC)
     return ml_explain.explain_scores(model, bundle.feature_columns, _graph(spark, data_dir).mart_model_features)
 
 

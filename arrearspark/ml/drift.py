@@ -4,14 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions.ranking import STRETCHES, running_sums
 from ..session import checkpoint_dir
 
-# The values of a feature are added up in this many stretches, so that no task holds them all.
-STRETCHES = 64
-
 
 def _present(name: str) -> Column:
     """The value as double; NaN and infinities are missing, like NULL."""
@@ -44,22 +42,11 @@ def feature_drift(decided: DataFrame, waiting: DataFrame, features: Sequence[str
           for side in sides],
         *[F.try_divide(F.sum(F.col("value") * F.col(side)), F.sum(F.when(present, F.col(side)))).alias(f"{side}_mean")
           for side in sides],
-        *[F.sum(F.when(present, F.col(side))).alias(f"{side}_values") for side in sides],
-        F.percentile_approx("value", [at / stretches for at in range(1, stretches)]).alias("bounds"))
-
-    # Rows of one feature and stretch are added up in order; the stretches before it are added as sums.
-    placed = counts.where(present).join(F.broadcast(summary.select("feature", "bounds")), "feature").select(
-        "feature", "value", *sides, F.size(F.filter("bounds", lambda bound: bound < F.col("value"))).alias("stretch"))
-    earlier = Window.partitionBy("feature").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    before = placed.groupBy("feature", "stretch").agg(*[F.sum(side).alias(side) for side in sides]).select(
-        "feature", "stretch", *[F.coalesce(F.sum(side).over(earlier), F.lit(0)).alias(f"{side}_before")
-                                for side in sides])
-    within = Window.partitionBy("feature", "stretch").orderBy("value")
-    reached = placed.select("feature", "stretch", *[F.sum(side).over(within).alias(side) for side in sides])
-    share = {side: F.try_divide(F.col(side) + F.col(f"{side}_before"), F.col(f"{side}_values")) for side in sides}
-    shifts = (reached.join(F.broadcast(before), ["feature", "stretch"])
-              .join(F.broadcast(summary.select("feature", *[f"{side}_values" for side in sides])), "feature")
-              .groupBy("feature").agg(F.max(F.abs(share["decided"] - share["open"])).alias("shift")))
+        *[F.sum(F.when(present, F.col(side))).alias(f"{side}_values") for side in sides])
+    reached = (running_sums(counts.where(present), "value", sides, "feature", stretches)
+               .join(F.broadcast(summary), "feature"))
+    share = {side: F.try_divide(f"{side}_so_far", f"{side}_values") for side in sides}
+    shifts = reached.groupBy("feature").agg(F.max(F.abs(share["decided"] - share["open"])).alias("shift"))
     names = spark.createDataFrame([(name,) for name in features], "feature string")
     return names.join(summary, "feature", "left").join(shifts, "feature", "left").select(
         "feature", "decided_missing_share", "open_missing_share", "decided_mean", "open_mean", "shift")
