@@ -18,7 +18,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.ml.feature import ElementwiseProduct, Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,10 +34,11 @@ WEIGHT = "class_weight"
 def class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     """Balanced weights per label value: ``n / (2 * n_class)``."""
     counts = df.groupBy(label).agg(F.count(F.lit(1)).alias("rows"))
-    total = df.count()
+    # The window sees one row for each label.
+    total = F.sum("rows").over(Window.partitionBy(F.lit(0)))
     return counts.select(F.col(label).cast("int").alias("label"),
                          F.col("rows").cast("long").alias("rows"),
-                         (F.lit(float(total)) / (2.0 * F.col("rows"))).alias("weight"))
+                         (total / (2.0 * F.col("rows"))).alias("weight"))
 
 
 def with_class_weights(df: DataFrame, label: str = "label") -> DataFrame:

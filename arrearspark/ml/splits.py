@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.ranking import with_row_index
+from ..session import checkpoint_dir
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -52,6 +53,9 @@ def stratified_split(df: DataFrame, label: str = "label", seed: int = SEED,
     rows (largest remainder). When a class has fewer than two rows, the test
     rows are chosen from all rows regardless of label.
     """
+    # Counted and then ranked, so the rows are computed once and stored.
+    checkpoint_dir(df.sparkSession)
+    df = df.checkpoint()
     counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
     if n == 0:
@@ -59,6 +63,8 @@ def stratified_split(df: DataFrame, label: str = "label", seed: int = SEED,
     stratify = len(counts) > 1 and min(counts.values()) >= 2
     key = _row_hash(df, seed, id_column)
     keyed = df.withColumn("_split_key", key)
+    # Rows of the same id are told apart by a hash of all they hold.
+    rest = F.xxhash64(*df.columns)
     if stratify:
         quotas = class_test_quotas(counts, test_fraction)
         order = [F.col(label).asc_nulls_first(), F.col("_split_key").asc()]
@@ -66,16 +72,14 @@ def stratified_split(df: DataFrame, label: str = "label", seed: int = SEED,
         for c in sorted(counts, key=lambda v: (v is not None, v)):
             starts[c] = acc
             acc += counts[c]
-        ranked = with_row_index(keyed, order + [F.col(c).asc_nulls_first() for c in df.columns],
-                                "_split_rank")
+        ranked = with_row_index(keyed, [*order, rest.asc()], "_split_rank")
         cut = None
         for c, q in quotas.items():
             cond = (F.col(label) == c) & (F.col("_split_rank") - starts[c] <= q)
             cut = cond if cut is None else cut | cond
     else:
         t = math.ceil(test_fraction * n)
-        ranked = with_row_index(keyed, [F.col("_split_key").asc()]
-                                + [F.col(c).asc_nulls_first() for c in df.columns], "_split_rank")
+        ranked = with_row_index(keyed, [F.col("_split_key").asc(), rest.asc()], "_split_rank")
         cut = F.col("_split_rank") <= t
     side = F.when(cut, F.lit("test")).otherwise(F.lit("train"))
     return ranked.withColumn("side", side).drop("_split_key", "_split_rank")
