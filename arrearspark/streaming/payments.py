@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators.quality import KeyProfiles, key_name
 from ..schemas import STAGING_SCHEMAS
-from .tables import VersionedTable
+from .tables import KeyedTable, VersionedTable
 
 PAYMENTS = "installments_payments"
 PAYMENT_KEY = ["sk_id_curr", "sk_id_prev", "num_instalment_number"]
@@ -120,10 +120,10 @@ def stream_account_late_state(spark: SparkSession, source_dir: str, state_path:
     of the accounts a batch touched; merging them replaces those accounts'
     rows, so replaying a batch gives the same table.
     """
-    table = VersionedTable(spark, state_path)
+    table = KeyedTable(spark, state_path, ["sk_id_curr"])
     updates = account_late_updates(read_payment_stream(spark, source_dir, max_files_per_trigger))
     _run(updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-         .foreachBatch(lambda df, batch_id: table.upsert(df, ["sk_id_curr"], batch_id)))
+         .foreachBatch(lambda df, batch_id: table.upsert(df, batch_id)))
     return table.read()
 
 
@@ -170,13 +170,13 @@ def stream_payment_quality(spark: SparkSession, source_dir: str, applications: D
     the touched keys into the key profile and recomputes the six counts
     from it against the static parent tables.
     """
-    profile_table = VersionedTable(spark, f"{work_path}/profile")
+    profile_table = KeyedTable(spark, f"{work_path}/profile", PAYMENT_KEY)
     checks_table = VersionedTable(spark, f"{work_path}/checks")
     stream = read_payment_stream(spark, source_dir, max_files_per_trigger)
     counts = stream.groupBy(*PAYMENT_KEY).agg(F.count(F.lit(1)).alias("_rows"))
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        profile_table.upsert(batch, PAYMENT_KEY, batch_id)
+        profile_table.upsert(batch, batch_id)
         checks_table.write(payment_checks(profile_table.read(), applications, previous), batch_id)
 
     _run(counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)

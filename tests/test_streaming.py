@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from arrearspark.streaming.tables import VersionedTable
+from arrearspark.streaming.tables import KeyedTable
 from arrearspark.operators.quality import KeyProfiles
 from arrearspark.streaming.payments import (
     account_late_updates, daily_windows, ingest_payments, payment_checks,
@@ -84,7 +84,26 @@ def test_quality_monitor_equals_batch_checks(spark, payments, scratch_dir, sampl
 
 
 def test_a_batch_run_again_merges_below_its_own_version(spark, scratch_dir):
-    table = VersionedTable(spark, scratch_dir + "/state")
-    for batch, rows in enumerate([[(1, "a"), (2, "b")], [(2, "c")], [(2, "c")]]):
-        table.upsert(spark.createDataFrame(rows, "k long, v string"), ["k"], min(batch, 1))
-    assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "c")]
+    table = KeyedTable(spark, scratch_dir + "/state", ["k"])
+    for batch, rows in enumerate([[(1, "a"), (2, "b"), (None, "n")], [(2, "c"), (None, "m")], [(2, "c")]]):
+        table.upsert(spark.createDataFrame(rows, "k long, v string"), min(batch, 1))
+    # The second batch ran again without its NULL key, so the row of the first is back.
+    assert set(map(tuple, table.read().collect())) == {(1, "a"), (2, "c"), (None, "n")}
+
+
+def test_a_small_batch_rewrites_only_its_buckets(spark, scratch_dir):
+    table = KeyedTable(spark, scratch_dir + "/state", ["k"])
+    table.upsert(spark.range(200).selectExpr("id k", "0 v"), 0)
+    before = set(table.read().inputFiles())
+    table.upsert(spark.createDataFrame([(7, 1)], "k long, v int"), 1)
+    table.upsert(spark.createDataFrame([], "k long, v int"), 2)
+    after = set(table.read().inputFiles())
+    assert len(before) > 1 and len(before - after) == len(after - before) == 1
+    assert {r.k: r.v for r in table.read().collect()} == {k: int(k == 7) for k in range(200)}
+
+
+def test_a_keyed_table_without_rows_keeps_its_columns(spark, scratch_dir):
+    table = KeyedTable(spark, scratch_dir + "/state", ["k"])
+    assert table.read() is None
+    table.upsert(spark.createDataFrame([], "k long, v int"), 0)
+    assert table.read().columns == ["k", "v"] and table.read().count() == 0
