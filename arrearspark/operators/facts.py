@@ -190,11 +190,17 @@ def monthly_feed_rows(bureau: DataFrame, bureau_balance: DataFrame,
 
 def fact_account_monthly_snapshot(bureau: DataFrame, bureau_balance: DataFrame,
                                   previous_application: DataFrame, pos_cash_balance: DataFrame,
-                                  credit_card_balance: DataFrame) -> DataFrame:
-    """Per account and month index: events, feed diversity, stress, balances, payments, dpd."""
+                                  credit_card_balance: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Per account and month index: events, feed diversity, stress, balances, payments, dpd.
+
+    Nearly every row is a group of its own, so the rows are dealt among ``tasks`` tasks before they are
+    grouped: grouping each file split first would hold all its rows.
+    """
     feeds = monthly_feed_rows(bureau, bureau_balance, previous_application, pos_cash_balance,
                               credit_card_balance)
-    feeds = feeds.withColumn("snapshot_month_index", F.abs(F.col("months_balance")).cast("long"))
+    feeds = feeds.withColumn("snapshot_month_index", F.abs(F.col("months_balance")).cast("long")).drop("months_balance")
+    if tasks:
+        feeds = feeds.repartition(tasks, "sk_id_curr", "snapshot_month_index")
     stressed = F.count_if(F.col("stress"))
     # Distinct feeds as a sum of per-feed presence flags: no distinct aggregation needed.
     diversity = sum(F.max(F.when(F.col("feed") == k, 1).otherwise(0)) for k in (1, 2, 3))

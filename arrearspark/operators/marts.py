@@ -159,13 +159,16 @@ def mart_previous_application_summary(fact_previous_loan_df: DataFrame) -> DataF
     )
 
 
-def _rated_months(monthly_snapshot: DataFrame, newest_first: bool) -> DataFrame:
+def _rated_months(monthly_snapshot: DataFrame, newest_first: bool, tasks: int | None) -> DataFrame:
     """Monthly rows with the trailing stressed-month shares over 3, 6 and 12 rows.
 
     By default the months are sorted by index ascending (index = months ago);
     ``newest_first`` sorts them descending. An account has one row per month
-    present, so its window holds at most a few hundred rows.
+    present, so its window holds at most a few hundred rows. The accounts are dealt among
+    ``tasks`` tasks.
     """
+    if tasks:
+        monthly_snapshot = monthly_snapshot.repartition(tasks, "sk_id_curr")
     stressed = F.when(F.col("stress_flag_count") > 0, 1.0).otherwise(0.0)
     idx = F.col("snapshot_month_index")
     w = Window.partitionBy("sk_id_curr").orderBy(idx.desc() if newest_first else idx.asc())
@@ -189,26 +192,28 @@ def _rates_out() -> list[Column]:
             (F.col("_r3") - F.col("_r12")).alias("monthly_stress_trend")]
 
 
-def monthly_stress_rates(monthly_snapshot: DataFrame, newest_first: bool = False) -> DataFrame:
+def monthly_stress_rates(monthly_snapshot: DataFrame, newest_first: bool = False,
+                         tasks: int | None = None) -> DataFrame:
     """Per account: the rolling stressed-month shares read at one end of its months.
 
     By default the rate is read at the largest index, the account's oldest
     months; ``newest_first=True`` reads it at the smallest index instead,
     covering that month and the next older ones.
     """
-    rated = _rated_months(monthly_snapshot, newest_first)
+    rated = _rated_months(monthly_snapshot, newest_first, tasks)
     rates = rated.groupBy("sk_id_curr").agg(*_rate_columns(newest_first))
     return rates.select("sk_id_curr", *_rates_out())
 
 
-def mart_monthly_behavior(monthly_snapshot: DataFrame, newest_first: bool = False) -> DataFrame:
+def mart_monthly_behavior(monthly_snapshot: DataFrame, newest_first: bool = False,
+                          tasks: int | None = None) -> DataFrame:
     """Per account: month count, stress and overdue events, balances, payments, rates.
 
     Totals and rates come from one aggregation over the windowed rows, so the
     monthly snapshot is read once and shuffled once (the grouping reuses the
     window's partitioning).
     """
-    rated = _rated_months(monthly_snapshot, newest_first)
+    rated = _rated_months(monthly_snapshot, newest_first, tasks)
     agg = rated.groupBy("sk_id_curr").agg(
         F.count(F.lit(1)).alias("monthly_snapshot_count"),
         F.sum("stress_flag_count").cast("long").alias("monthly_stress_events"),

@@ -2,7 +2,7 @@
 
 Each attribute is a relation defined from staging tables or from other
 relations, built on first use and then shared, so a job that needs several
-relations plans each of them once. Nothing runs until an action.
+relations plans each of them once. Before an action, only the rows of the monthly feeds are counted.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import dimensions, facts, marts, quality, reports, rules
 from ..operators.rules import DEFAULT_POLICY, Policy
+from ..session import tasks_for
 from ..sources.staging import StagingTables
 
 
@@ -89,7 +90,13 @@ class RelationGraph:
     def fact_account_monthly_snapshot(self) -> DataFrame:
         return facts.fact_account_monthly_snapshot(
             self._s("bureau"), self._s("bureau_balance"), self._s("previous_application"),
-            self._s("pos_cash_balance"), self._s("credit_card_balance"))
+            self._s("pos_cash_balance"), self._s("credit_card_balance"), self._monthly_tasks)
+
+    @cached_property
+    def _monthly_tasks(self) -> int:
+        """Tasks for the monthly rows of all feeds; the monthly snapshot has no more rows than they."""
+        return tasks_for(self.spark, sum(
+            self._s(feed).count() for feed in ("bureau_balance", "pos_cash_balance", "credit_card_balance")))
 
     # Marts
     @cached_property
@@ -106,11 +113,12 @@ class RelationGraph:
 
     @cached_property
     def mart_monthly_behavior(self) -> DataFrame:
-        return marts.mart_monthly_behavior(self.fact_account_monthly_snapshot, self.newest_months)
+        return marts.mart_monthly_behavior(self.fact_account_monthly_snapshot, self.newest_months, self._monthly_tasks)
 
     @cached_property
     def monthly_behavior_newest_months(self) -> DataFrame:
-        return marts.monthly_stress_rates(self.fact_account_monthly_snapshot, newest_first=True)
+        return marts.monthly_stress_rates(self.fact_account_monthly_snapshot, newest_first=True,
+                                          tasks=self._monthly_tasks)
 
     @cached_property
     def mart_recovery_labels(self) -> DataFrame:

@@ -95,6 +95,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+# Rows that one task groups or sorts. Tables that repeat themselves are small in storage, so a share of
+# their bytes may hold many millions of rows.
+ROWS_PER_TASK = 500_000
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Tasks among which ``rows`` rows are dealt, so that the memory of each does not grow with the input."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any file system Spark can reach."""
     jvm = spark.sparkContext._jvm
