@@ -48,19 +48,23 @@ def with_class_weights(df: DataFrame, label: str = "label") -> DataFrame:
     return df.join(F.broadcast(weights), df[label] == weights["_w_label"], "inner").drop("_w_label")
 
 
-# Rows per partition of a persisted training set; iterative learners run one
-# job per iteration, so small inputs should not be spread over many tasks.
+# Iterative learners run several jobs per iteration, each as long as its slowest task. Small inputs are
+# not spread over many tasks; larger ones fill all cores evenly, in as many rounds of tasks as they need.
+LEAST_TRAINING_ROWS = 10_000
 TRAINING_ROWS_PER_PARTITION = 200_000
 
 
-def sized_for_training(df: DataFrame, rows_per_partition: int = TRAINING_ROWS_PER_PARTITION
-                       ) -> DataFrame:
-    """Persist ``df`` in about one partition per ``rows_per_partition`` rows."""
-    rows = df.count()
-    parts = max(1, -(-rows // rows_per_partition))
-    current = df.rdd.getNumPartitions()
-    shaped = df.coalesce(parts) if parts < current else df.repartition(parts)
-    return shaped.persist()
+def training_partitions(rows: int, cores: int) -> int:
+    """How many equal partitions a training set of ``rows`` rows is persisted in."""
+    if rows <= LEAST_TRAINING_ROWS * cores:
+        return max(1, -(-rows // LEAST_TRAINING_ROWS))
+    return cores * -(-rows // (TRAINING_ROWS_PER_PARTITION * cores))
+
+
+def sized_for_training(df: DataFrame) -> DataFrame:
+    """Persist ``df`` in equal partitions that keep all cores busy."""
+    parts = training_partitions(df.count(), df.sparkSession.sparkContext.defaultParallelism)
+    return (df.repartition(parts) if parts > 1 else df.coalesce(1)).persist()
 
 
 def _imputed(features: list[str]) -> list[str]:

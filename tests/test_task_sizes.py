@@ -5,6 +5,7 @@ from __future__ import annotations
 from builders import staging
 
 from arrearspark import session
+from arrearspark.ml.models import sized_for_training
 from arrearspark.plans.relations import RelationGraph
 
 
@@ -25,3 +26,11 @@ def test_monthly_rows_are_dealt_among_more_tasks_as_they_grow(spark, monkeypatch
     for name in names:
         assert graph.relation(name).rdd.getNumPartitions() == 96, name
         assert sorted(graph.relation(name).collect()) == usual[name]
+
+
+def test_training_rows_fill_all_cores_evenly(spark):
+    cores = spark.sparkContext.defaultParallelism
+    train = sized_for_training(spark.range(10_001 * cores))
+    sizes = train.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
+    train.unpersist()
+    assert len(sizes) == cores and max(sizes) < 1.1 * min(sizes)
