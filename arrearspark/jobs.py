@@ -333,11 +333,23 @@ def train_recovery_model(spark: SparkSession, data_dir: str) -> DataFrame:
                                       model_location(spark, data_dir))
 
 
-def _bundle(spark: SparkSession, data_dir: str) -> ml_models.ModelBundle:
-    """The saved champion for ``data_dir``, trained first when none is saved."""
+def _graph_to_score(spark: SparkSession, data_dir: str, model_path: str) -> RelationGraph:
+    """The relations, with the feature table stored if a model is yet to be trained on it.
+
+    Training and scoring then read the same rows instead of computing them twice."""
+    graph = _graph(spark, data_dir)
+    if not ml_models.bundle_exists(spark, model_path):
+        wh = _warehouse(spark, data_dir)
+        wh.write_relation(graph.mart_model_features, "training_features")
+        graph.__dict__["mart_model_features"] = wh.read_relation("training_features")
+    return graph
+
+
+def _bundle(spark: SparkSession, data_dir: str, features: DataFrame) -> ml_models.ModelBundle:
+    """The saved champion for ``data_dir``, trained on ``features`` first when none is saved."""
     path = model_location(spark, data_dir)
     if not ml_models.bundle_exists(spark, path):
-        ml_training.train_and_save(_training(spark, data_dir), path)
+        ml_training.train_and_save(ml_frame.training_frame(features), path)
     return ml_models.load_bundle(spark, path)
 
 
@@ -400,23 +412,25 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     if not ml_models.bundle_exists(spark, path):
         # The same fit without the slower candidate, which explains nothing.
         path = workspace_for(spark, data_dir, "models") + "/logistic"
-        if not ml_models.bundle_exists(spark, path):
-            ml_training.train_and_save(_training(spark, data_dir), path, with_boosted=False)
+    features = _graph_to_score(spark, data_dir, path).mart_model_features
+    if not ml_models.bundle_exists(spark, path):
+        ml_training.train_and_save(ml_frame.training_frame(features), path, with_boosted=False)
     bundle = ml_models.load_bundle(spark, path)
     model = ml_models.load_candidate(spark, path, ml_models.LOGISTIC)
-    return ml_explain.explain_scores(model, bundle.feature_columns, _graph(spark, data_dir).mart_model_features)
+    return ml_explain.explain_scores(model, bundle.feature_columns, features)
 
 
 def predict_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved champion's probability of recovery per featured account."""
-    return ml_scoring.predict_scores(_bundle(spark, data_dir),
-                                     _graph(spark, data_dir).mart_model_features)
+    features = _graph_to_score(spark, data_dir, model_location(spark, data_dir)).mart_model_features
+    return ml_scoring.predict_scores(_bundle(spark, data_dir, features), features)
 
 
-def scored_accounts_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_accounts_table(spark: SparkSession, data_dir: str, graph: RelationGraph | None = None) -> DataFrame:
     """Score the features with the champion and replace the stored scored-accounts table."""
-    bundle, wh = _bundle(spark, data_dir), _warehouse(spark, data_dir)
-    return _store_scores(bundle, wh, _graph(spark, data_dir).mart_model_features)
+    graph = graph or _graph_to_score(spark, data_dir, model_location(spark, data_dir))
+    features = graph.mart_model_features
+    return _store_scores(_bundle(spark, data_dir, features), _warehouse(spark, data_dir), features)
 
 
 def _store_scores(bundle: ml_models.ModelBundle, wh: Warehouse, features: DataFrame) -> DataFrame:
@@ -431,12 +445,13 @@ def score_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored_accounts_table(spark, data_dir).select(*ml_scoring.SCORED_COLUMNS)
 
 
-def _last_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def _last_scores(spark: SparkSession, data_dir: str, graph: RelationGraph | None = None) -> DataFrame:
     """The stored scores of the present source files and model; scored first if there are none."""
-    wh = _warehouse(spark, data_dir)
-    if wh.has_relation("scored_by") and wh.read_relation("scored_by").first()[0] == _bundle(spark, data_dir).model_id:
+    wh, path = _warehouse(spark, data_dir), model_location(spark, data_dir)
+    if (wh.has_relation("scored_by") and ml_models.bundle_exists(spark, path)
+            and wh.read_relation("scored_by").first()[0] == ml_models.load_bundle(spark, path).model_id):
         return wh.read_relation("mart_scored_accounts")
-    return scored_accounts_table(spark, data_dir)
+    return scored_accounts_table(spark, data_dir, graph)
 
 
 def top_decile_queue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -452,15 +467,16 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based against model-based queue per risk band."""
-    return reports.compare_scores(_graph(spark, data_dir).mart_contact_priority,
-                                  _last_scores(spark, data_dir))
+    graph = _graph_to_score(spark, data_dir, model_location(spark, data_dir))
+    scores = _last_scores(spark, data_dir, graph)
+    return reports.compare_scores(graph.mart_contact_priority, scores)
 
 
 def model_reload_rescore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from the champion next to scores from a saved copy reloaded in a new session."""
     path = workspace_for(spark, data_dir, "models") + "/reload_check"
-    return ml_training.reload_and_rescore(_bundle(spark, data_dir),
-                                          _graph(spark, data_dir).mart_model_features, path)
+    features = _graph_to_score(spark, data_dir, model_location(spark, data_dir)).mart_model_features
+    return ml_training.reload_and_rescore(_bundle(spark, data_dir, features), features, path)
 
 
 # Loading, building, gating, exporting and the full refresh
@@ -507,7 +523,7 @@ def _built_and_scored(spark: SparkSession, data_dir: str) -> Warehouse:
     """The warehouse with a finished build, a champion model and the scored table."""
     wh = _built(spark, data_dir)
     features = plan_build.BuiltRelations(spark, wh).get("mart_model_features")
-    _store_scores(_bundle(spark, data_dir), wh, features)
+    _store_scores(_bundle(spark, data_dir, features), wh, features)
     return wh
 
 

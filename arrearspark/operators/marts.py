@@ -235,9 +235,8 @@ def mart_monthly_behavior(monthly_snapshot: DataFrame, newest_first: bool = Fals
     )
 
 
-def mart_recovery_labels(installment_behavior: DataFrame,
-                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Per account: collections scope, proxy recovery label, delinquency bucket and reason."""
+def label_columns(policy: Policy = DEFAULT_POLICY) -> list[Column]:
+    """Collections scope, proxy recovery label, delinquency bucket and reason of an account's payments."""
     late = F.col("installment_late_count")
     lr = F.col("installment_late_ratio")
     mx = F.col("installment_max_delay_days")
@@ -250,8 +249,7 @@ def mart_recovery_labels(installment_behavior: DataFrame,
              .when((lr <= pol.label_late_share_2) & (mx <= pol.label_max_delay_2)
                    & (r6 <= pol.label_recent_delay_2), F.lit(1))
              .otherwise(F.lit(0)))
-    return installment_behavior.select(
-        "sk_id_curr",
+    return [
         flag(late > 0).alias("collections_scope_flag"),
         label.cast("int").alias("proxy_recovery_label"),
         first_match([(late == 0, "not_in_collections_scope"), (mx <= 30, "short_delinquency"),
@@ -262,7 +260,13 @@ def mart_recovery_labels(installment_behavior: DataFrame,
                       "likely_recovered"),
                      ((lr <= pol.label_late_share_2) & (mx <= pol.label_max_delay_2),
                       "partially_recovered")], "not_recovered").alias("recovery_label_reason"),
-    )
+    ]
+
+
+def mart_recovery_labels(installment_behavior: DataFrame,
+                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Per account: collections scope, proxy recovery label, delinquency bucket and reason."""
+    return installment_behavior.select("sk_id_curr", *label_columns(policy))
 
 
 CUSTOMER_FEATURES = [
@@ -284,20 +288,26 @@ LOAN_FEATURES = [
 
 def mart_model_features(customer: DataFrame, loan: DataFrame, installment: DataFrame,
                         bureau: DataFrame, previous: DataFrame, monthly: DataFrame,
-                        labels: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+                        labels: DataFrame | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """The account feature table: dimensions joined to every mart, labelled accounts only.
 
     Customer rows join loan rows of the same account (an application sent
     twice yields every pairing), then each per-account mart joins on the
     account. All joins share one key, so each input is shuffled once and the
     joins run in one stage. Rule scores and segments are added at the end.
+    Without ``labels``, they are taken from the rows of ``installment``, which are then computed once.
     """
-    marts = [installment, bureau, previous, monthly, labels]
+    if labels is None:
+        labels = mart_recovery_labels(installment, policy)
+        marts = [installment.select("*", *label_columns(policy)), bureau, previous, monthly]
+    else:
+        marts = [installment, bureau, previous, monthly, labels]
     out = customer.join(loan, "sk_id_curr", "inner")
     for m in marts:
         out = out.join(m, "sk_id_curr", "left")
     out = out.filter(F.col("proxy_recovery_label").isNotNull())
-    mart_cols = [c for m in marts for c in m.columns if c != "sk_id_curr"]
+    mart_cols = [c for m in (installment, bureau, previous, monthly, labels) for c in m.columns
+                 if c != "sk_id_curr"]
     seg = segment_columns(policy)
     return out.select(
         "sk_id_curr", *CUSTOMER_FEATURES, *LOAN_FEATURES, *mart_cols,

@@ -1,10 +1,10 @@
-"""How the work is dealt out: no task's share grows with the input."""
+"""How the work is dealt out: no task's share grows with the input, and nothing is computed twice."""
 
 from __future__ import annotations
 
 from builders import staging
 
-from arrearspark import session
+from arrearspark import jobs, session
 from arrearspark.ml.models import sized_for_training
 from arrearspark.plans.relations import RelationGraph
 
@@ -34,3 +34,16 @@ def test_training_rows_fill_all_cores_evenly(spark):
     sizes = train.rdd.mapPartitions(lambda rows: [sum(1 for _ in rows)]).collect()
     train.unpersist()
     assert len(sizes) == cores and max(sizes) < 1.1 * min(sizes)
+
+
+def test_features_and_labels_read_the_payments_once(spark, sample_small):
+    features = RelationGraph.from_folder(spark, sample_small).mart_model_features
+    plan = features._jdf.queryExecution().optimizedPlan().toString()
+    # Once for the totals of each account, and once for its last rows.
+    assert sum("num_instalment_version#" in line for line in plan.splitlines() if "Relation [" in line) == 2
+
+
+def test_features_are_stored_before_a_model_is_trained_on_them(spark, sample_small, scratch_dir):
+    graph = jobs._graph_to_score(spark, sample_small, f"{scratch_dir}/no_model")
+    files = graph.mart_model_features.inputFiles()
+    assert files and all("training_features" in file for file in files)
