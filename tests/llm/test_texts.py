@@ -201,6 +201,18 @@ def test_ngrams_beyond_the_filter_count_as_seen(documents, filter_bytes):
         assert found[i] == pytest.approx(expected, rel=1e-9 if not filter_bytes else 1e-2), i
 
 
+def test_language_model_keeps_every_pair_and_sends_nothing_to_all_tasks(spark, documents):
+    draw = random.Random(11)
+    texts = [" ".join(f"w{draw.randrange(10 ** 6)}" for _ in range(400)) for _ in range(50)]
+    model = train_bigrams(documents(texts))
+    assert model.left_out.count() == 0
+    # Stored by segment: no task or driver needs the whole filter, and no row is made for each occurrence.
+    assert model.segments.count() == model.segment_count
+    seen, unseen = score_texts(documents([texts[0], " ".join(reversed(texts[0].split()))]), model).sort("doc_id").collect()
+    assert seen.base_score == pytest.approx(unseen.base_score) and seen.n_known == unseen.n_known == 401
+    assert seen.lm_score > unseen.lm_score + 0.1
+
+
 def test_main_text_leaves_what_surrounds_the_article(spark):
     draw = random.Random(6)
 
