@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -168,13 +169,18 @@ def fit_candidates(frame: TrainingFrame, sided: DataFrame, with_boosted: bool =
         pipelines = {LOGISTIC: logistic_pipeline(frame.features, n_train)}
         if with_boosted:
             pipelines[BOOSTED] = boosted_pipeline(frame.features, boosted)
-        models, rows = {}, []
-        for name, pipe in pipelines.items():
-            model = pipe.fit(train)
-            models[name] = model
+
+        def candidate(name: str) -> tuple[PipelineModel, tuple]:
+            model = pipelines[name].fit(train)
             scored = predict(model, test, [frame.id_column, "label"])
             m = evaluate_scores(scored, "label", "model_score", frame.id_column).first().asDict()
-            rows.append((name, n_train, n_test, *[m[c] for c in METRIC_COLUMNS]))
+            return model, (name, n_train, n_test, *[m[c] for c in METRIC_COLUMNS])
+
+        # Each learner runs many short jobs one after another and leaves cores idle between them.
+        with ThreadPoolExecutor(max_workers=len(pipelines)) as pool:
+            fitted = list(pool.map(candidate, pipelines))
+        models = {row[0]: model for model, row in fitted}
+        rows = [row for _, row in fitted]
         best = max(rows, key=lambda r: (r[4] if r[4] is not None else -1.0, r[0] == LOGISTIC))
         schema = T.StructType([
             T.StructField("model_name", T.StringType()),

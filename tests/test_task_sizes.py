@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import threading
+
 from builders import staging
 
 from arrearspark import jobs, session
+from arrearspark.ml import models
+from arrearspark.ml.frame import TrainingFrame
 from arrearspark.ml.models import sized_for_training
 from arrearspark.plans.relations import RelationGraph
 
@@ -47,3 +51,24 @@ def test_features_are_stored_before_a_model_is_trained_on_them(spark, sample_sma
     graph = jobs._graph_to_score(spark, sample_small, f"{scratch_dir}/no_model")
     files = graph.mart_model_features.inputFiles()
     assert files and all("training_features" in file for file in files)
+
+
+def test_candidates_are_fitted_at_the_same_time(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    class Waiting:
+        def __init__(self, pipeline):
+            self.pipeline = pipeline
+
+        def fit(self, rows):
+            both.wait()  # fails unless the other candidate is being fitted too
+            return self.pipeline.fit(rows)
+
+    for name in ("logistic_pipeline", "boosted_pipeline"):
+        build = getattr(models, name)
+        monkeypatch.setattr(models, name, lambda *args, build=build: Waiting(build(*args)))
+    rows = [(i, i % 2, float(i % 7 + 3 * (i % 2)), "test" if i % 5 == 0 else "train") for i in range(60)]
+    sided = spark.createDataFrame(rows, "sk_id_curr long, label int, x double, side string")
+    result = models.fit_candidates(TrainingFrame(sided, ["x"]), sided, boosted=models.BoostedTreeSettings(rounds=2))
+    assert [r.model_name for r in result.metrics.collect()] == [models.LOGISTIC, models.BOOSTED]
+    assert (result.train_rows, result.test_rows) == (48, 12)
