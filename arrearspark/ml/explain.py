@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .frame import ID_COLUMN, clean_number
+from .models import standard_coefficients
 
 REASONS = 5
 
@@ -16,10 +17,10 @@ def linear_terms(model: PipelineModel) -> tuple[list[float], list[float], float]
 
     A feature adds slope * (value - centre) to the log-odds of label 1.
     """
-    *_, scaler, population, regression = model.stages
+    _, _, scaler, population, *_, regression = model.stages
     scale = [factor / deviation if deviation else 0.0
              for factor, deviation in zip(population.getScalingVec(), scaler.std)]
-    slopes = [float(coefficient * each) for coefficient, each in zip(regression.coefficients, scale)]
+    slopes = [float(coefficient * each) for coefficient, each in zip(standard_coefficients(model), scale)]
     return slopes, [float(mean) for mean in scaler.mean], float(regression.intercept)
 
 

@@ -14,9 +14,9 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, Imputer, StandardScaler, VectorAssembler
+from pyspark.ml.feature import PCA, ElementwiseProduct, Imputer, PCAModel, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -72,9 +72,36 @@ def _imputed(features: list[str]) -> list[str]:
     return [f"{c}__imputed" for c in features]
 
 
+# With fewer rows the penalty alone keeps the regression quick, and turned axes would slow it down.
+TURNED_FROM_ROWS = 200_000
+# A direction with less than this share of all variance is one in which the features repeat each other.
+NO_VARIANCE = 1e-12
+
+
+class PrincipalAxes(Estimator):
+    """Turns the ``_standard`` vectors of ``size`` features to their uncorrelated directions, ``features``.
+
+    Directions without variance are left out: they tell no rows apart.
+    """
+
+    def __init__(self, size: int):
+        super().__init__()
+        self.size = size
+
+    def _fit(self, dataset: DataFrame) -> PCAModel:
+        pca = PCA(k=self.size, inputCol="_standard", outputCol="features")
+        model = pca.fit(dataset)
+        used = sum(share > NO_VARIANCE for share in model.explainedVariance)
+        return model if used == self.size else pca.setK(max(1, used)).fit(dataset)
+
+
 def logistic_pipeline(features: list[str], n_train: int) -> Pipeline:
     """Median imputation, standardisation, then L2 logistic regression with weights.
 
+    Many features nearly repeat each other, and then the regression needs hundreds of passes over a
+    large table. There it is fitted along their uncorrelated directions instead, which takes a few dozen.
+    Turning the axes changes neither the loss nor the penalty, so the model is the same.
+
     ``regParam = 1 / n_train`` on the mean weighted log loss, the same
     penalty as unit inverse-strength on the summed loss when the balanced
     weights sum to ``n_train``.
@@ -87,12 +114,21 @@ def logistic_pipeline(features: list[str], n_train: int) -> Pipeline:
                             withStd=True)
     # The scaler divides by the sample deviation; this makes it the population's.
     factor = math.sqrt(n_train / (n_train - 1)) if n_train > 1 else 1.0
+    turned = n_train >= TURNED_FROM_ROWS
     population = ElementwiseProduct(scalingVec=Vectors.dense([factor] * len(features)),
-                                    inputCol="_scaled", outputCol="features")
+                                    inputCol="_scaled", outputCol="_standard" if turned else "features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol=WEIGHT,
                             maxIter=2000, regParam=1.0 / max(1, n_train), elasticNetParam=0.0,
                             standardization=False, tol=1e-6, family="binomial")
-    return Pipeline(stages=[imputer, assembler, scaler, population, lr])
+    axes = [PrincipalAxes(len(features))] if turned else []
+    return Pipeline(stages=[imputer, assembler, scaler, population, *axes, lr])
+
+
+def standard_coefficients(model: PipelineModel) -> list[float]:
+    """The coefficient of each standardised feature in a fitted logistic pipeline."""
+    *_, axes, regression = model.stages
+    found = regression.coefficients.toArray()
+    return [float(v) for v in (axes.pc.toArray() @ found if isinstance(axes, PCAModel) else found)]
 
 
 @dataclass(frozen=True)
@@ -265,9 +301,7 @@ def load_candidate(spark: SparkSession, path: str, name: str) -> PipelineModel |
 
 def logistic_coefficients(spark: SparkSession, model: PipelineModel, features: list[str]
                           ) -> DataFrame:
-    lr = model.stages[-1]
-    coefs = [float(v) for v in lr.coefficients.toArray()]
-    rows = list(zip(features, coefs)) + [("intercept", float(lr.intercept))]
+    rows = list(zip(features, standard_coefficients(model))) + [("intercept", float(model.stages[-1].intercept))]
     return spark.createDataFrame(rows, "feature string, coefficient double")
 
 

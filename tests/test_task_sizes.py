@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import threading
 
+import pytest
 from builders import staging
+from pyspark.ml import Pipeline
 
 from arrearspark import jobs, session
 from arrearspark.ml import models
@@ -72,3 +75,24 @@ def test_candidates_are_fitted_at_the_same_time(spark, monkeypatch):
     result = models.fit_candidates(TrainingFrame(sided, ["x"]), sided, boosted=models.BoostedTreeSettings(rounds=2))
     assert [r.model_name for r in result.metrics.collect()] == [models.LOGISTIC, models.BOOSTED]
     assert (result.train_rows, result.test_rows) == (48, 12)
+
+
+def test_features_that_repeat_each_other_need_few_passes(spark):
+    draw = random.Random(7)
+    rows = []
+    for _ in range(600):
+        base = [draw.gauss(0, 1) for _ in range(4)]
+        near = [value + draw.gauss(0, 0.01) for value in base for _ in range(3)]
+        rows.append((int(sum(near) + 20 * (near[0] - near[1]) + draw.gauss(0, 2) > 0), 1.0, *base, base[0], *near))
+    names = [f"f{at}" for at in range(17)]
+    frame = spark.createDataFrame(
+        rows, f"label int, {models.WEIGHT} double, " + ", ".join(f"{n} double" for n in names)).coalesce(1).persist()
+    # The light penalty of a large table, under which features that repeat each other slow the fit down.
+    turned = models.logistic_pipeline(names, 1_000_000).fit(frame)
+    *steps, axes, regression = models.logistic_pipeline(names, 1_000_000).getStages()
+    plain = Pipeline(stages=[*steps, regression.copy().setFeaturesCol("_standard")]).fit(frame)
+    frame.unpersist()
+    assert 2 * turned.stages[-1].summary.totalIterations < plain.stages[-1].summary.totalIterations
+    assert turned.stages[-1].summary.objectiveHistory[-1] == pytest.approx(
+        plain.stages[-1].summary.objectiveHistory[-1], rel=1e-4)
+    assert len(models.standard_coefficients(turned)) == len(names)
