@@ -39,6 +39,13 @@ def _scratch_table(df: DataFrame) -> str:
     return f"{root}/ranked-{uuid.uuid4().hex}"
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` read back from files under the checkpoint folder, so that it is computed once."""
+    path = _scratch_table(df)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def index_rows(df: DataFrame, order: Sequence[Column], index_col: str = "row_index",
                num_partitions: int | None = None) -> Indexed:
     """Add a 1-based index following ``order`` (a total order is the caller's job)."""
@@ -49,11 +56,9 @@ def index_rows(df: DataFrame, order: Sequence[Column], index_col: str = "row_ind
               .select("*", pid.alias(_PID),
                       (F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
                       .alias(_POS)))
-    path = _scratch_table(df)
-    ranged.write.mode("overwrite").parquet(path)
-    stored = spark.read.parquet(path)
+    kept = stored(ranged)
     counts = sorted((r[_PID], r["n"]) for r in
-                    stored.groupBy(_PID).agg(F.count(F.lit(1)).alias("n")).collect())
+                    kept.groupBy(_PID).agg(F.count(F.lit(1)).alias("n")).collect())
     offsets, acc = [], 0
     for p, c in counts:
         offsets.append((p, acc))
@@ -61,7 +66,7 @@ def index_rows(df: DataFrame, order: Sequence[Column], index_col: str = "row_ind
     schema = T.StructType([T.StructField(_PID, T.IntegerType()),
                            T.StructField(_OFFSET, T.LongType())])
     table = spark.createDataFrame(offsets, schema)
-    out = stored.join(F.broadcast(table), _PID, "inner").withColumn(
+    out = kept.join(F.broadcast(table), _PID, "inner").withColumn(
         index_col, (F.col(_OFFSET) + F.col(_POS) + 1).cast("long"))
     return Indexed(out.drop(_PID, _POS, _OFFSET), acc)
 

@@ -3,7 +3,7 @@
 ``sampleBy`` and ``randomSplit`` only approximate the requested sizes. Here
 the rows are given a global order (a seeded hash for the random split, time
 for the time split) with the distributed rank, and the cut is placed at the
-exact row counts. Only per-class counts, one row per class, reach the driver.
+exact row counts. Only one row per class reaches the driver.
 """
 
 from __future__ import annotations
@@ -13,8 +13,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.ranking import with_row_index
-from ..session import checkpoint_dir
+from ..functions.ranking import stored, with_row_index
 
 SEED = 42
 TEST_FRACTION = 0.2
@@ -53,36 +52,32 @@ def stratified_split(df: DataFrame, label: str = "label", seed: int = SEED,
     rows (largest remainder). When a class has fewer than two rows, the test
     rows are chosen from all rows regardless of label.
     """
-    # Counted and then ranked, so the rows are computed once and stored.
-    checkpoint_dir(df.sparkSession)
-    df = df.checkpoint()
-    counts = {r[label]: r["n"] for r in df.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
+    # Rows of the same id are told apart by a hash of all they hold, and copies of a row by their place.
+    keys = {"_split_key": _row_hash(df, seed, id_column), "_split_rest": F.xxhash64(*df.columns),
+            "_split_place": F.monotonically_increasing_id()}
+    keyed = stored(df.withColumns(keys))
+    counts = {r[label]: r["n"] for r in keyed.groupBy(label).agg(F.count(F.lit(1)).alias("n")).collect()}
     n = sum(counts.values())
     if n == 0:
         return df.withColumn("side", F.lit(None).cast("string"))
     stratify = len(counts) > 1 and min(counts.values()) >= 2
-    key = _row_hash(df, seed, id_column)
-    keyed = df.withColumn("_split_key", key)
-    # Rows of the same id are told apart by a hash of all they hold.
-    rest = F.xxhash64(*df.columns)
+    # Only the keys are sorted. The last test row of each class, or of all rows, marks the cut.
     if stratify:
         quotas = class_test_quotas(counts, test_fraction)
-        order = [F.col(label).asc_nulls_first(), F.col("_split_key").asc()]
-        starts, acc = {}, 0
+        last, before = {}, 0
         for c in sorted(counts, key=lambda v: (v is not None, v)):
-            starts[c] = acc
-            acc += counts[c]
-        ranked = with_row_index(keyed, [*order, rest.asc()], "_split_rank")
-        cut = None
-        for c, q in quotas.items():
-            cond = (F.col(label) == c) & (F.col("_split_rank") - starts[c] <= q)
-            cut = cond if cut is None else cut | cond
+            if quotas[c]:
+                last[before + quotas[c]] = F.col(label) == c
+            before += counts[c]
+        order = [F.col(label).asc_nulls_first()]
     else:
-        t = math.ceil(test_fraction * n)
-        ranked = with_row_index(keyed, [F.col("_split_key").asc(), rest.asc()], "_split_rank")
-        cut = F.col("_split_rank") <= t
-    side = F.when(cut, F.lit("test")).otherwise(F.lit("train"))
-    return ranked.withColumn("side", side).drop("_split_key", "_split_rank")
+        last, order = {math.ceil(test_fraction * n): F.lit(True)}, []
+    ranked = with_row_index(keyed.select(label, *keys), [*order, *[F.col(k).asc() for k in keys]], "_split_rank")
+    in_test = F.lit(False)
+    for row in ranked.where(F.col("_split_rank").isin(list(last))).collect():
+        cut = F.struct(*[F.lit(row[k]).cast("long").alias(k) for k in keys])
+        in_test = in_test | (last[row["_split_rank"]] & (F.struct(*keys) <= cut))
+    return keyed.withColumn("side", F.when(in_test, F.lit("test")).otherwise(F.lit("train"))).drop(*keys)
 
 
 def time_column(df: DataFrame) -> str | None:

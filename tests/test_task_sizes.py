@@ -10,7 +10,7 @@ from builders import staging
 from pyspark.ml import Pipeline
 
 from arrearspark import jobs, session
-from arrearspark.ml import models
+from arrearspark.ml import models, splits
 from arrearspark.ml.frame import TrainingFrame
 from arrearspark.ml.models import sized_for_training
 from arrearspark.plans.relations import RelationGraph
@@ -96,3 +96,17 @@ def test_features_that_repeat_each_other_need_few_passes(spark):
     assert turned.stages[-1].summary.objectiveHistory[-1] == pytest.approx(
         plain.stages[-1].summary.objectiveHistory[-1], rel=1e-4)
     assert len(models.standard_coefficients(turned)) == len(names)
+
+
+def test_a_split_sorts_keys_only_and_counts_copies(spark, monkeypatch):
+    sorted_columns = []
+
+    def ranked(df, *args, rank=splits.with_row_index, **options):
+        sorted_columns.extend(df.columns)
+        return rank(df, *args, **options)
+
+    monkeypatch.setattr(splits, "with_row_index", ranked)
+    rows = spark.createDataFrame([(1, at % 2, 0.5) for at in range(50)], "sk_id_curr long, label int, x double")
+    sides = splits.stratified_split(rows).groupBy("label", "side").count().collect()
+    assert sorted(map(tuple, sides)) == [(0, "test", 5), (0, "train", 20), (1, "test", 5), (1, "train", 20)]
+    assert "x" not in sorted_columns
