@@ -151,15 +151,20 @@ def fact_bureau_snapshot(bureau: DataFrame, bureau_balance: DataFrame) -> DataFr
 
 def monthly_feed_rows(bureau: DataFrame, bureau_balance: DataFrame,
                       previous_application: DataFrame, pos_cash_balance: DataFrame,
-                      credit_card_balance: DataFrame) -> DataFrame:
+                      credit_card_balance: DataFrame, tasks: int | None = None) -> DataFrame:
     """The three monthly feeds conformed to one shape, one row per feed row and parent.
 
     Each feed takes its account from its parent table, so orphan rows drop out
-    and a repeated parent repeats the row.
+    and a repeated parent repeats the row. Both sides of a join are dealt among ``tasks`` tasks:
+    joined in parts of equal bytes, well compressed rows would fill the memory of a task.
     """
     zero = F.lit(0.0)
-    bureau_parent = bureau.select("sk_id_bureau", F.col("sk_id_curr").alias("_acct"))
-    loan_parent = previous_application.select("sk_id_prev", F.col("sk_id_curr").alias("_acct"))
+
+    def dealt(table: DataFrame, key: str) -> DataFrame:
+        return table.repartition(tasks, key) if tasks else table
+
+    bureau_parent = dealt(bureau.select("sk_id_bureau", F.col("sk_id_curr").alias("_acct")), "sk_id_bureau")
+    loan_parent = dealt(previous_application.select("sk_id_prev", F.col("sk_id_curr").alias("_acct")), "sk_id_prev")
 
     def dpd_stress() -> Column:
         return (F.coalesce(F.col("sk_dpd"), F.lit(0)) > 0) | (
@@ -169,16 +174,16 @@ def monthly_feed_rows(bureau: DataFrame, bureau_balance: DataFrame,
         return (F.coalesce(F.col("sk_dpd").cast("double"), zero)
                 + F.coalesce(F.col("sk_dpd_def").cast("double"), zero))
 
-    bureau_feed = bureau_balance.join(bureau_parent, "sk_id_bureau", "inner").select(
+    bureau_feed = dealt(bureau_balance, "sk_id_bureau").join(bureau_parent, "sk_id_bureau", "inner").select(
         F.col("_acct").alias("sk_id_curr"), F.col("months_balance"), F.lit(1).alias("feed"),
         F.col("status").isin(STRESS_STATUSES).alias("stress"),
         zero.alias("balance"), zero.alias("payment"), zero.alias("future"), zero.alias("dpd"))
-    pos_feed = pos_cash_balance.drop("sk_id_curr").join(loan_parent, "sk_id_prev", "inner").select(
+    pos_feed = dealt(pos_cash_balance.drop("sk_id_curr"), "sk_id_prev").join(loan_parent, "sk_id_prev", "inner").select(
         F.col("_acct").alias("sk_id_curr"), F.col("months_balance"), F.lit(2).alias("feed"),
         dpd_stress().alias("stress"),
         F.coalesce(F.col("cnt_instalment_future"), zero).alias("balance"), zero.alias("payment"),
         F.coalesce(F.col("cnt_instalment_future"), zero).alias("future"), dpd_sum().alias("dpd"))
-    card_feed = credit_card_balance.drop("sk_id_curr").join(loan_parent, "sk_id_prev", "inner").select(
+    card_feed = dealt(credit_card_balance.drop("sk_id_curr"), "sk_id_prev").join(loan_parent, "sk_id_prev", "inner").select(
         F.col("_acct").alias("sk_id_curr"), F.col("months_balance"), F.lit(3).alias("feed"),
         dpd_stress().alias("stress"),
         F.coalesce(F.col("amt_balance"), zero).alias("balance"),
@@ -197,7 +202,7 @@ def fact_account_monthly_snapshot(bureau: DataFrame, bureau_balance: DataFrame,
     grouped: grouping each file split first would hold all its rows.
     """
     feeds = monthly_feed_rows(bureau, bureau_balance, previous_application, pos_cash_balance,
-                              credit_card_balance)
+                              credit_card_balance, tasks)
     feeds = feeds.withColumn("snapshot_month_index", F.abs(F.col("months_balance")).cast("long")).drop("months_balance")
     if tasks:
         feeds = feeds.repartition(tasks, "sk_id_curr", "snapshot_month_index")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 import threading
 
 import pytest
@@ -35,6 +36,13 @@ def test_monthly_rows_are_dealt_among_more_tasks_as_they_grow(spark, monkeypatch
         assert sorted(graph.relation(name).collect()) == usual[name]
 
 
+def test_monthly_feeds_meet_their_loans_in_as_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    snapshot = RelationGraph(spark, _months(spark)).fact_account_monthly_snapshot
+    plan = snapshot._jdf.queryExecution().executedPlan().toString()
+    assert set(re.findall(r"hashpartitioning\(sk_id_prev#\w+, (\d+)\)", plan)) == {"96"}
+
+
 def test_training_rows_fill_all_cores_evenly(spark):
     cores = spark.sparkContext.defaultParallelism
     train = sized_for_training(spark.range(10_001 * cores))
